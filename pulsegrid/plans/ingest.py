@@ -24,6 +24,21 @@ def last_seen(hot_versions: DataFrame) -> DataFrame:
     return hot_versions.groupBy("sensor_id").agg(F.max("ts_smp").alias("last_ts_smp"))
 
 
+def already_loaded(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Drop deliveries whose seq a previous load stored (as a sample or quarantined).
+
+    Looked up only in the ingestion-date partitions the load touches.
+    """
+    for name in ("samples", "quarantine"):
+        if warehouse.exists(name):
+            dates = [r[0] for r in parsed.select(F.to_date("ts_ing")).distinct().collect()]
+            stored = warehouse.read(name).where(F.col("ing_date").isin(dates)).select("ing_date", "seq")
+            parsed = parsed.withColumn("ing_date", F.to_date("ts_ing")).join(
+                stored, ["ing_date", "seq"], "left_anti"
+            ).drop("ing_date")
+    return parsed
+
+
 def ingest_load(
     packets: DataFrame,
     warehouse: Warehouse,
@@ -31,23 +46,35 @@ def ingest_load(
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     resume: bool = True,
 ) -> None:
-    """Validate one load of packet deliveries and append it to every table."""
+    """Validate one load of packet deliveries and append it to every table.
+
+    Deliveries already loaded are skipped before validation, so a replay
+    cannot be re-flagged. A resumed load is seeded from hot rows older than
+    the load itself, so re-running a load after a failure flags it the same
+    way; ``samples`` is written last and marks the load as committed.
+    """
     spark = warehouse.spark
     staging = f"{warehouse.root}/_staging/{uuid.uuid4().hex}"
-    parse_packets(packets).write.parquet(f"{staging}/parsed")
-    parsed = spark.read.parquet(f"{staging}/parsed")
+    parsed = parse_packets(packets)
+    parsed.write.parquet(f"{staging}/parsed")
+    parsed = already_loaded(spark.read.schema(parsed.schema).parquet(f"{staging}/parsed"), warehouse)
 
     warehouse.append_new("quarantine", quarantined(parsed))
 
     seed = None
     if resume and warehouse.exists("hot_vitals"):
-        seed = last_seen(warehouse.read("hot_vitals"))
-    validated_samples(parsed, seed=seed, rows_per_chunk=rows_per_chunk).withColumn(
+        first_seq = parsed.agg(F.min("seq")).first()[0]
+        hot = warehouse.read("hot_vitals")
+        if first_seq is not None:
+            hot = hot.where(F.col("seq") < first_seq)
+        seed = last_seen(hot)
+    checked = validated_samples(parsed, seed=seed, rows_per_chunk=rows_per_chunk).withColumn(
         "ing_date", F.to_date("ts_ing")
-    ).write.partitionBy("ing_date").parquet(f"{staging}/samples")
-    samples = spark.read.parquet(f"{staging}/samples").drop("ing_date")
+    )
+    checked.write.partitionBy("ing_date").parquet(f"{staging}/samples")
+    samples = spark.read.schema(checked.schema).parquet(f"{staging}/samples").drop("ing_date")
 
-    warehouse.append_new("samples", samples)
     warehouse.append_new("health_events", health_rows(samples))
     warehouse.append_new("readings", long_readings(samples))
     warehouse.append_new("hot_vitals", hot_rows(samples))
+    warehouse.append_new("samples", samples)
