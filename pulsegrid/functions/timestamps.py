@@ -15,31 +15,22 @@ from pyspark.sql import functions as F
 from pulsegrid.spec import EPOCH
 
 ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 )
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# hh:mm without seconds: Spark's cast wants the seconds written out.
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
 
 
 def iso_instant(text: Column) -> Column:
-    """The instant named by ``text``, or NULL when it is not accepted ISO-8601."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
-
-    def or_default(c: Column, default: str) -> Column:
-        return F.when(c == "", F.lit(default)).otherwise(c)
-
-    offset = part(8)
-    canonical = F.concat(
-        part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit("T"),
-        or_default(part(4), "00"), F.lit(":"), or_default(part(5), "00"), F.lit(":"),
-        or_default(part(6), "00"), F.lit("."), F.rpad(part(7), 6, "0"),
-        F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset),
-    )
-    return F.when(
-        text.rlike(ISO_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    )
+    """The instant named by ``text``, or NULL when it is not accepted ISO-8601.
+
+    The pattern decides which forms are accepted; Spark's own cast then
+    reads them, rejecting dates and times that do not exist. A time without
+    an offset is read in the session time zone, which jobs pin to UTC.
+    """
+    with_seconds = F.regexp_replace(text, _NO_SECONDS, "$1:00$2")
+    return F.when(text.rlike(ISO_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def sample_time(text: Column, kind: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.plans.storage import Warehouse, health_rows, hot_rows, long_readings
+from pulsegrid.sources.packets import spread
 from pulsegrid.plans.validate import (
     DEFAULT_ROWS_PER_CHUNK, parse_packets, quarantined, validated_samples,
 )
@@ -55,7 +56,7 @@ def ingest_load(
     """
     spark = warehouse.spark
     staging = f"{warehouse.root}/_staging/{uuid.uuid4().hex}"
-    parsed = parse_packets(packets)
+    parsed = parse_packets(spread(packets))
     parsed.write.parquet(f"{staging}/parsed")
     parsed = already_loaded(spark.read.schema(parsed.schema).parquet(f"{staging}/parsed"), warehouse)
 
@@ -68,11 +69,9 @@ def ingest_load(
         if first_seq is not None:
             hot = hot.where(F.col("seq") < first_seq)
         seed = last_seen(hot)
-    checked = validated_samples(parsed, seed=seed, rows_per_chunk=rows_per_chunk).withColumn(
-        "ing_date", F.to_date("ts_ing")
-    )
-    checked.write.partitionBy("ing_date").parquet(f"{staging}/samples")
-    samples = spark.read.schema(checked.schema).parquet(f"{staging}/samples").drop("ing_date")
+    checked = validated_samples(parsed, seed=seed, rows_per_chunk=rows_per_chunk)
+    checked.write.parquet(f"{staging}/samples")
+    samples = spark.read.schema(checked.schema).parquet(f"{staging}/samples")
 
     warehouse.append_new("health_events", health_rows(samples))
     warehouse.append_new("readings", long_readings(samples))

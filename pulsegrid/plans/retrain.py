@@ -9,7 +9,7 @@ metrics, bounds and the decision reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +148,8 @@ def retrain(
 
 
 def result_frame(spark: SparkSession, results: list[RetrainResult], with_run: bool = False) -> DataFrame:
-    rows = [tuple(v for k, v in asdict(r).items() if k != "registration") for r in results]
+    names = [f.name for f in fields(RetrainResult) if f.name != "registration"]
+    rows = [tuple(getattr(r, n) for n in names) for r in results]
     if with_run:
         rows = [(i + 1, *r) for i, r in enumerate(rows)]
         return spark.createDataFrame(rows, "run int, " + RESULT_SCHEMA)

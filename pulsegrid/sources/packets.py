@@ -27,3 +27,15 @@ def read_packets(spark: SparkSession, path: str) -> DataFrame:
 def distinct_deliveries(packets: DataFrame) -> DataFrame:
     """One row per ``seq``; rows sharing a ``seq`` are copies of one delivery."""
     return packets.dropDuplicates(["seq"])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before per-row work.
+
+    A large input already has many splits and is returned unchanged; a
+    small one in a single big row group is spread round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
