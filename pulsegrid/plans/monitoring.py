@@ -382,3 +382,63 @@ def score_drift(scores: DataFrame) -> DataFrame:
     return _psi(counts, ["model_version", "score_date"]).select(
         "model_version", "score_date", F.col("n_current").alias("n_scores"), "psi"
     )
+
+
+# Reference SQL (DuckDB, UTC session) for score_drift: PSI of each day's first
+# served scores against all of the version's, ten buckets, +1/+10 smoothing.
+SCORE_DRIFT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY sensor_id, ts_smp, model_version ORDER BY scored_at, score_id) AS rn
+  FROM served_scores WHERE score IS NOT NULL),
+s AS (
+  SELECT model_version, CAST(scored_at AS DATE) AS score_date,
+         least(CAST(floor(score * 10) AS INTEGER), 9) AS b
+  FROM ranked WHERE rn = 1),
+days AS (SELECT DISTINCT model_version, score_date FROM s),
+grid AS (SELECT model_version, score_date, unnest(range(0, 10)) AS b FROM days),
+ref AS (SELECT model_version, b, count(*) AS c FROM s GROUP BY model_version, b),
+ref_n AS (SELECT model_version, count(*) AS n FROM s GROUP BY model_version),
+cur AS (SELECT model_version, score_date, b, count(*) AS c FROM s GROUP BY model_version, score_date, b),
+cur_n AS (SELECT model_version, score_date, count(*) AS n FROM s GROUP BY model_version, score_date),
+shares AS (
+  SELECT g.model_version, g.score_date, cn.n AS n_scores,
+         (coalesce(cu.c, 0) + 1.0) / (cn.n + 10) AS p,
+         (coalesce(r.c, 0) + 1.0) / (rn.n + 10) AS q
+  FROM grid g
+  JOIN cur_n cn ON cn.model_version = g.model_version AND cn.score_date = g.score_date
+  JOIN ref_n rn ON rn.model_version = g.model_version
+  LEFT JOIN cur cu ON cu.model_version = g.model_version AND cu.score_date = g.score_date AND cu.b = g.b
+  LEFT JOIN ref r ON r.model_version = g.model_version AND r.b = g.b)
+SELECT model_version, score_date, n_scores, sum((p - q) * ln(p / q)) AS psi
+FROM shares GROUP BY model_version, score_date, n_scores
+"""
+
+# Reference SQL (DuckDB, UTC session) for delayed_performance: step-wise
+# average precision of first served scores against charted labels.
+DELAYED_PERFORMANCE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY sensor_id, ts_smp, model_version ORDER BY scored_at, score_id) AS rn
+  FROM served_scores),
+s AS (
+  SELECT sensor_id, date_trunc('millisecond', ts_smp) AS t, model_version, score,
+         CAST(ts_smp AS DATE) AS smp_date
+  FROM ranked WHERE rn = 1 AND score IS NOT NULL),
+l AS (
+  SELECT sensor_id, date_trunc('millisecond', ts_smp) AS t, sceptic_shock_label AS label
+  FROM outcome_labels WHERE sceptic_shock_label IS NOT NULL),
+j AS (
+  SELECT s.model_version, s.smp_date, s.score, l.label
+  FROM s JOIN l ON s.sensor_id = l.sensor_id AND s.t = l.t),
+steps AS (
+  SELECT model_version, smp_date, score, count(*) AS n, sum(label) AS pos
+  FROM j GROUP BY model_version, smp_date, score),
+cum AS (
+  SELECT *, sum(n) OVER w AS cn, sum(pos) OVER w AS cp FROM steps
+  WINDOW w AS (PARTITION BY model_version, smp_date ORDER BY score DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT model_version, smp_date, sum(n) AS n_rows, sum(pos) AS n_pos,
+       CASE WHEN sum(pos) > 0 THEN sum(pos * cp / cn) / sum(pos) ELSE 0.0 END AS average_precision
+FROM cum GROUP BY model_version, smp_date
+"""

@@ -173,3 +173,12 @@ def build_dataset(
     new, k = chronological_split(cases, prev, rows_per_range=rows_per_range)
     old = replay_history(cases, prev, k, drop_oldest=drop_oldest, rows_per_range=rows_per_range)
     return cases, training_set(new, old), k
+
+
+# Reference SQL (DuckDB over the given tables): the deployed model's registry row.
+CURRENT_MODEL_SQL = """
+SELECT version, display_name, train_start_ts, train_end_ts, test_start_ts, test_end_ts,
+       AUPRC, AUPRC_legacy, registered_at
+FROM model_registry
+WHERE version = (SELECT max(version) FROM model_registry)
+"""
