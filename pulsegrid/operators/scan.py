@@ -156,7 +156,10 @@ def ordered_scan(
         if s.kind == "max_before":
             combined = F.greatest(v, p)
         elif s.kind == "sum_through":
-            combined = v + F.coalesce(p, F.lit(0))
+            # NULL only when every value so far is NULL, as the plain window.
+            combined = F.when(v.isNull() & p.isNull(), F.lit(None)).otherwise(
+                F.coalesce(v, F.lit(0)) + F.coalesce(p, F.lit(0))
+            )
         else:
             combined = F.when(F.col("_first_in_chunk"), p).otherwise(v)
         out = out.withColumn(s.name, combined)

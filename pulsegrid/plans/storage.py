@@ -126,6 +126,12 @@ class Warehouse:
         "hot_vitals": "ing_date",
         "readings": "smp_date",
     }
+    # Within a partition, rows are clustered so Parquet row-group statistics
+    # let modality, code and sensor filters skip most of the file.
+    CLUSTER = {
+        "readings": ["modality", "flag_type_code", "sensor_id", "ts_smp"],
+        "hot_vitals": ["sensor_id", "ts_smp"],
+    }
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -155,6 +161,8 @@ class Warehouse:
                 self.read(name).where(F.col(part).isin(dates)).select(part, "seq").distinct()
             )
             rows = rows.join(stored, [part, "seq"], "left_anti")
+        if name in self.CLUSTER:
+            rows = rows.sortWithinPartitions(part, *self.CLUSTER[name])
         rows.write.mode("append").partitionBy(part).parquet(self.path(name))
 
     def hot_vitals(self) -> DataFrame:
