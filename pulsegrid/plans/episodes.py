@@ -180,3 +180,37 @@ __all__ = [
     "CHUNK", "episode_ids", "fever_alert", "fever_episodes", "high_temp_readings",
     "readings_in_dates", "state_changes", "stuck_sensors",
 ]
+
+
+# Reference SQL (DuckDB) over the readings table: sustained fevers by
+# gaps-and-islands, the running count of non-high rows labelling each run.
+FEVER_ALERT_SQL = """
+WITH marked AS (
+  SELECT sensor_id, ts_smp, ts_ing, seq,
+         coalesce(flag_type_code = 0 AND value > 40.0, false) AS high
+  FROM readings WHERE modality = 'temp'),
+runs AS (
+  SELECT *, sum(CASE WHEN high THEN 0 ELSE 1 END) OVER (
+    PARTITION BY sensor_id ORDER BY ts_smp, ts_ing, seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM marked)
+SELECT sensor_id, min(ts_smp) AS start_ts, max(ts_smp) AS end_ts, count(*) AS n_readings
+FROM runs WHERE high GROUP BY sensor_id, run HAVING count(*) >= 3
+"""
+
+# Reference SQL (DuckDB) over the readings table: runs of one repeated valid
+# value per sensor and modality, at least ten rows long.
+STUCK_SENSORS_SQL = """
+WITH v AS (
+  SELECT sensor_id, modality, ts_smp, ts_ing, seq, value,
+         lag(value) OVER (PARTITION BY sensor_id, modality ORDER BY ts_smp, ts_ing, seq) AS prev
+  FROM readings WHERE flag_type_code = 0 AND modality IN ('hr', 'temp', 'SpO2')),
+r AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR prev <> value THEN 1 ELSE 0 END) OVER (
+    PARTITION BY sensor_id, modality ORDER BY ts_smp, ts_ing, seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM v)
+SELECT sensor_id, modality, min(ts_smp) AS start_ts, max(ts_smp) AS end_ts,
+       min(value) AS value, count(*) AS n_readings
+FROM r GROUP BY sensor_id, modality, run HAVING count(*) >= 10
+"""

@@ -442,3 +442,69 @@ SELECT model_version, smp_date, sum(n) AS n_rows, sum(pos) AS n_pos,
        CASE WHEN sum(pos) > 0 THEN sum(pos * cp / cn) / sum(pos) ELSE 0.0 END AS average_precision
 FROM cum GROUP BY model_version, smp_date
 """
+
+# Reference SQL (DuckDB, UTC session) over the readings table: daily summaries.
+VITALS_SUMMARY_SQL = """
+SELECT sensor_id, modality, CAST(ts_smp AS DATE) AS smp_date, count(value) AS n_readings,
+       avg(value) AS mean_value, max(value) AS max_value
+FROM readings WHERE flag_type_code = 0
+GROUP BY sensor_id, modality, CAST(ts_smp AS DATE)
+"""
+
+# Reference SQL (DuckDB) over the readings table: one-hour rolling statistics.
+ROLLING_VITALS_SQL = """
+SELECT seq, modality, sensor_id, ts_smp, value,
+       count(value) OVER w AS roll_n, avg(value) OVER w AS roll_mean, max(value) OVER w AS roll_max
+FROM readings WHERE flag_type_code = 0 AND modality IN ('hr', 'temp', 'SpO2')
+WINDOW w AS (PARTITION BY sensor_id, modality ORDER BY ts_smp
+             RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+"""
+
+# Reference SQL (DuckDB, UTC session) over the readings table: completeness.
+DATA_COMPLETENESS_SQL = """
+SELECT sensor_id, CAST(ts_ing AS DATE) AS ing_date, count(*) AS n_readings,
+       count_if(flag_type_code = 0) AS n_valid, count_if(flag_type_code = 1) AS n_out_of_range,
+       count_if(flag_type_code = 2) AS n_missing, count_if(flag_type_code = 3) AS n_bad_ts,
+       count_if(flag_type_code = 4) AS n_impossible_ts,
+       1 - count_if(flag_type_code = 0) / count(*) AS lost_share
+FROM readings GROUP BY sensor_id, CAST(ts_ing AS DATE)
+"""
+
+# Reference SQL (DuckDB) over the samples table: downtime beyond a 300 s gap.
+SENSOR_DOWNTIME_SQL = """
+WITH g AS (
+  SELECT sensor_id, ts_ing,
+         epoch_us(ts_ing) - lag(epoch_us(ts_ing)) OVER (PARTITION BY sensor_id ORDER BY ts_ing, seq) AS gap_us
+  FROM samples)
+SELECT sensor_id, count(*) AS n_packets, min(ts_ing) AS first_ing, max(ts_ing) AS last_ing,
+       coalesce(sum(greatest(gap_us / 1e6 - 300.0, 0.0)), 0.0) AS downtime_s,
+       CASE WHEN max(ts_ing) > min(ts_ing)
+            THEN coalesce(sum(greatest(gap_us / 1e6 - 300.0, 0.0)), 0.0)
+                 / ((epoch_us(max(ts_ing)) - epoch_us(min(ts_ing))) / 1e6) END AS downtime_share
+FROM g GROUP BY sensor_id
+"""
+
+# Reference SQL (DuckDB) over the readings table: repeated readings.
+DUPLICATE_READINGS_SQL = """
+SELECT * FROM (
+  SELECT seq, sensor_id, ts_smp, ts_ing, modality, value, flag_type_code,
+         row_number() OVER (PARTITION BY sensor_id, ts_smp, modality ORDER BY ts_ing, seq) AS dup_rank
+  FROM readings WHERE flag_type_code <> 3)
+WHERE dup_rank >= 2
+"""
+
+# Reference SQL (DuckDB) over readings and sensor_assignments: attribution.
+PATIENT_READINGS_SQL = """
+SELECT r.seq, r.modality, r.sensor_id, r.ts_smp, r.value, r.flag_type_code, a.assignment_id, a.patient_id
+FROM readings r LEFT JOIN sensor_assignments a
+  ON r.sensor_id = a.sensor_id AND a.start_ts <= r.ts_smp AND (a.end_ts IS NULL OR r.ts_smp < a.end_ts)
+"""
+
+# Reference SQL (DuckDB, UTC session) over readings and sensors: ward quality.
+WARD_DATA_QUALITY_SQL = """
+SELECT s.ward, CAST(r.ts_ing AS DATE) AS ing_date, count(DISTINCT r.sensor_id) AS n_sensors,
+       count(*) AS n_readings, count_if(r.flag_type_code = 0) AS n_valid,
+       1 - count_if(r.flag_type_code = 0) / count(*) AS lost_share
+FROM readings r LEFT JOIN sensors s ON r.sensor_id = s.sensor_id
+GROUP BY s.ward, CAST(r.ts_ing AS DATE)
+"""

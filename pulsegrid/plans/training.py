@@ -182,3 +182,21 @@ SELECT version, display_name, train_start_ts, train_end_ts, test_start_ts, test_
 FROM model_registry
 WHERE version = (SELECT max(version) FROM model_registry)
 """
+
+# Reference SQL (DuckDB) over readings, outcome_labels and model_registry:
+# complete labelled feature rows since the deployed model's training start.
+COMPLETE_CASES_SQL = """
+WITH prev AS (SELECT * FROM model_registry ORDER BY version DESC LIMIT 1),
+f AS (
+  SELECT sensor_id, ts_smp, ts_ing,
+         max(CASE WHEN modality = 'hr' THEN value END) AS hr,
+         max(CASE WHEN modality = 'temp' THEN value END) AS temp,
+         max(CASE WHEN modality = 'SpO2' THEN value END) AS SpO2
+  FROM readings
+  WHERE flag_type_code = 0 AND ts_ing >= (SELECT train_start_ts FROM prev)
+  GROUP BY sensor_id, ts_smp, ts_ing)
+SELECT f.sensor_id, f.ts_smp, f.ts_ing, f.hr, f.temp, f.SpO2, l.sceptic_shock_label AS label
+FROM f JOIN outcome_labels l
+  ON f.sensor_id = l.sensor_id AND f.ts_smp = date_trunc('millisecond', l.ts_smp)
+WHERE f.hr IS NOT NULL AND f.temp IS NOT NULL AND f.SpO2 IS NOT NULL AND l.sceptic_shock_label IS NOT NULL
+"""
