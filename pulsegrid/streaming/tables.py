@@ -7,6 +7,8 @@ table is kept current exactly once per file, across restarts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from pulsegrid.plans import monitoring as MO
 from pulsegrid.plans.models import MeanLabelModel
 from pulsegrid.plans.storage import Warehouse
 from pulsegrid.plans.validate import status_from_flags, ts_flagged
-from pulsegrid.spec import FEATURES, OK
+from pulsegrid.spec import FEATURES, OK, PLACEHOLDER_DATE
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -102,25 +104,49 @@ def read_live_alerts(warehouse: Warehouse, before_batch: int | None = None) -> D
     return versions.where(F.col("v") == top).drop("v")
 
 
+def _since(readings: DataFrame, first_date) -> DataFrame:
+    """Readings on or after ``first_date``, plus the placeholder partition of flagged rows."""
+    if first_date is None:
+        return readings
+    return readings.where(
+        (F.col("smp_date") >= F.lit(first_date)) | (F.col("smp_date") == F.lit(PLACEHOLDER_DATE))
+    ).where(F.col("ts_smp") >= F.lit(first_date).cast("timestamp"))
+
+
 def update_alerts(warehouse: Warehouse, new_readings: DataFrame, batch_id: int) -> None:
     """Recompute the episodes a batch of readings can change and write a new snapshot.
 
     Per touched sensor, runs are rebuilt from the last stored non-high
     temperature row before the batch's earliest sample time (that row breaks
     every run, so nothing before it can change); alerts before it are kept.
+    The breaking row is searched from the day before the batch's earliest
+    sample, and over the whole history only for sensors with none there, so
+    a batch costs what it can change, not the table's history.
     """
     temp = new_readings.where(F.col("modality") == "temp")
-    touched = temp.groupBy("sensor_id").agg(F.min("ts_smp").alias("_low"))
-    series = E.high_temp_readings(warehouse.readings())
+    touched = temp.groupBy("sensor_id").agg(F.min("ts_smp").alias("_low")).checkpoint()
+    low = touched.agg(F.min(F.to_date("_low"))).first()[0]
+    window_start = None if low is None else low - dt.timedelta(days=1)
     key = F.struct("ts_smp", "ts_ing", "seq")
-    bounds = (
-        series.join(touched, "sensor_id", "inner")
-        .where(~F.col("is_high_temp") & (F.col("ts_smp") < F.col("_low")))
-        .groupBy("sensor_id").agg(F.max(key).alias("_k"))
-    )
-    bounds = touched.join(bounds, "sensor_id", "left").select("sensor_id", "_k")
+
+    def breaking_rows(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+        return (
+            E.high_temp_readings(readings).join(sensors, "sensor_id", "inner")
+            .where(~F.col("is_high_temp") & (F.col("ts_smp") < F.col("_low")))
+            .groupBy("sensor_id").agg(F.max(key).alias("_k"))
+        )
+
+    near = breaking_rows(_since(warehouse.readings(), window_start), touched)
+    unresolved = touched.join(near, "sensor_id", "left_anti")
+    far = breaking_rows(warehouse.readings(), unresolved)
+    bounds = touched.join(near.unionByName(far), "sensor_id", "left").select("sensor_id", "_k").checkpoint()
+
+    first_k = bounds.agg(
+        F.min(F.to_date(F.col("_k.ts_smp"))).alias("d"), F.count_if(F.col("_k").isNull()).alias("open")
+    ).first()
+    redo_from = None if first_k["open"] else first_k["d"]
     redo = (
-        warehouse.readings().where(F.col("modality") == "temp")
+        _since(warehouse.readings(), redo_from).where(F.col("modality") == "temp")
         .join(bounds, "sensor_id", "inner")
         .where(F.col("_k").isNull() | (key > F.col("_k")))
         .drop("_k")
