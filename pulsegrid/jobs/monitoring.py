@@ -130,3 +130,18 @@ def delayed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = s.join(lab, ["sensor_id", "_ts"], "inner")
     return average_precision(joined, ["model_version", "smp_date"])
+
+
+def sensor_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders reconciled with the sensor registry."""
+    return MO.sensor_registry_check(ingested(spark, data_dir).samples(), table(spark, data_dir, "sensors"))
+
+
+def ward_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward and day, silence beyond each sensor's reporting interval."""
+    return MO.ward_downtime(ingested(spark, data_dir).samples(), table(spark, data_dir, "sensors"))
+
+
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day, how late samples arrive after they were taken."""
+    return MO.arrival_lateness(ingested(spark, data_dir).samples())

@@ -508,3 +508,116 @@ SELECT s.ward, CAST(r.ts_ing AS DATE) AS ing_date, count(DISTINCT r.sensor_id) A
 FROM readings r LEFT JOIN sensors s ON r.sensor_id = s.sensor_id
 GROUP BY s.ward, CAST(r.ts_ing AS DATE)
 """
+
+
+def sensor_registry_check(samples: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Reconcile senders with the sensor registry.
+
+    One row per sensor_id that sent a validated sample or is registered:
+    registered or not, packets sent, first and last ingestion, packets sent
+    before activation or after retirement, and a status: ``unregistered``,
+    ``never_sent``, ``sent_after_retirement``, ``sent_before_activation`` or ``ok``.
+    """
+    sent = samples.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_packets"),
+        F.min("ts_ing").alias("first_ing"),
+        F.max("ts_ing").alias("last_ing"),
+    )
+    reg = sensors.select("sensor_id", "ward", "activated_at", "retired_at")
+    per_packet = samples.select("sensor_id", "ts_ing").join(sized_broadcast(reg), "sensor_id", "inner")
+    outside = per_packet.groupBy("sensor_id").agg(
+        F.count_if(F.col("ts_ing") < F.col("activated_at")).alias("n_before_activation"),
+        F.count_if(F.col("retired_at").isNotNull() & (F.col("ts_ing") > F.col("retired_at")))
+        .alias("n_after_retirement"),
+    )
+    both = sent.join(reg.withColumn("registered", F.lit(True)), "sensor_id", "full").join(
+        outside, "sensor_id", "left"
+    )
+    status = (
+        F.when(F.col("registered").isNull(), F.lit("unregistered"))
+        .when(F.col("n_packets").isNull(), F.lit("never_sent"))
+        .when(F.col("n_after_retirement") > 0, F.lit("sent_after_retirement"))
+        .when(F.col("n_before_activation") > 0, F.lit("sent_before_activation"))
+        .otherwise(F.lit("ok"))
+    )
+    return both.select(
+        "sensor_id",
+        F.coalesce("registered", F.lit(False)).alias("registered"),
+        "ward",
+        F.coalesce("n_packets", F.lit(0)).alias("n_packets"),
+        "first_ing", "last_ing", "activated_at", "retired_at",
+        F.coalesce("n_before_activation", F.lit(0)).alias("n_before_activation"),
+        F.coalesce("n_after_retirement", F.lit(0)).alias("n_after_retirement"),
+        status.alias("status"),
+    )
+
+
+DEFAULT_REPORT_INTERVAL_S = 300
+
+
+def ward_downtime(
+    samples: DataFrame, sensors: DataFrame, *, default_interval_s: int = DEFAULT_REPORT_INTERVAL_S,
+    rows_per_chunk: int = 2_000_000,
+) -> DataFrame:
+    """Silence beyond each sensor's own reporting interval, per ward and day.
+
+    Consecutive deliveries of a sensor (by ts_ing, then seq) are a gap; the
+    part of a gap beyond the sensor's ``report_interval_s`` (the default for
+    unregistered sensors) counts as downtime on the day the gap ends.
+    ``downtime_share`` divides by a full day per reporting sensor.
+    """
+    reg = sized_broadcast(sensors.select("sensor_id", "ward", "report_interval_s"))
+    base = samples.select("sensor_id", "seq", "ts_ing", F.unix_micros("ts_ing").alias("_t"))
+    chunked, is_chunked = add_chunks(base, ["sensor_id"], F.col("_t"), rows_per_chunk)
+    gaps = ordered_scan(
+        chunked, ["sensor_id"], [F.col("ts_ing"), F.col("seq")],
+        [Scan("previous", F.col("_t"), "_prev_t")], chunked=is_chunked,
+    ).join(reg, "sensor_id", "left")
+    interval = F.coalesce(F.col("report_interval_s"), F.lit(default_interval_s)).cast("double")
+    excess = F.greatest((F.col("_t") - F.col("_prev_t")) / 1e6 - interval, F.lit(0.0))
+    out = gaps.groupBy("ward", F.to_date("ts_ing").alias("ing_date")).agg(
+        F.countDistinct("sensor_id").alias("n_sensors"),
+        F.count(F.lit(1)).alias("n_packets"),
+        F.coalesce(F.sum(excess), F.lit(0.0)).alias("downtime_s"),
+    )
+    return out.withColumn("downtime_share", F.col("downtime_s") / (F.col("n_sensors") * 86400.0))
+
+
+def arrival_lateness(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How late samples arrive, per sensor and ingestion day.
+
+    Lateness is ts_ing - ts_smp in seconds over samples with a usable time;
+    reports the count, the count flagged out of order (TS_IMP with the time
+    not in the future), the approximate median and 99th percentile and the
+    maximum, and how many claimed a time after their own arrival.
+    """
+    usable = samples.where(~F.array_contains("flags", "TS_INV"))
+    late_s = (F.unix_micros("ts_ing") - F.unix_micros("ts_smp")) / 1e6
+    rows = usable.withColumn("_late", late_s)
+    q = F.percentile_approx("_late", [0.5, 0.99], accuracy)
+    return rows.groupBy("sensor_id", F.to_date("ts_ing").alias("ing_date")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count_if(F.array_contains("flags", "TS_IMP") & (F.col("_late") >= 0)).alias("n_out_of_order"),
+        F.count_if(F.col("_late") < 0).alias("n_clock_ahead"),
+        q.alias("_q"),
+        F.max("_late").alias("max_lateness_s"),
+    ).select(
+        "sensor_id", "ing_date", "n_samples", "n_out_of_order", "n_clock_ahead",
+        F.col("_q")[0].alias("p50_lateness_s"), F.col("_q")[1].alias("p99_lateness_s"), "max_lateness_s",
+    )
+
+
+# Reference SQL (DuckDB, UTC session) over samples and sensors: ward downtime.
+WARD_DOWNTIME_SQL = """
+WITH g AS (
+  SELECT s.sensor_id, s.ts_ing,
+         epoch_us(s.ts_ing) - lag(epoch_us(s.ts_ing)) OVER (PARTITION BY s.sensor_id ORDER BY s.ts_ing, s.seq) AS gap_us
+  FROM samples s)
+SELECT r.ward, CAST(g.ts_ing AS DATE) AS ing_date, count(DISTINCT g.sensor_id) AS n_sensors,
+       count(*) AS n_packets,
+       coalesce(sum(greatest(gap_us / 1e6 - coalesce(r.report_interval_s, 300), 0.0)), 0.0) AS downtime_s,
+       coalesce(sum(greatest(gap_us / 1e6 - coalesce(r.report_interval_s, 300), 0.0)), 0.0)
+         / (count(DISTINCT g.sensor_id) * 86400.0) AS downtime_share
+FROM g LEFT JOIN sensors r ON g.sensor_id = r.sensor_id
+GROUP BY r.ward, CAST(g.ts_ing AS DATE)
+"""

@@ -96,3 +96,44 @@ def test_complete_cases(setup):
     cases = TR.complete_cases(TR.label_join(
         TR.feature_pivot(TR.valid_readings(wh.readings(), prev)), read_table(spark, folder, "outcome_labels")))
     _same(cases, con, TR.COMPLETE_CASES_SQL)
+
+
+def test_ward_downtime(setup):
+    spark, folder, wh, con = setup
+    _same(MO.ward_downtime(wh.samples(), read_table(spark, folder, "sensors"), rows_per_chunk=32),
+          con, MO.WARD_DOWNTIME_SQL)
+
+
+def test_sensor_registry_check(setup):
+    spark, folder, wh, con = setup
+    got = {r.sensor_id: r for r in MO.sensor_registry_check(wh.samples(), read_table(spark, folder, "sensors")).collect()}
+    sent = {r[0]: r[1] for r in con.execute("SELECT sensor_id, count(*) FROM samples GROUP BY 1").fetchall()}
+    reg = {r[0]: (r[1], r[2]) for r in con.execute("SELECT sensor_id, activated_at, retired_at FROM sensors").fetchall()}
+    assert set(got) == set(sent) | set(reg)
+    for sid, r in got.items():
+        assert r.n_packets == sent.get(sid, 0)
+        assert r.registered == (sid in reg)
+        if sid not in reg:
+            assert r.status == "unregistered"
+        elif sid not in sent:
+            assert r.status == "never_sent"
+    after = con.execute(
+        "SELECT s.sensor_id, count(*) FROM samples s JOIN sensors r USING (sensor_id) "
+        "WHERE r.retired_at IS NOT NULL AND s.ts_ing > r.retired_at GROUP BY 1").fetchall()
+    for sid, n in after:
+        assert got[sid].n_after_retirement == n and got[sid].status == "sent_after_retirement"
+
+
+def test_arrival_lateness_counts(setup):
+    spark, folder, wh, con = setup
+    got = {(r.sensor_id, r.ing_date): r for r in MO.arrival_lateness(wh.samples()).collect()}
+    want = con.execute(
+        "SELECT sensor_id, CAST(ts_ing AS DATE), count(*), "
+        "count_if(list_contains(flags, 'TS_IMP') AND ts_ing >= ts_smp), count_if(ts_ing < ts_smp), "
+        "max((epoch_us(ts_ing) - epoch_us(ts_smp)) / 1e6) "
+        "FROM samples WHERE NOT list_contains(flags, 'TS_INV') GROUP BY 1, 2").fetchall()
+    assert len(got) == len(want)
+    for sid, day, n, ooo, ahead, mx in want:
+        r = got[(sid, day)]
+        assert (r.n_samples, r.n_out_of_order, r.n_clock_ahead) == (n, ooo, ahead)
+        assert r.max_lateness_s == pytest.approx(mx)
