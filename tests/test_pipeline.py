@@ -103,3 +103,63 @@ def test_two_loads_equal_one(spark, data_root):
     assert all("TS_IMP" in a[s] and "TS_IMP" not in b[s] for s in diffs)
     assert {(r.sensor_id, r.ts_smp, r.seq) for r in one.hot_vitals().collect()} == \
         {(r.sensor_id, r.ts_smp, r.seq) for r in two.hot_vitals().collect()} or diffs
+
+
+def test_health_events_mask_unflagged_values(loaded):
+    wh, samples, _, _ = loaded
+    want = {}
+    for s in samples:
+        if not s["flags"]:
+            continue
+        bad_time = "TS_INV" in s["flags"] or "TS_IMP" in s["flags"]
+        vals = tuple(
+            s[m] if bad_time or f"{m}_INV" in s["flags"] or f"{m}_NAN" in s["flags"] else None
+            for m in ("hr", "temp", "SpO2", "battery")
+        )
+        want[s["seq"]] = vals
+    got = {r.seq: (r.hr, r.temp, r.SpO2, r.battery) for r in wh.read("health_events").collect()}
+    assert got == want
+
+
+def test_masked_series_and_dashboard(loaded, spark, data_root):
+    from pulsegrid.plans import monitoring as MO
+    from pulsegrid.sources.tables import read_table
+
+    wh, samples, _, _ = loaded
+    masked = {r.seq: r for r in MO.masked_series(wh.samples()).collect()}
+    for s in samples:
+        r = masked[s["seq"]]
+        ts_ok = "TS_INV" not in s["flags"] and "TS_IMP" not in s["flags"]
+        for m in ("hr", "temp", "SpO2", "battery"):
+            ok = f"{m}_INV" not in s["flags"] and f"{m}_NAN" not in s["flags"]
+            assert getattr(r, f"{m}_shown") == (s[m] if ok and ts_ok else None)
+    assignments = read_table(spark, os.path.join(data_root, "sf0.001"), "sensor_assignments")
+    rows = assignments.collect()
+    as_of = max(s["ts_ing"] for s in samples)
+    patient = rows[0].patient_id
+    got = {r.seq for r in MO.patient_dashboard(MO.masked_series(wh.samples()), assignments, patient, as_of,
+                                               dt.timedelta(days=3)).collect()}
+    want = set()
+    for s in samples:
+        t = s["ts_smp"]
+        if not (as_of - dt.timedelta(days=3) < t <= as_of):
+            continue
+        for a in rows:
+            start, end = _utc(a.start_ts), _utc(a.end_ts)
+            if a.patient_id == patient and a.sensor_id == s["sensor_id"] and start <= t and (end is None or t < end):
+                want.add(s["seq"])
+    assert got == want
+
+
+def test_recent_vitals_and_retention(loaded):
+    from pulsegrid.plans import monitoring as MO
+
+    wh, _, _, packets = loaded
+    hot = {(r.sensor_id, _utc(r.ts_smp)): r for r in wh.hot_vitals().collect()}
+    as_of = max(_utc(r.ts_ing) for r in packets.select("ts_ing").collect())
+    period = dt.timedelta(days=2)
+    got = [(r.sensor_id, _utc(r.ts_smp)) for r in MO.recent_vitals(wh.hot_vitals(), as_of, period).collect()]
+    want = sorted((k for k in hot if as_of - period < k[1] <= as_of), key=lambda k: (k[0], -k[1].timestamp()))
+    assert got == want
+    kept = {(r.sensor_id, _utc(r.ts_smp)) for r in MO.hot_retention(wh.read("hot_vitals"), as_of).collect()}
+    assert kept == {k for k, r in hot.items() if _utc(r.ts_ing) > as_of - dt.timedelta(days=7)}
