@@ -46,6 +46,18 @@ def test_stream_equals_batch(spark, data_root, tmp_path):
     def rows(w, name, cols):
         return sorted(tuple(r) for r in w.read(name).select(*cols).collect())
 
+    # Deliver the last micro-batch again: forget its commit and restart.
+    commits = os.path.join(ckpt.replace("file:", ""), "in", "samples", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    before = {t: wh.read(t).count() for t in ("samples", "readings", "health_events", "hot_vitals")}
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    for q in SI.start_ingest(SI.packet_stream(spark, live, 1), wh, f"{ckpt}/in", available_now=True):
+        q.awaitTermination()
+    assert str(last) in os.listdir(commits)
+    assert {t: wh.read(t).count() for t in before} == before
+
     cols = ["seq", "sensor_id", "ts_smp", "ts_ing", "hr", "temp", "SpO2", "battery", F.concat_ws(",", "flags")]
     assert rows(wh, "samples", cols) == rows(batch, "samples", cols)
     assert rows(wh, "quarantine", ["seq", "reason"]) == rows(batch, "quarantine", ["seq", "reason"])
