@@ -50,7 +50,11 @@ def add_chunks(
     few wild values (epoch placeholders, far-future clocks) cannot squeeze
     all real rows into one chunk.
     """
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+    # Both small tables are checkpointed, so the plan that uses them does not
+    # derive them again from the input.
+    hot = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+    ).checkpoint()
     n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn(CHUNK, F.lit(0).cast("long")), False
@@ -69,7 +73,7 @@ def add_chunks(
             F.col("_q")[1].alias("_hi"),
             F.least(F.lit(MAX_CHUNKS), F.ceil(F.col("_n") / rows_per_chunk)).alias("_m"),
         )
-    )
+    ).checkpoint()
     bounds_side = F.broadcast(bounds) if n_hot <= BROADCAST_ROW_LIMIT else bounds
     o = order_value.cast("double")
     width = (F.col("_hi") - F.col("_lo")) / F.col("_m")
@@ -126,6 +130,9 @@ def ordered_scan(
             summary_aggs.append(F.sum(s.value).alias(f"_t{i}"))
         else:
             summary_aggs.append(F.max_by(s.value, F.struct(*order)).alias(f"_t{i}"))
+    # Totals come from the input with map-side partial aggregation, so this
+    # branch costs a column-pruned scan and a shuffle of one row per chunk
+    # and map task, not a second shuffle of the data.
     summary = df.groupBy(*parts).agg(*summary_aggs)
     if seed is not None:
         seed_row = seed.select(
