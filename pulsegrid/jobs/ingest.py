@@ -33,6 +33,19 @@ def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.samples()
 
 
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the warehouse tables if absent, load the packets, list the tables."""
+    wh = fresh_warehouse(spark)
+    wh.create_tables()
+    ingest_load(packets(spark, data_dir), wh)
+    return wh.catalog()
+
+
+def latest_per_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored hot-row version collapsed to the latest delivery per sensor and millisecond."""
+    return latest_per_key(ingested(spark, data_dir).read("hot_vitals").select(*HOT_COLUMNS))
+
+
 def packet_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed and sensor-less deliveries, kept with their raw text."""
     return ingested(spark, data_dir).read("quarantine").select(*QUARANTINE_COLUMNS)

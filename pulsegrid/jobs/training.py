@@ -149,3 +149,15 @@ def risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().overwrite().save(new_folder(spark, "risk-model"))
     scored = M.score_logistic(model, ds.where(F.col("split").isin(TR.TEST_OLD, TR.TEST_NEW)))
     return M.test_split_precision(scored)
+
+
+def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after a retraining series, with the deployed version marked."""
+    _, readings, labels, _ = _inputs(spark, data_dir)
+    reg = _registry(spark, data_dir)
+    for _ in range(5):
+        if not run_retrain(readings, labels, reg, new_folder(spark, "retrain")).promoted:
+            break
+    versions = reg.read()
+    top = versions.agg(F.max("version")).first()[0]
+    return versions.withColumn("is_current", F.col("version") == F.lit(top))

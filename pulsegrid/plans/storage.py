@@ -165,6 +165,24 @@ class Warehouse:
             rows = rows.sortWithinPartitions(part, *self.CLUSTER[name])
         rows.write.mode("append").partitionBy(part).parquet(self.path(name))
 
+    def create_tables(self) -> None:
+        """Create every table, empty and with its schema, where it is absent."""
+        for name, schema in table_schemas().items():
+            if not self.exists(name):
+                self.spark.createDataFrame([], schema).write.partitionBy(self.PARTITION[name]).parquet(
+                    self.path(name)
+                )
+
+    def catalog(self) -> DataFrame:
+        """One row per table: name, partition column, columns and row count."""
+        rows = []
+        for name in table_schemas():
+            df = self.read(name)
+            rows.append((name, self.PARTITION[name], ", ".join(df.columns), df.count()))
+        return self.spark.createDataFrame(
+            rows, "table_name string, partition_column string, columns string, n_rows long"
+        )
+
     def hot_vitals(self) -> DataFrame:
         """The recent-vitals table: latest delivery per sensor and millisecond."""
         return latest_per_key(self.read("hot_vitals").select(*HOT_COLUMNS))
@@ -178,6 +196,33 @@ class Warehouse:
         return self.read("samples").select(*SAMPLE_COLUMNS)
 
 
+def table_schemas():
+    """Explicit schemas of the warehouse tables, partition column last."""
+    from pyspark.sql import types as T
+
+    ts, d, s_, l, dbl = T.TimestampType(), T.DateType(), T.StringType(), T.LongType(), T.DoubleType()
+    values = [T.StructField(n, dbl) for n in VALUE_COLUMNS]
+    flags = T.StructField("flags", T.ArrayType(s_))
+    return {
+        "samples": T.StructType([T.StructField("seq", l), T.StructField("sensor_id", s_),
+                                 T.StructField("ts_smp", ts), T.StructField("ts_ing", ts), *values, flags,
+                                 T.StructField("ing_date", d)]),
+        "quarantine": T.StructType([T.StructField("seq", l), T.StructField("ts_ing", ts),
+                                    T.StructField("raw", s_), T.StructField("reason", s_),
+                                    T.StructField("ing_date", d)]),
+        "health_events": T.StructType([T.StructField("seq", l), T.StructField("sensor_id", s_),
+                                       T.StructField("ts_smp", ts), T.StructField("ts_ing", ts), *values,
+                                       flags, T.StructField("ing_date", d)]),
+        "hot_vitals": T.StructType([T.StructField("sensor_id", s_), T.StructField("ts_smp", ts),
+                                    T.StructField("ts_ing", ts), T.StructField("seq", l), *values,
+                                    T.StructField("ing_date", d)]),
+        "readings": T.StructType([T.StructField("seq", l), T.StructField("sensor_id", s_),
+                                  T.StructField("ts_smp", ts), T.StructField("ts_ing", ts, False),
+                                  T.StructField("modality", s_, False), T.StructField("value", dbl),
+                                  T.StructField("flag_type_code", l, False), T.StructField("smp_date", d)]),
+    }
+
+
 def _distinct_dates(rows: DataFrame, part: str) -> list[dt.date]:
     # The dates one load touches: a short list, bounded by days of data.
     return [r[0] for r in rows.select(part).distinct().collect()]
