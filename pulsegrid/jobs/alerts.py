@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsegrid.jobs.common import ingested, table
 from pulsegrid.plans import episodes as E
@@ -60,5 +59,3 @@ def patient_fever_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     episodes = E.fever_alert(_readings(spark, data_dir))
     return attribute_episodes(episodes, table(spark, data_dir, "sensor_assignments"))
 
-
-__all__ = ["F"]

@@ -6,7 +6,6 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsegrid.plans.ingest import ingest_load
 from pulsegrid.plans.storage import Warehouse
@@ -48,9 +47,3 @@ def ingested(spark: SparkSession, data_dir: str) -> Warehouse:
             ingest_load(packets(spark, data_dir), wh)
             _ingested[key] = wh
         return wh
-
-
-def latest_ingest_time(spark: SparkSession, data_dir: str) -> F.Column:
-    """The largest ts_ing in the packets, the default 'now' of dashboard views."""
-    row = packets(spark, data_dir).agg(F.max("ts_ing").alias("m")).first()
-    return row["m"]

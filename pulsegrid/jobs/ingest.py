@@ -9,7 +9,7 @@ from pulsegrid.jobs.common import fresh_warehouse, ingested, packets
 from pulsegrid.plans import validate as V
 from pulsegrid.plans.ingest import ingest_load
 from pulsegrid.plans.storage import (
-    HEALTH_COLUMNS, HOT_COLUMNS, QUARANTINE_COLUMNS, READING_COLUMNS, latest_per_key,
+    HEALTH_COLUMNS, HOT_COLUMNS, QUARANTINE_COLUMNS, latest_per_key,
 )
 from pulsegrid.sources.packets import distinct_deliveries
 from pulsegrid.spec import PACKET_FIELDS, all_flag_names
@@ -129,7 +129,3 @@ def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sensor_id").agg(F.max("ts_smp").alias("last_ts_smp"))
     )
 
-
-__all__ = [
-    "HEALTH_COLUMNS", "READING_COLUMNS", "latest_per_key",
-]

@@ -310,7 +310,7 @@ def _psi(counts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _bucket_grid(spark, keys_df: DataFrame) -> DataFrame:
+def _bucket_grid(keys_df: DataFrame) -> DataFrame:
     return keys_df.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(N_BUCKETS - 1))))
 
 
@@ -345,7 +345,7 @@ def drift_report(readings: DataFrame, train_start, train_end, test_end) -> DataF
         .groupBy("modality", "_bucket")
         .agg(F.count_if(F.col("_side") == "cur").alias("_c"), F.count_if(F.col("_side") == "ref").alias("_r"))
     )
-    grid = _bucket_grid(spark, mods).join(counts, ["modality", "_bucket"], "left").select(
+    grid = _bucket_grid(mods).join(counts, ["modality", "_bucket"], "left").select(
         "modality", "_bucket", F.coalesce("_c", F.lit(0)).alias("_cur"),
         F.coalesce("_r", F.lit(0)).alias("_ref"),
     )
@@ -370,7 +370,7 @@ def score_drift(scores: DataFrame) -> DataFrame:
     ref = s.groupBy("model_version", "_bucket").agg(F.count(F.lit(1)).alias("_r"))
     day = s.groupBy("model_version", "score_date", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     days = s.select("model_version", "score_date").distinct()
-    grid = _bucket_grid(s.sparkSession, days)
+    grid = _bucket_grid(days)
     counts = (
         grid.join(day, ["model_version", "score_date", "_bucket"], "left")
         .join(ref, ["model_version", "_bucket"], "left")
