@@ -318,7 +318,7 @@ def drift_report(readings: DataFrame, train_start, train_end, test_end) -> DataF
     """PSI per vital between the deployed model's training window and newer data.
 
     Bounds are timestamp Columns. Ten equal-width buckets over the
-    reference's [min, max]; shares smoothed by +1 / +10.
+    training window's [min, max]; shares smoothed by +1 / +10.
     """
     valid = readings.where(
         (F.col("flag_type_code") == CODE_VALID) & F.col("modality").isin(*FEATURES)

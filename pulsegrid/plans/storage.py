@@ -44,7 +44,7 @@ def ing_date() -> Column:
 
 
 def hot_rows(samples: DataFrame) -> DataFrame:
-    """Samples with a usable time, keyed by sensor and millisecond (before A2)."""
+    """Samples with a usable time, keyed by sensor and millisecond, before keeping the latest per key."""
     return samples.where(~ts_flagged()).select(
         "sensor_id", truncate_ms(F.col("ts_smp")).alias("ts_smp"), "ts_ing", "seq",
         *VALUE_COLUMNS,

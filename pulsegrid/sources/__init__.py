@@ -1 +1 @@
-"""Readers with explicit schemas for the packet feed and the reference tables."""
+"""Readers with explicit schemas for the packet feed and the supporting tables."""
