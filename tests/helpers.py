@@ -1,4 +1,7 @@
-"""Small packet tables built inside the tests."""
+"""Small packet tables built inside the tests.
+
+All sensor ids, times and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -33,6 +33,7 @@ def test_null_true_false_words():
 
 
 def test_malformed_lines():
+    # Deliberately broken packet lines, made up for the test.
     for line in ["", "   ", "null", "[]", "5", "not-json", "{'a': 1}", '{"a": 1} x',
                  '{"a":1}{"b":2}', '[{"sensor_id": "s"}]', '{"sensor_id": "s"', '"text"']:
         assert fields(line)[0], line

@@ -39,6 +39,7 @@ def test_sensors_compare_exactly(spark):
 
 
 def test_measurement_rules(spark):
+    # Made-up measurements covering each coercion rule.
     raws = [
         packet(hr=None, temp=float("nan"), spo2="abc", battery=...),
         packet(hr=-1, temp=46, spo2="5.5", battery=" 7 "),
