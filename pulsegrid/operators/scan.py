@@ -39,8 +39,37 @@ class Scan:
     name: str
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys holding more than a threshold of rows: ``keys`` plus ``_n``, checkpointed."""
+
+    table: DataFrame
+    count: int
+
+    def side(self) -> DataFrame:
+        """The table for a join: broadcast when its row count allows."""
+        return F.broadcast(self.table) if self.count <= BROADCAST_ROW_LIMIT else self.table
+
+
+def hot_keys(df: DataFrame, keys: list[str], rows_per_chunk: int) -> HotKeys:
+    """Count rows per key (map-side partial counts) and keep the keys above the threshold.
+
+    The result is checkpointed, so plans that use it do not derive it again
+    from the input.
+    """
+    hot = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+    ).checkpoint()
+    return HotKeys(hot, hot.count())
+
+
 def add_chunks(
-    df: DataFrame, keys: list[str], order_value: Column, rows_per_chunk: int
+    df: DataFrame,
+    keys: list[str],
+    order_value: Column,
+    rows_per_chunk: int,
+    *,
+    hot: HotKeys | None = None,
 ) -> tuple[DataFrame, bool]:
     """Add ``_chunk``, non-decreasing in ``order_value`` within each key.
 
@@ -48,17 +77,15 @@ def add_chunks(
     ``rows_per_chunk`` rows are split, into equal-width ranges over the
     0.1%-99.9% span of their order value, with the tails in end chunks so a
     few wild values (epoch placeholders, far-future clocks) cannot squeeze
-    all real rows into one chunk.
+    all real rows into one chunk. ``hot`` passes keys already found by
+    :func:`hot_keys`, so the input is not counted twice.
     """
-    # Both small tables are checkpointed, so the plan that uses them does not
-    # derive them again from the input.
-    hot = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
-    ).checkpoint()
-    n_hot = hot.count()
+    if hot is None:
+        hot = hot_keys(df, keys, rows_per_chunk)
+    n_hot = hot.count
     if n_hot == 0:
         return df.withColumn(CHUNK, F.lit(0).cast("long")), False
-    hot_side = F.broadcast(hot) if n_hot <= BROADCAST_ROW_LIMIT else hot
+    hot_side = hot.side()
     bounds = (
         df.withColumn("_o", order_value.cast("double"))
         .join(hot_side, keys, "inner")
@@ -74,6 +101,7 @@ def add_chunks(
             F.least(F.lit(MAX_CHUNKS), F.ceil(F.col("_n") / rows_per_chunk)).alias("_m"),
         )
     ).checkpoint()
+    # Like the hot keys, bounds are checkpointed: a small table read back, not re-derived.
     bounds_side = F.broadcast(bounds) if n_hot <= BROADCAST_ROW_LIMIT else bounds
     o = order_value.cast("double")
     width = (F.col("_hi") - F.col("_lo")) / F.col("_m")

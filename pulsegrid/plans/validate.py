@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.json_fields import parse_packet
 from pulsegrid.functions.measurements import measurement_status, measurement_value
 from pulsegrid.functions.timestamps import epoch, sample_time
-from pulsegrid.operators.scan import Scan, add_chunks, ordered_scan
+from pulsegrid.operators.scan import HotKeys, Scan, add_chunks, hot_keys, ordered_scan
 from pulsegrid.spec import INV, MODALITIES, NAN, OK, PACKET_FIELDS, TS_IMP, TS_INV
 
 # Rows per sensor above which the order check splits the sensor into chunks.
@@ -90,7 +90,10 @@ def check_order(
     candidate = F.when(
         ~F.col("ts_invalid") & (F.col("ts_smp") <= F.col("ts_ing")), F.col("ts_smp")
     )
-    chunked_df, chunked = add_chunks(df, ["sensor_id"], F.col("seq"), rows_per_chunk)
+    hot = hot_keys(df, ["sensor_id"], rows_per_chunk)
+    if hot.count:
+        df = collapse_copies(df, hot)
+    chunked_df, chunked = add_chunks(df, ["sensor_id"], F.col("seq"), rows_per_chunk, hot=hot)
     seed_df = None
     if seed is not None:
         seed_df = seed.select("sensor_id", F.col("last_ts_smp").alias("_latest_before"))
@@ -117,6 +120,21 @@ def check_order(
     )
 
 
+def collapse_copies(df: DataFrame, hot: HotKeys) -> DataFrame:
+    """Keep one copy per ``seq`` of the busy sensors' deliveries.
+
+    Copies share ``seq`` and so the same place in the order, and chunks cannot
+    split them; a delivery repeated often enough would fill one chunk. The
+    busy sensors' rows are deduplicated first, an aggregate that combines
+    copies map-side, so each copy group reaches the order check as a few
+    rows. Other sensors keep their copies, which the order check drops.
+    """
+    marked = df.join(hot.side().select("sensor_id", F.lit(True).alias("_busy")), "sensor_id", "left")
+    busy = marked.where(F.col("_busy").isNotNull()).dropDuplicates(["seq"])
+    rest = marked.where(F.col("_busy").isNull())
+    return busy.unionByName(rest).drop("_busy")
+
+
 def flag_list(df: DataFrame) -> DataFrame:
     """Add ``flags``: the timestamp flag, then hr, temp, SpO2, battery flags."""
     items = [F.col("ts_flag")] + [

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pulsegrid.operators.scan import hot_keys
 from pulsegrid.plans import validate as V
 from helpers import NOW, UTC, packet, packets_df
 
@@ -88,3 +89,31 @@ def test_replayed_delivery_is_processed_once(spark):
     twice = df.unionByName(df)
     out = V.validated_samples(V.parse_packets(twice)).collect()
     assert len(out) == 1
+
+
+def test_copies_of_a_busy_sensor_collapse_before_the_order_check(spark):
+    # Made-up feed: sensor "hub" sends 40 deliveries, one of them copied 200 times,
+    # with an out-of-order and a future sample among them; "quiet" sends three.
+    base = dt.datetime(2025, 12, 31, tzinfo=UTC)
+    seconds = list(range(40))
+    seconds[7], seconds[20] = 3, 10_000_000
+    raws = [packet(sensor="hub", ts=(base + dt.timedelta(seconds=s)).isoformat()) for s in seconds]
+    raws += [packet(sensor="quiet", ts=(base + dt.timedelta(seconds=s)).isoformat()) for s in (5, 1, 9)]
+    raws.append("not json")  # a deliberately malformed line
+    rows = packets_df(spark, raws, start=base + dt.timedelta(days=30), step_s=1).collect()
+    rows += [rows[11]] * 200 + [rows[41]]
+    parsed = V.parse_packets(spark.createDataFrame(rows, "seq long, ts_ing timestamp, raw string"))
+
+    def flags(**kw):
+        return sorted((r.seq, r.sensor_id, tuple(r.flags)) for r in V.validated_samples(parsed, **kw).collect())
+
+    plain = flags()
+    assert flags(rows_per_chunk=10) == plain
+    assert len(plain) == 43 and len({s for s, _, _ in plain}) == 43
+    got = {s: f for s, _, f in plain}
+    assert got[8] == ("TS_IMP",) and got[21] == ("TS_IMP",) and got[42] == ("TS_IMP",)
+
+    hot = hot_keys(V.read_fields(parsed), ["sensor_id"], 10)
+    collapsed = V.collapse_copies(V.read_fields(parsed), hot)
+    per_seq = {r.seq: r.n for r in collapsed.groupBy("seq").count().withColumnRenamed("count", "n").collect()}
+    assert per_seq[12] == 1
