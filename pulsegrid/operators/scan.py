@@ -39,9 +39,14 @@ class Scan:
     name: str
 
 
+# Sampled rows expected from a key right at the threshold; a key is taken as hot
+# when its sample holds more than half of this.
+SAMPLED_ROWS_AT_THRESHOLD = 1000
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys holding more than a threshold of rows: ``keys`` plus ``_n``, checkpointed."""
+    """Keys holding more than a threshold of rows (``keys`` columns), checkpointed."""
 
     table: DataFrame
     count: int
@@ -52,13 +57,22 @@ class HotKeys:
 
 
 def hot_keys(df: DataFrame, keys: list[str], rows_per_chunk: int) -> HotKeys:
-    """Count rows per key (map-side partial counts) and keep the keys above the threshold.
-
-    The result is checkpointed, so plans that use it do not derive it again
-    from the input.
+    """The keys with more than ``rows_per_chunk`` rows, found from a sample.
+
+    Counting every row per key would cost a shuffle of all keys when keys are
+    many; a sample sized so that a key at the threshold shows about
+    ``SAMPLED_ROWS_AT_THRESHOLD`` rows finds the same hot keys at a tiny
+    fraction of that. Small thresholds count every row exactly. Results never
+    depend on this choice: any chunking gives the same scan. The table is
+    checkpointed, so plans that use it do not derive it again.
     """
+    fraction = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / rows_per_chunk)
+    if fraction >= 1.0:
+        src, limit = df, rows_per_chunk
+    else:
+        src, limit = df.sample(fraction=fraction, seed=7), SAMPLED_ROWS_AT_THRESHOLD // 2
     hot = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+        src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(*keys)
     ).checkpoint()
     return HotKeys(hot, hot.count())
 
@@ -92,7 +106,7 @@ def add_chunks(
         .groupBy(*keys)
         .agg(
             F.percentile_approx("_o", [0.001, 0.999], 1000).alias("_q"),
-            F.first("_n").alias("_n"),
+            F.count(F.lit(1)).alias("_n"),
         )
         .select(
             *keys,

@@ -277,13 +277,22 @@ def approx_vitals_percentiles(readings: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Readings repeating an earlier one of the same sensor, millisecond and modality."""
-    w = Window.partitionBy("sensor_id", "ts_smp", "modality").orderBy("ts_ing", "seq")
+def duplicate_readings(readings: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
+    """Readings repeating an earlier one of the same sensor, millisecond and modality.
+
+    ``dup_rank`` numbers a group's readings by ``(ts_ing, seq)``: a running
+    count, so a group retransmitted often enough to be hot is cut into
+    chunks of its ingestion times instead of filling one task.
+    """
+    keys = ["sensor_id", "ts_smp", "modality"]
+    base = readings.where(F.col("flag_type_code") != CODE_BAD_TS)
+    chunked, is_chunked = add_chunks(base, keys, F.unix_micros("ts_ing"), rows_per_chunk)
+    ranked = ordered_scan(
+        chunked, keys, [F.col("ts_ing"), F.col("seq")],
+        [Scan("sum_through", F.lit(1).cast("long"), "dup_rank")], chunked=is_chunked,
+    )
     return (
-        readings.where(F.col("flag_type_code") != CODE_BAD_TS)
-        .withColumn("dup_rank", F.row_number().over(w))
-        .where(F.col("dup_rank") >= 2)
+        ranked.where(F.col("dup_rank") >= 2)
         .select(
             "seq", "sensor_id", "ts_smp", "ts_ing", "modality", "value", "flag_type_code",
             "dup_rank",

@@ -60,3 +60,38 @@ def test_global_rank_is_a_permutation_in_order(spark, values, per_range):
     assert n == len(values)
     assert [g[0] for g in got] == list(range(1, n + 1))
     assert [(g[1], g[2]) for g in got] == sorted((v, i) for i, v in enumerate(values))
+
+
+def test_hot_retransmission_group_ranks_like_the_window(spark):
+    import datetime as dt
+
+    from pulsegrid.plans.monitoring import duplicate_readings
+
+    # Made-up readings: one sample resent 300 times (some resends share an
+    # ingestion time), a few ordinary samples, and a bad-time reading.
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(i, "hub", t0, t0 + dt.timedelta(seconds=i // 3), "temp", 37.0, 0, t0.date()) for i in range(300)]
+    rows += [(1000 + i, "quiet", t0 + dt.timedelta(minutes=i), t0, "hr", 80.0, 0, t0.date()) for i in range(3)]
+    rows += [(2000, "quiet", t0, t0, "hr", None, 3, t0.date()), (2001, "quiet", t0, t0, "hr", 70.0, 0, t0.date())]
+    df = spark.createDataFrame(
+        rows, "seq long, sensor_id string, ts_smp timestamp, ts_ing timestamp, modality string, value double, "
+        "flag_type_code long, smp_date date",
+    )
+    w = Window.partitionBy("sensor_id", "ts_smp", "modality").orderBy("ts_ing", "seq")
+    want = sorted(
+        (r.seq, r.dup_rank)
+        for r in df.where("flag_type_code != 3").withColumn("dup_rank", F.row_number().over(w))
+        .where("dup_rank >= 2").collect()
+    )
+    got = sorted((r.seq, r.dup_rank) for r in duplicate_readings(df, rows_per_chunk=16).collect())
+    assert got == want and len(got) == 300
+
+
+def test_sampled_hot_key_detection_finds_the_big_key(spark):
+    from pulsegrid.operators.scan import hot_keys
+
+    df = spark.range(20_000).select(
+        F.when(F.col("id") < 12_000, F.lit("big")).otherwise(F.col("id").cast("string")).alias("k")
+    )
+    hot = hot_keys(df, ["k"], 4_000)
+    assert hot.count == 1 and [r.k for r in hot.table.collect()] == ["big"]

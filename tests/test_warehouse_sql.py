@@ -74,9 +74,10 @@ def test_sensor_downtime(setup):
     _same(MO.sensor_downtime(wh.samples(), rows_per_chunk=32), con, MO.SENSOR_DOWNTIME_SQL)
 
 
-def test_duplicate_readings(setup):
+@pytest.mark.parametrize("per_chunk", [2_000_000, 2])
+def test_duplicate_readings(setup, per_chunk):
     spark, folder, wh, con = setup
-    _same(MO.duplicate_readings(wh.readings()), con, MO.DUPLICATE_READINGS_SQL)
+    _same(MO.duplicate_readings(wh.readings(), rows_per_chunk=per_chunk), con, MO.DUPLICATE_READINGS_SQL)
 
 
 def test_patient_readings(setup):
