@@ -20,9 +20,9 @@ def _as_of(spark: SparkSession, data_dir: str) -> dt.datetime:
 
 def recent_vitals(spark: SparkSession, data_dir: str, sensors: list[str] | None = None) -> DataFrame:
     """The last hour of hot vitals before the newest delivery, newest first."""
-    return MO.recent_vitals(
-        ingested(spark, data_dir).hot_vitals(), _as_of(spark, data_dir), MO.HOUR, sensors
-    )
+    as_of = _as_of(spark, data_dir)
+    hot = ingested(spark, data_dir).hot_vitals(sampled_since=as_of - MO.HOUR)
+    return MO.recent_vitals(hot, as_of, MO.HOUR, sensors)
 
 
 def vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:

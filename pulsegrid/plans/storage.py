@@ -183,9 +183,18 @@ class Warehouse:
             rows, "table_name string, partition_column string, columns string, n_rows long"
         )
 
-    def hot_vitals(self) -> DataFrame:
-        """The recent-vitals table: latest delivery per sensor and millisecond."""
-        return latest_per_key(self.read("hot_vitals").select(*HOT_COLUMNS))
+    def hot_vitals(self, sampled_since: dt.datetime | None = None) -> DataFrame:
+        """The recent-vitals table: latest delivery per sensor and millisecond.
+
+        ``sampled_since`` prunes ingestion-date partitions for a lookup of
+        recent samples: it keeps every key sampled on or after that moment.
+        Hot rows never carry a future time, so each version of such a key
+        was ingested on or after the day it was sampled.
+        """
+        versions = self.read("hot_vitals")
+        if sampled_since is not None:
+            versions = versions.where(F.col("ing_date") >= F.to_date(F.lit(sampled_since).cast("timestamp")))
+        return latest_per_key(versions.select(*HOT_COLUMNS))
 
     def readings(self) -> DataFrame:
         return self.read("readings").select(*READING_COLUMNS)

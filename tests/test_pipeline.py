@@ -161,5 +161,9 @@ def test_recent_vitals_and_retention(loaded):
     got = [(r.sensor_id, _utc(r.ts_smp)) for r in MO.recent_vitals(wh.hot_vitals(), as_of, period).collect()]
     want = sorted((k for k in hot if as_of - period < k[1] <= as_of), key=lambda k: (k[0], -k[1].timestamp()))
     assert got == want
+    for p in (dt.timedelta(hours=1), period, dt.timedelta(days=400)):
+        pruned = MO.recent_vitals(wh.hot_vitals(sampled_since=as_of - p), as_of, p).select("sensor_id", "ts_smp", "ts_ing")
+        whole = MO.recent_vitals(wh.hot_vitals(), as_of, p).select("sensor_id", "ts_smp", "ts_ing")
+        assert pruned.collect() == whole.collect()
     kept = {(r.sensor_id, _utc(r.ts_smp)) for r in MO.hot_retention(wh.read("hot_vitals"), as_of).collect()}
     assert kept == {k for k, r in hot.items() if _utc(r.ts_ing) > as_of - dt.timedelta(days=7)}
