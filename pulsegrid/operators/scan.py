@@ -3,8 +3,8 @@
 A running max, running sum or previous value per sensor is a window with
 ``partitionBy(key).orderBy(...)``; Spark runs each key in one task, so a hub
 sensor with a third of all rows would become one huge task. Here a key whose
-row count exceeds ``rows_per_chunk`` is cut into contiguous chunks of its
-order; each chunk is scanned in its own task, chunk totals (a table of
+row count exceeds ``rows_per_chunk`` (found from a sample) is cut into
+contiguous chunks of its order; each chunk is scanned in its own task, chunk totals (a table of
 keys x chunks, far smaller than the data) get a prefix scan of their own, and
 the two are combined. All three scans are monoids, so the result equals the
 plain window. Keys below the threshold form a single chunk.
@@ -87,8 +87,9 @@ def add_chunks(
 ) -> tuple[DataFrame, bool]:
     """Add ``_chunk``, non-decreasing in ``order_value`` within each key.
 
-    Returns the frame and whether any key was split. Only keys with more than
-    ``rows_per_chunk`` rows are split, into equal-width ranges over the
+    Returns the frame and whether any key was split. Only the keys
+    :func:`hot_keys` finds above ``rows_per_chunk`` rows are split, into
+    about ``rows / rows_per_chunk`` equal-width ranges over the
     0.1%-99.9% span of their order value, with the tails in end chunks so a
     few wild values (epoch placeholders, far-future clocks) cannot squeeze
     all real rows into one chunk. ``hot`` passes keys already found by
