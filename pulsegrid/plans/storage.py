@@ -150,17 +150,29 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    # A load touching more dates than this is rebalanced by date before it is
+    # written, so each task writes few files instead of one per date.
+    DATES_PER_TASK = 4
+
     def append_new(self, name: str, rows: DataFrame) -> None:
-        """Append rows whose ``seq`` the table does not hold yet."""
+        """Append rows whose ``seq`` the table does not hold yet.
+
+        Rows usually arrive clustered by sensor, so every task may hold every
+        date of the load. A daily load touches a date or two and is written
+        as it is; a backfill over many dates is first rebalanced by the
+        partition column (AQE coalesces small dates and splits a hot one).
+        """
         part = self.PARTITION[name]
         if part not in rows.columns:
             rows = rows.withColumn(part, ing_date())
+        dates = _distinct_dates(rows, part)
         if self.exists(name):
-            dates = _distinct_dates(rows, part)
             stored = (
                 self.read(name).where(F.col(part).isin(dates)).select(part, "seq").distinct()
             )
             rows = rows.join(stored, [part, "seq"], "left_anti")
+        if len(dates) > self.DATES_PER_TASK:
+            rows = rows.hint("rebalance", part)
         if name in self.CLUSTER:
             rows = rows.sortWithinPartitions(part, *self.CLUSTER[name])
         rows.write.mode("append").partitionBy(part).parquet(self.path(name))

@@ -167,3 +167,16 @@ def test_recent_vitals_and_retention(loaded):
         assert pruned.collect() == whole.collect()
     kept = {(r.sensor_id, _utc(r.ts_smp)) for r in MO.hot_retention(wh.read("hot_vitals"), as_of).collect()}
     assert kept == {k for k, r in hot.items() if _utc(r.ts_ing) > as_of - dt.timedelta(days=7)}
+
+
+def test_a_load_over_many_dates_writes_few_files_per_date(loaded):
+    wh = loaded[0]
+    root = wh.path("samples")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    per_date = [
+        len([f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet")])
+        for d in os.listdir(root) if d.startswith("ing_date=")
+    ]
+    if len(per_date) > wh.DATES_PER_TASK:
+        assert max(per_date) <= 2, per_date
