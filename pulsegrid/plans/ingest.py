@@ -30,16 +30,14 @@ def already_loaded(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Looked up only in the ingestion-date partitions the load touches.
     """
-    tables = [name for name in ("samples", "quarantine") if warehouse.exists(name)]
-    if not tables:
-        return parsed
     # The dates one load touches: a short list, bounded by days of data.
     dates = [r[0] for r in parsed.select(F.to_date("ts_ing")).distinct().collect()]
-    for name in tables:
-        stored = warehouse.read(name).where(F.col("ing_date").isin(dates)).select("ing_date", "seq")
-        parsed = parsed.withColumn("ing_date", F.to_date("ts_ing")).join(
-            stored, ["ing_date", "seq"], "left_anti"
-        ).drop("ing_date")
+    for name in ("samples", "quarantine"):
+        stored = warehouse.stored_seqs(name, dates)
+        if stored is not None:
+            parsed = parsed.withColumn("ing_date", F.to_date("ts_ing")).join(
+                stored, ["ing_date", "seq"], "left_anti"
+            ).drop("ing_date")
     return parsed
 
 

@@ -166,10 +166,8 @@ class Warehouse:
         if part not in rows.columns:
             rows = rows.withColumn(part, ing_date())
         dates = _distinct_dates(rows, part)
-        if self.exists(name):
-            stored = (
-                self.read(name).where(F.col(part).isin(dates)).select(part, "seq").distinct()
-            )
+        stored = self.stored_seqs(name, dates)
+        if stored is not None:
             rows = rows.join(stored, [part, "seq"], "left_anti")
         if len(dates) > self.DATES_PER_TASK:
             rows = rows.hint("rebalance", part)
@@ -177,6 +175,23 @@ class Warehouse:
             rows = rows.sortWithinPartitions(part, *self.CLUSTER[name])
         rows.write.mode("append").partitionBy(part).parquet(self.path(name))
 
+    def stored_seqs(self, name: str, dates: list) -> DataFrame | None:
+        """(partition date, seq) stored in the given date partitions, or None if there are none.
+
+        Only those partition folders are listed (a glob over their names), so
+        the lookup's cost follows the load, not the table's history.
+        """
+        part = self.PARTITION[name]
+        values = sorted({str(d) for d in dates if d is not None})
+        if not values:
+            return None
+        glob = f"{self.path(name)}/{part}={{{','.join(values)}}}"
+        try:
+            stored = self.spark.read.option("basePath", self.path(name)).parquet(glob)
+        except AnalysisException:
+            return None
+        return stored.select(F.col(part).cast("date").alias(part), "seq").distinct()
+
     def create_tables(self) -> None:
         """Create every table, empty and with its schema, where it is absent."""
         for name, schema in table_schemas().items():
