@@ -16,7 +16,8 @@ Only the part of it that can reach the threshold is computed:
   the others the number of leaders grows eightfold each round until every pair
   has been compared, so no link between components is lost.
 
-For the surviving pairs the overlap is summed over their whole rows.
+For the surviving pairs the overlap is summed over their whole rows, with 40
+bits of each n-gram's hash.
 
 Null and blank texts have an empty set and are linked with nothing. Texts with
 fewer than ``n`` words have one n-gram, the whole text. Rows with equal or null
@@ -25,6 +26,7 @@ ids are joined by their texts like others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,7 +45,7 @@ SKETCH_BITS = 23
 PIECES_PER_PARTITION = 4
 FEW = 8
 
-_ENTRY = np.dtype([("gram", "<u8"), ("set", "<i8"), ("size", "<i4")])
+_ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8"), ("size", "<u2")])
 _FOUND = pa.schema([("kind", pa.int8()), ("a", pa.int64()), ("b", pa.int64()), ("size", pa.int32())])
 PAIR, MEMBER = 0, 1
 
@@ -71,7 +73,17 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total], U64), 12).view(np.int64)[0])
 
 
-def _required(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+def _size_code(size: int) -> int:
+    """A size on a logarithmic scale, in two bytes."""
+    return int(2000 * math.log(size))
+
+
+def _size_gap(percent: int) -> int:
+    """How far apart the size codes of two similar sets can lie."""
+    return math.ceil(2000 * math.log(100 / percent)) + 1
+
+
+def _required(size: int, percent: int) -> int:
     """Smallest overlap that a set of ``size`` can have with a similar one."""
     return -(-percent * size // 100)
 
@@ -115,7 +127,7 @@ def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
-            parts = []
+            parts, places = [np.zeros(0, _ENTRY)], [np.zeros(0, U64)]
             for _, words in word_blocks(batch["text"]):
                 for grams in ngram_sets(words, n):
                     if not len(grams) or (own := _set_id(grams)) in seen:
@@ -125,10 +137,11 @@ def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     common = sketch.estimate(codes.value, grams)
                     order = np.argsort(common, kind="stable")[:take]
                     part = np.empty(take, _ENTRY)
-                    part["gram"], part["set"], part["size"] = grams[order], own, len(grams)
+                    scrambled = mix(grams[order], 7)
+                    part["gram"], part["set"], part["size"] = scrambled, own, _size_code(len(grams))
                     parts.append(part)
-            entries = np.concatenate(parts) if parts else np.zeros(0, _ENTRY)
-            piece = (mix(entries["gram"], 7) % U64(pieces)).astype(np.int32)
+                    places.append((scrambled >> U64(32)) % U64(pieces))
+            entries, piece = np.concatenate(parts), np.concatenate(places).astype(np.int32)
             order = np.argsort(piece, kind="stable")
             piece, entries = piece[order], entries[order]
             cuts = np.flatnonzero(np.diff(piece, prepend=-1))
@@ -141,7 +154,8 @@ def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for piece, blob in zip(batch[0].to_pylist(), batch[1].to_pylist()):
                 blocks.setdefault(piece, []).append(blob)
         while blocks:
-            e = np.frombuffer(b"".join(blocks.popitem()[1]), _ENTRY)
+            piece, blobs = blocks.popitem()
+            e = np.frombuffer(b"".join(blobs), _ENTRY)
             e = e[np.lexsort((e["set"], e["size"], e["gram"]))]
             if not len(e):
                 continue
@@ -151,18 +165,28 @@ def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
             starts = np.flatnonzero(np.concatenate([[True], e["gram"][1:] != e["gram"][:-1]]))
             sizes = np.diff(starts, append=len(e))
             lead, column = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-            near = (lead != np.arange(len(e))) & (e["size"][lead] >= _required(e["size"].astype(np.int64), percent))
+            near = (lead != np.arange(len(e))) & (e["size"] - e["size"][lead].astype(np.int64) <= _size_gap(percent))
             pairs = np.unique(np.stack([e["set"][near], e["set"][lead[near]]]), axis=1)
             rest = e[column > 2]
-            a = np.concatenate([pairs[0], rest["gram"].view(np.int64) if len(rest) else pairs[0][:0]])
+            a = np.concatenate([pairs[0], rest["gram"] + (np.int64(piece) << 32)])
             b, kind = np.concatenate([pairs[1], rest["set"]]), np.repeat([PAIR, MEMBER], [pairs.shape[1], len(rest)])
-            size = np.concatenate([np.zeros(pairs.shape[1], np.int32), rest["size"]])
+            size = np.concatenate([np.zeros(pairs.shape[1], np.int32), rest["size"].astype(np.int32)])
             yield pa.record_batch([pa.array(kind.astype(np.int8)), pa.array(a), pa.array(b), pa.array(size)], schema=_FOUND)
 
     blocks = docs.select("text").mapInArrow(leading, "piece int, entries binary").repartition("piece")
     return written(blocks.mapInArrow(multiply, "kind byte, a long, b long, size int"), "shared-columns")
 
 
+def _five_bytes(grams: np.ndarray) -> bytes:
+    return grams.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _from_five_bytes(blob: pa.Buffer) -> np.ndarray:
+    out = np.zeros((blob.size // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(blob, np.uint8).reshape(-1, 5)
+    return out.view(U64).ravel()
+
+
 def _whole_rows(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """(set_id, grams) of the sets in ``pairs``; a fixed-size sketch of their ids keeps most others out."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -181,36 +205,36 @@ def _whole_rows(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
                 own = np.array([_set_id(g) for g in sets], np.int64)
                 for k in np.flatnonzero(sketch.estimate(codes.value, own.view(U64))):
                     found[int(own[k])] = sets[k]
-            yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array([g.tobytes() for g in found.values()], pa.binary())],
+            yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array([_five_bytes(g) for g in found.values()], pa.binary())],
                                   ["set_id", "grams"])
 
-    rows = docs.select("text").mapInArrow(run, "set_id long, grams binary")
-    return written(rows.groupBy("set_id").agg(F.first("grams").alias("grams")), "whole-rows")
+    rows = written(docs.select("text").mapInArrow(run, "set_id long, grams binary"), "whole-rows")
+    return rows.groupBy("set_id").agg(F.first("grams").alias("grams"))
 
 
-def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose overlap, summed over whole rows, reaches the threshold."""
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["grams_a"], batch["grams_b"]):
-                x, y = np.frombuffer(x.as_buffer(), U64), np.frombuffer(y.as_buffer(), U64)
+                x, y = _from_five_bytes(x.as_buffer()), _from_five_bytes(y.as_buffer())
                 both = np.sort(np.concatenate([x, y]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    rows = _whole_rows(docs, pairs, n)
     left = rows.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
     right = rows.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(overlap, "a long, b long")
+    return written(pairs.join(left, "a").join(right, "b").mapInArrow(overlap, "a long, b long"), "links")
 
 
 def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(node, root): every set that is linked to a set of smaller id, with the smallest it reaches."""
     found = _shared_columns(docs, n, percent)
     pairs = written(found.where(f"kind = {PAIR}").select("a", "b").distinct(), "pairs")
-    rows = _whole_rows(docs, found.select(F.when(F.col("kind") == PAIR, F.col("a")).otherwise(F.col("b")).alias("a"), "b"), n)
-    links = written(_links(pairs, rows, percent), "links")
+    links = _links(docs, pairs, n, percent)
     roots = components(links)
     members = found.where(f"kind = {MEMBER}").select(F.col("a").alias("gram"), F.col("b").alias("set"), "size")
     leaders = FEW
@@ -223,11 +247,11 @@ def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERC
         lead = lead.select("gram", F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
         pairs = members.join(lead, "gram").where(
             (F.col("root") != F.col("other_root"))
-            & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
-        pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
-        more = written(_links(pairs, rows, percent), "links")
-        if not more.isEmpty():
-            links = links.union(more)
+            & (F.abs(F.col("size") - F.col("other_size")) <= _size_gap(percent)))
+        pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
+        pairs = written(pairs.distinct(), "pairs")
+        if not pairs.isEmpty():
+            links = links.union(_links(docs, pairs, n, percent))
             roots = components(links)
         members = members.where(F.col("n") > leaders).select("gram", "set", "size")
         leaders *= FEW

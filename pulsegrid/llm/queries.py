@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import ngram_join, substring_dedup
+from pulsegrid.llm import ngram_join, packing, substring_dedup, token_files
 from pulsegrid.llm.tables import read
+from pulsegrid.session import new_folder
+
+
+def tokenizer_file(name: str) -> Path:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"]) / name
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +27,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the rest."""
     kept = substring_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of up to 2048 tokens."""
+    tokenizer = tokenizer_file("word_bpe_49k.json").read_text()
+    return packing.pack(read(spark, data_dir, "documents"), tokenizer, end_id=1)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and describe each from what the files hold."""
+    path = new_folder(spark, "tokens")
+    token_files.write_tokens(read(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json").read_text(), end_id=2)
+    return token_files.digests(token_files.read_tokens(spark, path))

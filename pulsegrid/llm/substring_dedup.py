@@ -102,6 +102,21 @@ _PACKET_SQL = "piece int, id long, text long, word long, mask long, entries bina
 _ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("text", "<i8"), ("word", "<i4")])
 
 
+def _pack(entries: np.ndarray) -> bytes:
+    """Column after column, word numbers as steps: neighbouring windows then compress to little more than their keys."""
+    steps = np.diff(entries["word"], prepend=np.int32(0))
+    return b"".join([entries["key"].tobytes(), entries["id"].tobytes(), entries["text"].tobytes(), steps.tobytes()])
+
+
+def _unpack(blob: bytes) -> np.ndarray:
+    n = len(blob) // _ENTRY.itemsize
+    entries = np.empty(n, _ENTRY)
+    for k, name in enumerate(("key", "id", "text")):
+        entries[name] = np.frombuffer(blob, _ENTRY[name], n, 8 * n * k)
+    entries["word"] = np.cumsum(np.frombuffer(blob, "<i4", n, 24 * n), dtype=np.int32)
+    return entries
+
+
 def _packet(rows: int, **columns) -> pa.RecordBatch:
     arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _PACKET]
     return pa.record_batch(arrays, schema=_PACKET)
@@ -139,7 +154,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         for batch in batches:
             ids = batch["id"].fill_null(-1).to_numpy(zero_copy_only=False)
             texts = batch["text_hash"].to_numpy(zero_copy_only=False)
-            found = [np.zeros(0, _ENTRY)]
+            found, files = [np.zeros(0, _ENTRY)], [np.zeros(0, U64)]
             for row, words in word_blocks(batch["text"]):
                 w = _Windows(words, size)
                 starts = _runs(w.anchors)
@@ -148,16 +163,18 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 part["key"], part["word"] = w.keys[maybe], w.first[maybe]
                 part["id"], part["text"] = ids[row + w.doc[maybe]], texts[row + w.doc[maybe]]
                 found.append(part)
+                files.append(w.anchors[maybe])
             entries = np.concatenate(found)
             again, firsts = _repeated(entries)
             yield _masks(entries["id"][again], entries["text"][again], entries["word"][again].astype(np.int64))
             entries["word"][again] = -1
+            firsts = np.sort(firsts)
             entries = entries[firsts]
-            piece = (mix(entries["key"], 7) % U64(pieces)).astype(np.int32)
+            piece = (mix(np.concatenate(files)[firsts], 7) % U64(pieces)).astype(np.int32)
             order = np.argsort(piece, kind="stable")
             piece, entries = piece[order], entries[order]
             cuts = _runs(piece)
-            blobs = [entries[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(piece)])]
+            blobs = [_pack(entries[a:b]) for a, b in zip(cuts, [*cuts[1:], len(piece)])]
             yield _packet(len(cuts), piece=piece[cuts], entries=blobs)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +187,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 if piece is not None:
                     blobs.setdefault(piece, []).append(blob)
         while blobs:
-            entries = np.frombuffer(b"".join(blobs.popitem()[1]), _ENTRY)
+            entries = np.concatenate([_unpack(b) for b in blobs.popitem()[1]])
             again, _ = _repeated(entries)
             hit = entries[again & (entries["word"] >= 0)]
             yield _masks(hit["id"], hit["text"], hit["word"].astype(np.int64))

@@ -71,10 +71,14 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """One hash per word; with ``lower``, A-Z count as a-z."""
+        return self.span_hashes(self.starts, self.ends, lower)
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+        """A hash for the bytes of each span."""
         sums = np.zeros(len(self.data) + 1, U64)
         np.cumsum((_LOWER if lower else _BYTES)[self.data] * powers(len(self.data)), out=sums[1:])
         inverse = powers(len(self.data) + 1, _UNBASE)
-        return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def windows(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
