@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import ngram_join, packing, substring_dedup, token_files
+from pulsegrid.llm import ball_tree, ngram_join, packing, substring_dedup, surrogates, token_files, toxicity, vector_dedup
 from pulsegrid.llm.tables import read
 from pulsegrid.session import new_folder
 
@@ -40,3 +40,38 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     token_files.write_tokens(read(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json").read_text(), end_id=2)
     return token_files.digests(token_files.read_tokens(spark, path))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by inner product of 64ths."""
+    rows = read(spark, data_dir, "embeddings").where(vector_dedup.usable("embedding"))
+    rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
+    return ball_tree.top_k(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors tied by a cosine of 0.95 or more."""
+    return vector_dedup.near_duplicates(read(spark, data_dir, "embeddings"))
+
+
+def held_out() -> F.Column:
+    """A fixed quarter of the documents, whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> tuple[str, list[float]]:
+    """The lexicon and weights learned from the labelled documents that are not held out."""
+    labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    return toxicity.fit(read(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced, and what was replaced."""
+    return surrogates.replace(read(spark, data_dir, "documents"), key=b"documents")
