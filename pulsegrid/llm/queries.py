@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import ball_tree, ngram_join, packing, substring_dedup, surrogates, token_files, toxicity, vector_dedup
+from pulsegrid.llm import ball_tree, chat, ngram_join, packing, pieces, substring_dedup, surrogates, token_files, toxicity, vector_dedup
 from pulsegrid.llm.tables import read
 from pulsegrid.session import new_folder
 
@@ -75,3 +75,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data and secrets replaced, and what was replaced."""
     return surrogates.replace(read(spark, data_dir, "documents"), key=b"documents")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids."""
+    return pieces.encode(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation, rendered once for each participant as the assistant."""
+    return chat.perspectives(read(spark, data_dir, "conversations"))
