@@ -89,7 +89,7 @@ def _required(size: int, percent: int) -> int:
 
 
 def document_sets(docs: DataFrame, n: int = WORDS) -> DataFrame:
-    """``docs`` with ``set_id`` (null for an empty set) and ``n_shingles`` added."""
+    """(doc_id, text_hash, set_id, n_shingles) per document; an empty set has no id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes = [], []
@@ -97,10 +97,11 @@ def document_sets(docs: DataFrame, n: int = WORDS) -> DataFrame:
                 for grams in ngram_sets(words, n):
                     ids.append(_set_id(grams) if len(grams) else None)
                     sizes.append(len(grams))
-            yield pa.record_batch([batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())],
-                                  ["doc_id", "set_id", "n_shingles"])
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())],
+                                  ["doc_id", "text_hash", "set_id", "n_shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, set_id long, n_shingles long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, set_id long, n_shingles long")
 
 
 def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -260,11 +261,14 @@ def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERC
 
 
 def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id): the smallest doc_id that each document reaches by links."""
+    """(doc_id, n_shingles, component_id, text_hash): the smallest doc_id that each document reaches by links.
+
+    ``text_hash`` tells rows of one id apart.
+    """
     texts = docs.select("doc_id", "text")
     sets = written(document_sets(texts, n), "document-sets")
     roots = similar_sets(texts, n, percent)
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    placed = placed.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "text_hash")
