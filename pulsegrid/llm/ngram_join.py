@@ -10,7 +10,9 @@ Only the part of it that can reach the threshold is computed:
   ``n - ceil(t * n) + 1`` of each, so only these entries of the matrix are
   multiplied, one block of columns at a time. An estimate that is off changes
   the order, never the result.
-* Sizes bound the overlap: pairs with ``smaller < t * larger`` are discarded.
+* Sizes bound the overlap: pairs with ``smaller < t * larger`` are discarded,
+  and the first column that a pair shares must lie among the first
+  ``n - ceil(2 * t / (1 + t) * n) + 1`` of the smaller set (its *early* ones).
 * In each column the members are compared with a few leaders, not all with
   all. Columns whose members have ended up in one component are finished. In
   the others the number of leaders grows eightfold each round until every pair
@@ -73,14 +75,23 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total], U64), 12).view(np.int64)[0])
 
 
+#: Set in the size code of an early column.
+EARLY = 1 << 15
+
+
 def _size_code(size: int) -> int:
-    """A size on a logarithmic scale, in two bytes."""
-    return int(2000 * math.log(size))
+    """A size on a logarithmic scale, in fifteen bits."""
+    return min(int(1000 * math.log(size)), EARLY - 1)
+
+
+def _early(size: int, percent: int) -> int:
+    """How many leading columns are early ones."""
+    return size + (-2 * percent * size // (100 + percent)) + 1
 
 
 def _size_gap(percent: int) -> int:
     """How far apart the size codes of two similar sets can lie."""
-    return math.ceil(2000 * math.log(100 / percent)) + 1
+    return math.ceil(1000 * math.log(100 / percent)) + 1
 
 
 def _required(size: int, percent: int) -> int:
@@ -140,6 +151,7 @@ def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     part = np.empty(take, _ENTRY)
                     scrambled = mix(grams[order], 7)
                     part["gram"], part["set"], part["size"] = scrambled, own, _size_code(len(grams))
+                    part["size"][: _early(len(grams), percent)] |= EARLY
                     parts.append(part)
                     places.append((scrambled >> U64(32)) % U64(pieces))
             entries, piece = np.concatenate(parts), np.concatenate(places).astype(np.int32)
@@ -157,22 +169,26 @@ def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
         while blocks:
             piece, blobs = blocks.popitem()
             e = np.frombuffer(b"".join(blobs), _ENTRY)
-            e = e[np.lexsort((e["set"], e["size"], e["gram"]))]
+            early, size = e["size"] >= EARLY, (e["size"] % EARLY).astype(np.int32)
+            order = np.lexsort((e["set"], size, e["gram"]))
+            e, early, size = e[order], early[order], size[order]
             if not len(e):
                 continue
             new = np.ones(len(e), bool)
             new[1:] = (e["gram"][1:] != e["gram"][:-1]) | (e["set"][1:] != e["set"][:-1])
-            e = e[new]
+            e, early, size = e[new], early[new], size[new]
             starts = np.flatnonzero(np.concatenate([[True], e["gram"][1:] != e["gram"][:-1]]))
             sizes = np.diff(starts, append=len(e))
             lead, column = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-            near = (lead != np.arange(len(e))) & (e["size"] - e["size"][lead].astype(np.int64) <= _size_gap(percent))
+            # The lead is the smallest of its column; codes one apart do not tell which set is smaller.
+            near = (lead != np.arange(len(e))) & (size - size[lead] <= _size_gap(percent))
+            near &= early[lead] | (early & (size - size[lead] <= 1))
             pairs = np.unique(np.stack([e["set"][near], e["set"][lead[near]]]), axis=1)
-            rest = e[column > 2]
+            rest, codes_left = e[column > 2], (size + early * EARLY)[column > 2]
             a = np.concatenate([pairs[0], rest["gram"] + (np.int64(piece) << 32)])
             b, kind = np.concatenate([pairs[1], rest["set"]]), np.repeat([PAIR, MEMBER], [pairs.shape[1], len(rest)])
-            size = np.concatenate([np.zeros(pairs.shape[1], np.int32), rest["size"].astype(np.int32)])
-            yield pa.record_batch([pa.array(kind.astype(np.int8)), pa.array(a), pa.array(b), pa.array(size)], schema=_FOUND)
+            sizes = np.concatenate([np.zeros(pairs.shape[1], np.int32), codes_left.astype(np.int32)])
+            yield pa.record_batch([pa.array(kind.astype(np.int8)), pa.array(a), pa.array(b), pa.array(sizes)], schema=_FOUND)
 
     blocks = docs.select("text").mapInArrow(leading, "piece int, entries binary").repartition("piece")
     return written(blocks.mapInArrow(multiply, "kind byte, a long, b long, size int"), "shared-columns")
@@ -237,24 +253,28 @@ def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERC
     pairs = written(found.where(f"kind = {PAIR}").select("a", "b").distinct(), "pairs")
     links = _links(docs, pairs, n, percent)
     roots = components(links)
-    members = found.where(f"kind = {MEMBER}").select(F.col("a").alias("gram"), F.col("b").alias("set"), "size")
+    members = found.where(f"kind = {MEMBER}").select(
+        F.col("a").alias("gram"), F.col("b").alias("set"), (F.col("size") % EARLY).alias("size"), (F.col("size") >= EARLY).alias("early"))
     leaders = FEW
     while True:
         placed = members.join(roots.withColumnRenamed("node", "set"), "set", "left")
-        placed = placed.select("gram", "set", "size", F.coalesce("root", "set").alias("root"))
+        placed = placed.select("gram", "set", "size", "early", F.coalesce("root", "set").alias("root"))
         columns = placed.groupBy("gram").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
         members = written(placed.join(columns.where("low != high").select("gram", "n"), "gram"), "members")
-        lead = members.where(F.pmod(F.xxhash64("set", F.lit(leaders)), F.ceil(F.col("n") / leaders)) == 0)
-        lead = lead.select("gram", F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+        # One order of the sets for all columns: the same sets lead wherever they are.
+        rank = F.pmod(F.xxhash64("set"), F.lit(1 << 30)) / float(1 << 30)
+        lead = members.where(rank * F.col("n") <= 2 * leaders).select(
+            "gram", F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("early").alias("other_early"), F.col("root").alias("other_root"))
+        larger = F.col("size") - F.col("other_size")
         pairs = members.join(lead, "gram").where(
-            (F.col("root") != F.col("other_root"))
-            & (F.abs(F.col("size") - F.col("other_size")) <= _size_gap(percent)))
+            (F.col("root") != F.col("other_root")) & (F.abs(larger) <= _size_gap(percent))
+            & ((F.col("early") & (larger <= 1)) | (F.col("other_early") & (larger >= -1))))
         pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
         pairs = written(pairs.distinct(), "pairs")
         if not pairs.isEmpty():
             links = links.union(_links(docs, pairs, n, percent))
             roots = components(links)
-        members = members.where(F.col("n") > leaders).select("gram", "set", "size")
+        members = members.where(F.col("n") > 2 * leaders).select("gram", "set", "size", "early")
         leaders *= FEW
         if members.isEmpty():
             return roots

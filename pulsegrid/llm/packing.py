@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokenizing import with_end, word_tokenizer
+from pulsegrid.llm.tokenizing import ENCODE_BYTES, with_end, word_tokenizer
 from pulsegrid.llm.word_arrays import word_blocks
 
 CONTEXTS = (256, 512, 1024, 2048)
@@ -112,7 +112,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
 
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
-            for row, words in word_blocks(batch["text"]):
+            for row, words in word_blocks(batch["text"], ENCODE_BYTES):
                 ids, bounds = with_end(*encoder.encode(words), end_id)
                 for d in range(len(words)):
                     packer.add((doc_ids[row + d], ids[bounds[d] : bounds[d + 1]]), int(bounds[d + 1] - bounds[d]))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pulsegrid.llm.tokenizing import with_end, word_tokenizer
+from pulsegrid.llm.tokenizing import ENCODE_BYTES, with_end, word_tokenizer
 from pulsegrid.llm.word_arrays import word_blocks
 
 ROW_GROUP_BYTES = 32 << 20
@@ -37,7 +37,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, done = word_tokenizer(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for row, words in word_blocks(batch["text"]):
+            for row, words in word_blocks(batch["text"], ENCODE_BYTES):
                 ids, bounds = with_end(*encoder.encode(words), end_id)
                 n = len(words)
                 yield pa.record_batch([

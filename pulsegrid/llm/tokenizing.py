@@ -18,6 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from pulsegrid.llm.word_arrays import U64, Words
 
 WORDS_KEPT = 1_000_000
+ENCODE_BYTES = 2 << 20
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"(\n?)( ?[{_LETTERS}]+)([.,;:!?|$%&*#()]*)")

@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form
 feed and carriage return. Texts are taken straight from Arrow's string
-buffers, a few megabytes at a time, so no Python object is made per word.
+buffers, a megabyte at a time, so no Python object is made per word.
 Words and word sequences are identified by 64-bit hashes.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _UNBASE = pow(_BASE, -1, 1 << 64)
