@@ -15,7 +15,7 @@ Only the part of it that can reach the threshold is computed:
   ``n - ceil(2 * t / (1 + t) * n) + 1`` of the smaller set (its *early* ones).
 * In each column the members are compared with a few leaders, not all with
   all. Columns whose members have ended up in one component are finished. In
-  the others the number of leaders grows eightfold each round until every pair
+  the others the number of leaders grows sixteenfold each round until every pair
   has been compared, so no link between components is lost.
 
 For the surviving pairs the overlap is summed over their whole rows, with 40
@@ -45,7 +45,7 @@ WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH_BITS = 23
 PIECES_PER_PARTITION = 4
-FEW = 8
+FEW = 16
 
 _ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8"), ("size", "<u2")])
 _FOUND = pa.schema([("kind", pa.int8()), ("a", pa.int64()), ("b", pa.int64()), ("size", pa.int32())])
@@ -129,9 +129,9 @@ def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             grams = [g for _, words in word_blocks(batch["text"]) for g in ngram_sets(words, n)]
             grams = np.sort(np.concatenate([np.zeros(0, U64), *grams]))
-            # Columns met once here tell nothing about what is common.
-            same = grams[1:] == grams[:-1]
-            yield sketch.partial_sketch(grams[1:][same], SKETCH_BITS)
+            # Columns met once or twice here tell little about what is common.
+            same = grams[2:] == grams[:-2]
+            yield sketch.partial_sketch(grams[2:][same], SKETCH_BITS)
 
     codes = spark.sparkContext.broadcast(
         sketch.merge(docs.select("text").mapInArrow(count, sketch.SCHEMA), SKETCH_BITS))
@@ -272,8 +272,8 @@ def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERC
         pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
         pairs = written(pairs.distinct(), "pairs")
         if not pairs.isEmpty():
-            links = links.union(_links(docs, pairs, n, percent))
-            roots = components(links)
+            more = _links(docs, pairs, n, percent)
+            roots = components(roots.union(more))
         members = members.where(F.col("n") > 2 * leaders).select("gram", "set", "size", "early")
         leaders *= FEW
         if members.isEmpty():
