@@ -69,6 +69,13 @@ def _text_and_kind(value) -> tuple[str, str]:
     return _compact(value), COMPOSITE
 
 
+def _storable(text: str | None) -> str | None:
+    """JSON can escape half a surrogate pair, which no string column can hold: U+FFFD takes its place."""
+    if text is None or text.isascii():
+        return text
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 _MALFORMED = (True,) + (None,) * (2 * len(PACKET_FIELDS))
 
 
@@ -78,17 +85,15 @@ def parse_line(line: str | None, decoder: json.JSONDecoder | None = None) -> tup
         return _MALFORMED
     try:
         obj = (decoder or _decoder()).decode(line.strip())
-    except ValueError:
-        return _MALFORMED
-    if type(obj) is not dict:
+        if type(obj) is not dict:
+            return _MALFORMED
+        out: list = [False]
+        for name in PACKET_FIELDS:
+            text, kind = _text_and_kind(obj[name]) if name in obj else (None, None)
+            out.extend((_storable(text), kind))
+        return tuple(out)
+    except (ValueError, RecursionError):  # the latter: nested deeper than any packet
         return _MALFORMED
-    out: list = [False]
-    for name in PACKET_FIELDS:
-        if name in obj:
-            out.extend(_text_and_kind(obj[name]))
-        else:
-            out.extend((None, None))
-    return tuple(out)
 
 
 _COLUMNS = [f.name for f in PARSED_TYPE.fields]

@@ -3,7 +3,7 @@
 Accepted: ``YYYY-MM-DD``, optionally followed by ``T`` or one space and
 ``hh:mm``, optional ``:ss``, optional fraction of 1 to 6 digits, then
 optionally ``Z``, ``+hh:mm`` or ``-hh:mm``; it must name a real date and
-time. No offset means UTC and a bare date means midnight UTC. Anything else,
+time in the years 1 to 9999 UTC. No offset means UTC and a bare date means midnight UTC. Anything else,
 including numbers, becomes the epoch placeholder.
 """
 
@@ -16,10 +16,10 @@ from pulsegrid.spec import EPOCH
 
 ISO_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
 # hh:mm without seconds: Spark's cast wants the seconds written out.
-_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def iso_instant(text: Column) -> Column:
@@ -30,7 +30,8 @@ def iso_instant(text: Column) -> Column:
     an offset is read in the session time zone, which jobs pin to UTC.
     """
     with_seconds = F.regexp_replace(text, _NO_SECONDS, "$1:00$2")
-    return F.when(text.rlike(ISO_PATTERN), with_seconds.try_cast("timestamp"))
+    instant = F.when(text.rlike(ISO_PATTERN), with_seconds.try_cast("timestamp"))
+    return F.when(F.year(instant).between(1, 9999), instant)
 
 
 def sample_time(text: Column, kind: Column) -> Column:

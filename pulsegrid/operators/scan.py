@@ -21,8 +21,6 @@ CHUNK = "_chunk"
 
 # A bounds table larger than this is joined by shuffle, not broadcast.
 BROADCAST_ROW_LIMIT = 200_000
-# Chunks per hot key are capped so chunk tables stay small.
-MAX_CHUNKS = 4096
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,7 @@ def add_chunks(
             *keys,
             F.col("_q")[0].alias("_lo"),
             F.col("_q")[1].alias("_hi"),
-            F.least(F.lit(MAX_CHUNKS), F.ceil(F.col("_n") / rows_per_chunk)).alias("_m"),
+            F.ceil(F.col("_n") / rows_per_chunk).alias("_m"),
         )
     ).checkpoint()
     # Like the hot keys, bounds are checkpointed: a small table read back, not re-derived.

@@ -52,10 +52,10 @@ def recent_vitals(
 
 
 def _period_start(ts: Column, period: dt.timedelta) -> Column:
-    if period == DAY:
-        return F.to_date(ts)
+    """The start of the period: a date for whole days, else a timestamp."""
     width = _micros(period)
-    return F.to_date(F.timestamp_micros(F.floor(F.unix_micros(ts) / width) * width))
+    start = F.timestamp_micros(F.floor(F.unix_micros(ts) / width) * width)
+    return F.to_date(start) if period % DAY == dt.timedelta(0) else start
 
 
 def vitals_summary(readings: DataFrame, period: dt.timedelta = DAY) -> DataFrame:
@@ -295,7 +295,7 @@ def duplicate_readings(readings: DataFrame, rows_per_chunk: int = 2_000_000) ->
         ranked.where(F.col("dup_rank") >= 2)
         .select(
             "seq", "sensor_id", "ts_smp", "ts_ing", "modality", "value", "flag_type_code",
-            "dup_rank",
+            F.col("dup_rank").cast("int").alias("dup_rank"),
         )
     )
 

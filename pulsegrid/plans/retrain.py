@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from pulsegrid.plans import models as M
 from pulsegrid.plans.training import (
     DATASET_COLUMNS, TEST_NEW, TEST_OLD, TRAIN, build_dataset, deployed, split_bounds,
 )
+from pulsegrid.session import table_missing
 from pulsegrid.sources.tables import MODEL_REGISTRY
 
 DEFAULT_DISPLAY_NAME = "septic-shock-risk"
@@ -35,19 +37,26 @@ DATASET_SCHEMA = T.StructType(
         T.StructField("split", T.StringType()),
     ]
 )
+_NULL = r"\N"
 _CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # Sensor ids may be empty or hold quotes and line breaks.
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": _NULL,
 }
 
 
 def export_training_set(dataset: DataFrame, path: str) -> DataFrame:
     """Write the dataset as a CSV folder with a header and read it back losslessly."""
     dataset.select(*DATASET_COLUMNS, "split").write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    return dataset.sparkSession.read.schema(DATASET_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    back = dataset.sparkSession.read.schema(DATASET_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    # Every row has a sensor, so what reads as null is a sensor of that name.
+    return back.withColumn("sensor_id", F.coalesce("sensor_id", F.lit(_NULL)))
 
 
 class Registry:
@@ -57,7 +66,9 @@ class Registry:
         self.spark, self.path = spark, path
         try:
             spark.read.parquet(path).schema
-        except Exception:
+        except AnalysisException as error:
+            if not table_missing(error):
+                raise
             initial.select(*[f.name for f in MODEL_REGISTRY.fields]).withColumn(
                 "run_id", F.lit(None).cast("string")
             ).write.parquet(path)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.timestamps import truncate_ms
 from pulsegrid.plans.validate import has_flag, ts_flagged
+from pulsegrid.session import table_missing
 from pulsegrid.spec import (
     CODE_BAD_TS, CODE_IMPOSSIBLE_TS, CODE_MISSING, CODE_OUT_OF_RANGE, CODE_VALID,
     INV, MODALITIES, NAN, PLACEHOLDER_DATE, TS_IMP, TS_INV,
@@ -155,7 +156,7 @@ class Warehouse:
     DATES_PER_TASK = 4
 
     def append_new(self, name: str, rows: DataFrame) -> None:
-        """Append rows whose ``seq`` the table does not hold yet.
+        """Append rows that the table does not hold yet, also after a write that was cut short.
 
         Rows usually arrive clustered by sensor, so every task may hold every
         date of the load. A daily load touches a date or two and is written
@@ -168,7 +169,7 @@ class Warehouse:
         dates = _distinct_dates(rows, part)
         stored = self.stored_seqs(name, dates)
         if stored is not None:
-            rows = rows.join(stored, [part, "seq"], "left_anti")
+            rows = rows.join(stored, [part, *self._key(name)], "left_anti")
         if len(dates) > self.DATES_PER_TASK:
             rows = rows.hint("rebalance", part)
         if name in self.CLUSTER:
@@ -188,9 +189,16 @@ class Warehouse:
         glob = f"{self.path(name)}/{part}={{{','.join(values)}}}"
         try:
             stored = self.spark.read.option("basePath", self.path(name)).parquet(glob)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not table_missing(error):
+                raise
             return None
-        return stored.select(F.col(part).cast("date").alias(part), "seq").distinct()
+        return stored.select(F.col(part).cast("date").alias(part), *self._key(name)).distinct()
+
+    @staticmethod
+    def _key(name: str) -> list[str]:
+        """What a load writes once: a delivery has one row, but a reading per modality."""
+        return ["seq", "modality"] if name == "readings" else ["seq"]
 
     def create_tables(self) -> None:
         """Create every table, empty and with its schema, where it is absent."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from pulsegrid.plans import monitoring as MO
 from pulsegrid.plans.models import MeanLabelModel
 from pulsegrid.plans.storage import Warehouse
 from pulsegrid.plans.validate import status_from_flags, ts_flagged
+from pulsegrid.session import table_missing
 from pulsegrid.spec import FEATURES, OK, PLACEHOLDER_DATE
 
 READINGS_SCHEMA = T.StructType(
@@ -94,7 +96,9 @@ def read_live_alerts(warehouse: Warehouse, before_batch: int | None = None) -> D
     spark = warehouse.spark
     try:
         versions = spark.read.parquet(_alert_versions(warehouse))
-    except Exception:
+    except AnalysisException as error:
+        if not table_missing(error):
+            raise
         return None
     if before_batch is not None:
         versions = versions.where(F.col("v") < before_batch)
