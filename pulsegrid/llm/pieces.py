@@ -7,11 +7,9 @@ this lattice, with Spark's higher-order functions, chooses the word's pieces.
 Documents are then put together from the encoded words; a word that is not
 among them is encoded where it stands, by the same rule.
 
-The fold depends on the kind of vocabulary:
-
-* ``unigram``: Viterbi, the path with the highest sum of scores;
-* ``bpe``: the best-scored pair of neighbours is merged until none is a piece.
-  The highest sum of scores is not what such a vocabulary means.
+The vocabulary is a byte-pair one: the best-scored pair of neighbours is merged
+until no pair is a piece. The path with the highest sum of scores would be
+another segmentation than the library's.
 
 A word is a run of spaces with the letters up to the next one. Characters
 without a piece are written as bytes. Null texts have no ids.
@@ -98,22 +96,6 @@ def lattice(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     return spans.join(F.broadcast(pieces), "piece").groupBy("word").agg(F.collect_list(edge).alias("edges"))
 
 
-def best_path(edges: Column, length: Column) -> Column:
-    """Viterbi: the ids on the path with the highest sum of scores; null where no path spans the word."""
-    empty = F.expr("cast(null as struct<total:double,ids:array<int>>)")
-    first = F.struct(F.lit(0.0).alias("total"), F.array().cast("array<int>").alias("ids"))
-
-    def step(done: Column, end: Column) -> Column:
-        into = F.filter(edges, lambda e: e["start"] + e["size"] - 1 == end)
-        into = F.filter(into, lambda e: F.get(done, e["start"] - 1).isNotNull())
-        paths = F.transform(into, lambda e: F.struct(
-            (F.get(done, e["start"] - 1)["total"] + e["score"]).alias("total"),
-            F.concat(F.get(done, e["start"] - 1)["ids"], F.array(e["id"])).alias("ids")))
-        return F.concat(done, F.array(F.coalesce(F.array_max(paths), empty)))
-
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), length), F.array(first), step), -1)["ids"]
-
-
 def _let(value: Column, body) -> Column:
     """``body(value)`` with the value computed once."""
     return F.element_at(F.transform(F.array(value), body), 1)
