@@ -62,10 +62,13 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def merge(partials: DataFrame, bits: int) -> np.ndarray:
-    """Add up the partial sketches; returns the count codes, one row per hash function."""
+    """Add up the partial sketches; returns the count codes, one row per hash function.
+
+    The sketch's size is fixed, so one job fetches it whole.
+    """
     out = np.zeros((ROWS << (bits - CHUNK_BITS), 1 << CHUNK_BITS), np.uint8)
     merged = partials.repartition("chunk").mapInArrow(_add_up, "chunk int, codes binary")
-    for chunk, codes in merged.toLocalIterator():
+    for chunk, codes in merged.collect():
         out[chunk] = np.frombuffer(codes, np.uint8)
     return out.reshape(ROWS, -1)
 
