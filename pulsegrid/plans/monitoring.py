@@ -71,31 +71,33 @@ def vitals_summary(readings: DataFrame, period: dt.timedelta = DAY) -> DataFrame
     )
 
 
-def rolling_vitals(
-    readings: DataFrame, period: dt.timedelta = HOUR, bucket_periods: int = 6
-) -> DataFrame:
+def rolling_vitals(readings: DataFrame, period: dt.timedelta = HOUR) -> DataFrame:
     """Per valid feature reading: count, mean, max over [ts_smp - period, ts_smp].
 
-    Rows are bucketed by ``bucket_periods * period`` of sample time; rows in
-    the last ``period`` of a bucket are copied into the next bucket as halo,
-    so each bucket holds every row its own rows' windows can reach.
+    Sample time is cut into blocks of one period. A reading's window is the
+    start of its own block up to the reading, and the end of the block before
+    from the same place on. Each reading is therefore also carried into the
+    next block, and both parts are running aggregates, whose cost grows with
+    the rows, not with the rows times the window.
     """
     p = _micros(period)
-    b = p * bucket_periods
     base = readings.where(
         (F.col("flag_type_code") == CODE_VALID) & F.col("modality").isin(*FEATURES)
     ).select("seq", "modality", "sensor_id", "ts_smp", "value", F.unix_micros("ts_smp").alias("_t"))
-    bucket = F.floor(F.col("_t") / b)
-    halo_reach = (bucket + 1) * b - F.col("_t") <= p
-    spread = base.withColumn(
-        "_b", F.explode(F.when(halo_reach, F.array(bucket, bucket + 1)).otherwise(F.array(bucket)))
-    ).withColumn("_own", F.col("_b") == bucket)
-    w = Window.partitionBy("sensor_id", "modality", "_b").orderBy("_t").rangeBetween(-p, 0)
-    return spread.select(
+    block = F.floor(F.col("_t") / p)
+    placed = base.withColumn("_place", F.pmod("_t", F.lit(p))).withColumn("_block", F.explode(F.array(block, block + 1)))
+    placed = placed.withColumn("_own", F.col("_block") == block)
+    series = Window.partitionBy("sensor_id", "modality", "_block")
+    through = series.orderBy("_place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    back = series.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own, carried = F.when(F.col("_own"), F.col("value")), F.when(~F.col("_own"), F.col("value"))
+    n = F.count(own).over(through) + F.count(carried).over(back)
+    total = F.coalesce(F.sum(own).over(through), F.lit(0.0)) + F.coalesce(F.sum(carried).over(back), F.lit(0.0))
+    return placed.select(
         "seq", "modality", "sensor_id", "ts_smp", "value", "_own",
-        F.count("value").over(w).alias("roll_n"),
-        F.avg("value").over(w).alias("roll_mean"),
-        F.max("value").over(w).alias("roll_max"),
+        n.alias("roll_n"),
+        (total / n).alias("roll_mean"),
+        F.greatest(F.max(own).over(through), F.max(carried).over(back)).alias("roll_max"),
     ).where("_own").drop("_own")
 
 

@@ -1,35 +1,40 @@
-"""Packet lines landed as raw text files, one packet per line.
+"""Packets landed as raw text files, one packet per record.
 
 Arrival order and ingestion time come from the files themselves: files are
-ordered by modification time, then path; lines by their byte block and
-position within it. A file scan keeps line order within each block, so a
-line's position is its offset from the first row id of its (file, block).
-``seq`` is the exact global rank of that order; ``ts_ing`` is the file's
-modification time.
+ordered by modification time, then path; records by their byte block and
+position within it. A file scan keeps the order within each block, so a
+record's position is its offset from the first row id of its (file, block).
+``seq`` adds to it the records of all earlier blocks, from a table with one
+row per block, so no record is sorted. ``ts_ing`` is the file's modification
+time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.operators.rank import RANK, global_rank
 
+def read_text_packets(
+    spark: SparkSession, landing_dir: str, *, separator: str | None = None, newest_first: bool = False
+) -> DataFrame:
+    """``seq``, ``ts_ing``, ``raw`` for every record of the text files in ``landing_dir``.
 
-def read_text_packets(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``seq``, ``ts_ing``, ``raw`` for every line of the text files in ``landing_dir``."""
-    lines = spark.read.text(landing_dir).select(
+    Records are lines, or end with ``separator`` where packets may hold line
+    breaks. ``newest_first`` numbers the newest file's records first.
+    """
+    reader = spark.read if separator is None else spark.read.option("lineSep", separator)
+    records = reader.text(landing_dir).select(
         F.col("value").alias("raw"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("ts_ing"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    first = lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"))
-    positioned = lines.join(first, ["_path", "_block"]).withColumn(
-        "_pos", F.col("_row") - F.col("_first")
-    ).checkpoint()
-    ranked, _ = global_rank(
-        positioned, ["ts_ing", "_path", "_block", "_pos"], F.unix_micros("ts_ing")
-    )
-    return ranked.select(F.col(RANK).cast("long").alias("seq"), "ts_ing", "raw")
+    blocks = records.groupBy("ts_ing", "_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    by_file = F.desc("ts_ing") if newest_first else F.asc("ts_ing")
+    earlier = Window.orderBy(by_file, "_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    seq = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    # Row ids follow from how the files are split, so they are fixed before others use them.
+    return records.join(blocks, ["_path", "_block"]).select(seq.alias("seq"), "ts_ing", "raw").checkpoint()

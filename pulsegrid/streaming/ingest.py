@@ -2,10 +2,11 @@
 
 The packet stream is parsed (stateless), then the order check runs as
 ``applyInPandasWithState`` keyed by sensor: the state is the sensor's latest
-accepted sample time and the largest ``seq`` it has processed, never
-expired, checkpointed with the query. Within a micro-batch a sensor's rows
-are gathered and sorted by ``seq``; a row at or below the processed ``seq``
-is a replay and is ignored. Sensor-less and malformed deliveries bypass the
+accepted sample time, never expired, checkpointed with the query. Within a
+micro-batch a sensor's rows are gathered and sorted by ``seq``. A delivery
+that reaches the stream after later ones is kept and checked against the
+times accepted by then. A repeated delivery leaves the state as it is, and
+the tables skip it because they hold its ``seq``. Sensor-less and malformed deliveries bypass the
 state (they would form one hot key) and go to the quarantine by a second,
 stateless query. Every sink append is idempotent by ``seq``, so a
 micro-batch delivered again overwrites nothing and adds nothing.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +52,9 @@ CHECKED_SCHEMA = T.StructType(
     ]
     + [T.StructField("ts_flag", T.StringType())]
 )
-STATE_SCHEMA = T.StructType(
-    [T.StructField("latest_us", T.LongType()), T.StructField("last_seq", T.LongType())]
-)
+STATE_SCHEMA = T.StructType([T.StructField("latest_us", T.LongType())])
+# Stands for "no time accepted yet": below every sample time.
+_NEVER = np.iinfo(np.int64).min
 
 
 def packet_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,29 +69,17 @@ def _check_sensor(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Order check of one sensor's rows in this micro-batch, seeded by its state."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    latest, last_seq = (None, None)
-    if state.exists:
-        latest, last_seq = state.get
-    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="mergesort")
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
-        return
-    smp_us = pdf["smp_us"].to_numpy()
-    ing_us = pdf["ing_us"].to_numpy()
-    invalid = pdf["ts_invalid"].to_numpy()
-    flags = []
-    for s, i, bad in zip(smp_us, ing_us, invalid):
-        if bad:
-            flags.append(TS_INV)
-            continue
-        future = s > i
-        flags.append(TS_IMP if future or (latest is not None and s < latest) else None)
-        if not future:
-            latest = s if latest is None else max(latest, s)
-    pdf = pdf.assign(ts_flag=flags)
-    state.update((None if latest is None else int(latest), int(pdf["seq"].max())))
+    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="mergesort")
+    seed = state.get[0] if state.exists else _NEVER
+    smp_us = pdf["smp_us"].fillna(0).to_numpy(np.int64)
+    invalid = pdf["ts_invalid"].to_numpy(bool)
+    future = ~invalid & (smp_us > pdf["ing_us"].to_numpy())
+    accepted = np.where(invalid | future, _NEVER, smp_us)
+    latest = np.maximum.accumulate(np.concatenate([[seed], accepted]))
+    late = ~invalid & (smp_us < latest[:-1])
+    pdf = pdf.assign(ts_flag=np.select([invalid, future | late], [TS_INV, TS_IMP], None))
+    if latest[-1] != _NEVER:
+        state.update((int(latest[-1]),))
     yield pdf[[f.name for f in CHECKED_SCHEMA.fields]]
 
 

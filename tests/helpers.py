@@ -1,7 +1,4 @@
-"""Small packet tables built inside the tests.
-
-All sensor ids, times and values here are made up for the tests.
-"""
+"""Small packet tables built inside the tests, with made-up sensors, times and values."""
 
 from __future__ import annotations
 
@@ -9,10 +6,10 @@ import datetime as dt
 import json
 
 UTC = dt.timezone.utc
-NOW = dt.datetime(2026, 1, 1, tzinfo=UTC)
+NOW = dt.datetime(2027, 4, 19, 16, 20, tzinfo=UTC)
 
 
-def packet(sensor="sensor-1", ts="2026-01-01T00:00:00Z", hr=80, temp=36.5, spo2=98, battery=50, **extra):
+def packet(sensor="bed-12", ts="2027-04-19T15:41:07Z", hr=67, temp=37.2, spo2=95, battery=88, **extra):
     obj = {"sensor_id": sensor, "event_timestamp": ts, "heart_rate": hr,
            "body_temperature": temp, "spO2": spo2, "battery_level": battery}
     obj.update(extra)

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pulsegrid.operators.scan import hot_keys
 from pulsegrid.plans import validate as V
+from pulsegrid.spec import MODALITIES
 from helpers import NOW, UTC, packet, packets_df
 
 
@@ -9,56 +10,58 @@ def samples(spark, raws, **kw):
     return {r.seq: r for r in V.validated_samples(V.parse_packets(packets_df(spark, raws, **kw))).collect()}
 
 
-def test_valid_packet_has_no_flags(spark):
-    r = samples(spark, [packet(ts="2025-12-31T23:00:00Z")])[1]
-    assert list(r.flags) == []
-    assert (r.hr, r.temp, r.SpO2, r.battery) == (80.0, 36.5, 98.0, 50.0)
+def value_flags(row):
+    return [f for f in row.flags if not f.startswith("TS")]
 
 
-def test_future_time_is_impossible(spark):
-    # ts_ing of the only row is NOW; the sample claims 10 s later.
-    r = samples(spark, [packet(ts="2026-01-01T00:00:10Z")])[1]
-    assert list(r.flags) == ["TS_IMP"]
+def test_plain_packet_keeps_its_values(spark):
+    r = samples(spark, [packet()])[1]
+    assert (r.hr, r.temp, r.SpO2, r.battery, list(r.flags)) == (67.0, 37.2, 95.0, 88.0, [])
 
 
-def test_order_check_uses_latest_accepted_time(spark):
-    # Sample seconds 10, 5, 7, 10, future, 11; ts_ing is far ahead except for the future one.
-    base = dt.datetime(2025, 12, 31, tzinfo=UTC)
-    times = [10, 5, 7, 10, 10_000_000, 11]
-    raws = [packet(ts=(base + dt.timedelta(seconds=s)).isoformat()) for s in times]
-    got = samples(spark, raws, start=base + dt.timedelta(days=30), step_s=1)
-    flags = [list(got[i + 1].flags) for i in range(len(times))]
-    assert flags == [[], ["TS_IMP"], ["TS_IMP"], [], ["TS_IMP"], []]
+def test_sample_time_may_equal_but_not_pass_the_arrival(spark):
+    after = NOW + dt.timedelta(microseconds=1)
+    raws = [packet(sensor="on time", ts=NOW.isoformat()), packet(sensor="ahead", ts=after.isoformat())]
+    got = samples(spark, raws, step_s=0)
+    assert [list(got[k].flags) for k in (1, 2)] == [[], ["TS_IMP"]]
+
+
+def test_order_check_ignores_clocks_that_run_ahead(spark):
+    # Minutes before NOW at which each sample was taken; -90 is a clock ahead of its arrival.
+    minutes = [55, 40, 48, -90, 41, 40, 12]
+    expected = [[], [], ["TS_IMP"], ["TS_IMP"], ["TS_IMP"], [], []]
+    got = samples(spark, [packet(ts=(NOW - dt.timedelta(minutes=m)).isoformat()) for m in minutes], step_s=1)
+    assert [list(got[k + 1].flags) for k in range(len(minutes))] == expected
 
 
 def test_sensors_compare_exactly(spark):
-    base = dt.datetime(2025, 12, 31, tzinfo=UTC)
-    raws = [packet(sensor="ABC", ts=(base + dt.timedelta(seconds=10)).isoformat()),
-            packet(sensor="abc ", ts=base.isoformat())]
+    # Three ids that differ in case or a blank only, each with an older sample than the one before.
+    ids = ["Ward7-A", "ward7-a", "ward7-a "]
+    raws = [packet(sensor=s, ts=(NOW - dt.timedelta(hours=k + 1)).isoformat()) for k, s in enumerate(ids)]
+    assert all(list(r.flags) == [] for r in samples(spark, raws).values())
+
+
+def test_ranges_include_their_bounds(spark):
+    fields = {"hr": "hr", "temp": "temp", "SpO2": "spo2", "battery": "battery"}
+    raws, expected = [], []
+    for m in MODALITIES:
+        for value, flags in ((m.low, []), (m.high, []), (m.low - 0.25, [f"{m.name}_INV"]), (m.high + 0.25, [f"{m.name}_INV"])):
+            raws.append(packet(**{fields[m.name]: value}))
+            expected.append((value, m.name, flags))
     got = samples(spark, raws)
-    assert list(got[2].flags) == []
-
-
-def test_measurement_rules(spark):
-    # Made-up measurements covering each coercion rule.
-    raws = [
-        packet(hr=None, temp=float("nan"), spo2="abc", battery=...),
-        packet(hr=-1, temp=46, spo2="5.5", battery=" 7 "),
-        packet(hr=True, temp=25, spo2=100, battery=0),
-        packet(hr=1000, temp=45.0, spo2=120, battery="nan"),
-    ]
-    raws.append('{"sensor_id": "sensor-1", "event_timestamp": "2025-12-31T00:00:00Z", '
-                '"heart_rate": Infinity, "body_temperature": NaN, "spO2": "1e1", "battery_level": "1_0"}')
-    got = samples(spark, raws)
-    f1 = [f for f in got[1].flags if not f.startswith("TS")]
-    assert f1 == ["hr_NAN", "temp_NAN", "SpO2_NAN", "battery_NAN"]
-    assert (got[2].hr, got[2].temp, got[2].SpO2, got[2].battery) == (-1.0, 46.0, 5.5, 7.0)
-    assert [f for f in got[2].flags if not f.startswith("TS")] == ["hr_INV", "temp_INV"]
-    assert got[3].hr == 1.0 and [f for f in got[3].flags if not f.startswith("TS")] == []
-    assert [f for f in got[4].flags if not f.startswith("TS")] == ["hr_INV", "SpO2_INV", "battery_NAN"]
-    assert got[4].hr == 1000.0
-    assert got[5].hr == float("inf") and got[5].SpO2 == 10.0
-    assert [f for f in got[5].flags if not f.startswith("TS")] == ["hr_INV", "temp_NAN", "battery_NAN"]
+    assert [(got[k + 1][name], name, value_flags(got[k + 1])) for k, (_, name, _) in enumerate(expected)] == expected
+
+
+def test_forms_of_a_measurement(spark):
+    # JSON text of a battery level, the value it stands for, and its flag.
+    forms = [('"62"', 62.0, None), ('"\\t4.5e1 "', 45.0, None), ("true", 1.0, None), ("false", 0.0, None),
+             ("Infinity", float("inf"), "INV"), ("-Infinity", float("-inf"), "INV"), ('"-3"', -3.0, "INV"),
+             ("NaN", None, "NAN"), ('"nan"', None, "NAN"), ("null", None, "NAN"), ('"low"', None, "NAN"), ('""', None, "NAN")]
+    got = samples(spark, [packet(battery=0).replace('"battery_level": 0', f'"battery_level": {text}') for text, _, _ in forms])
+    for k, (text, value, flag) in enumerate(forms):
+        row = got[k + 1]
+        assert (row.battery, value_flags(row)) == (value, [f"battery_{flag}"] if flag else []), text
+    assert value_flags(samples(spark, [packet(hr=..., spo2=...)])[1]) == ["hr_NAN", "SpO2_NAN"]
 
 
 def test_timestamp_forms(spark):
@@ -85,7 +88,7 @@ def test_timestamp_forms(spark):
 
 
 def test_replayed_delivery_is_processed_once(spark):
-    df = packets_df(spark, [packet(ts="2025-12-31T00:00:00Z")])
+    df = packets_df(spark, [packet()])
     twice = df.unionByName(df)
     out = V.validated_samples(V.parse_packets(twice)).collect()
     assert len(out) == 1
