@@ -18,6 +18,11 @@ Only the part of it that can reach the threshold is computed:
   the others the number of leaders grows sixteenfold each round until every pair
   has been compared, so no link between components is lost.
 
+* Each set has an odd sketch: a bit per bucket, set if the bucket holds an odd
+  number of its n-grams. What two sets share cancels out, so they differ in at
+  least as many n-grams as their sketches differ in bits. Pairs that differ in
+  more than their sizes allow are discarded inside the join.
+
 For the surviving pairs the overlap is summed over their whole rows, with 40
 bits of each n-gram's hash.
 
@@ -46,6 +51,7 @@ SIMILARITY_PERCENT = 80
 SKETCH_BITS = 23
 PIECES_PER_PARTITION = 4
 FEW = 16
+ODD_BITS = 1024
 
 _ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8"), ("size", "<u2")])
 _FOUND = pa.schema([("kind", pa.int8()), ("a", pa.int64()), ("b", pa.int64()), ("size", pa.int32())])
@@ -204,9 +210,14 @@ def _from_five_bytes(blob: pa.Buffer) -> np.ndarray:
     return out.view(U64).ravel()
 
 
-def _whole_rows(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    """(set_id, grams) of the sets in ``pairs``; a fixed-size sketch of their ids keeps most others out."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _odd_sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit per bucket: whether it holds an odd number of ``grams``."""
+    buckets = (mix(grams, 13) % U64(ODD_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=ODD_BITS) & 1 == 1).view(np.int64)
+
+
+def _whole_rows(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """(set_id, grams, n_grams, odd) of the sets in ``ids``; a fixed-size sketch of the ids keeps most others out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,15 +233,18 @@ def _whole_rows(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
                 own = np.array([_set_id(g) for g in sets], np.int64)
                 for k in np.flatnonzero(sketch.estimate(codes.value, own.view(U64))):
                     found[int(own[k])] = sets[k]
-            yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array([_five_bytes(g) for g in found.values()], pa.binary())],
-                                  ["set_id", "grams"])
+            yield pa.record_batch(
+                [pa.array(found.keys(), pa.int64()), pa.array([_five_bytes(g) for g in found.values()], pa.binary()),
+                 pa.array([len(g) for g in found.values()], pa.int64()),
+                 pa.array([_odd_sketch(g) for g in found.values()], pa.list_(pa.int64()))],
+                ["set_id", "grams", "n_grams", "odd"])
 
-    rows = written(docs.select("text").mapInArrow(run, "set_id long, grams binary"), "whole-rows")
-    return rows.groupBy("set_id").agg(F.first("grams").alias("grams"))
+    rows = written(docs.select("text").mapInArrow(run, "set_id long, grams binary, n_grams long, odd array<long>"), "whole-rows")
+    return rows.dropDuplicates(["set_id"])
 
 
-def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose overlap, summed over whole rows, reaches the threshold."""
+def _links(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap, summed over their whole ``rows``, reaches the threshold."""
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -241,43 +255,54 @@ def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    rows = _whole_rows(docs, pairs, n)
     left = rows.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
     right = rows.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
-    return written(pairs.join(left, "a").join(right, "b").mapInArrow(overlap, "a long, b long"), "links")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(overlap, "a long, b long")
+
+
+def _unfinished(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of columns that lie in several components, with their roots and the column's size ``n``."""
+    placed = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    columns = placed.groupBy("gram").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return written(placed.join(columns.where("low != high").select("gram", "n"), "gram"), "members")
+
+
+def _within_reach(percent: int) -> F.Column:
+    """Whether the odd sketches of a member and a leader allow the similarity."""
+    apart = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(ODD_BITS // 64)), F.lit(0))
+    return apart * (100 + percent) <= (F.col("n_grams") + F.col("other_n_grams")) * (100 - percent)
 
 
 def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(node, root): every set that is linked to a set of smaller id, with the smallest it reaches."""
     found = _shared_columns(docs, n, percent)
     pairs = written(found.where(f"kind = {PAIR}").select("a", "b").distinct(), "pairs")
-    links = _links(docs, pairs, n, percent)
-    roots = components(links)
-    members = found.where(f"kind = {MEMBER}").select(
-        F.col("a").alias("gram"), F.col("b").alias("set"), (F.col("size") % EARLY).alias("size"), (F.col("size") >= EARLY).alias("early"))
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    roots = components(_links(_whole_rows(docs, compared, n), pairs, percent))
+    members = _unfinished(found.where(f"kind = {MEMBER}").select(
+        F.col("a").alias("gram"), F.col("b").alias("set"), (F.col("size") % EARLY).alias("size"), (F.col("size") >= EARLY).alias("early")), roots)
+    if members.isEmpty():
+        return roots
+    # Unfinished columns only get fewer, so these rows serve all rounds.
+    rows = _whole_rows(docs, members.select("set").distinct(), n)
+    members = written(members.join(rows.select(F.col("set_id").alias("set"), "n_grams", "odd"), "set"), "members")
     leaders = FEW
-    while True:
-        placed = members.join(roots.withColumnRenamed("node", "set"), "set", "left")
-        placed = placed.select("gram", "set", "size", "early", F.coalesce("root", "set").alias("root"))
-        columns = placed.groupBy("gram").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-        members = written(placed.join(columns.where("low != high").select("gram", "n"), "gram"), "members")
+    while not members.isEmpty():
         # One order of the sets for all columns: the same sets lead wherever they are.
         rank = F.pmod(F.xxhash64("set"), F.lit(1 << 30)) / float(1 << 30)
         lead = members.where(rank * F.col("n") <= 2 * leaders).select(
-            "gram", F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("early").alias("other_early"), F.col("root").alias("other_root"))
+            "gram", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "early", "root", "n_grams", "odd")))
         larger = F.col("size") - F.col("other_size")
         pairs = members.join(lead, "gram").where(
             (F.col("root") != F.col("other_root")) & (F.abs(larger) <= _size_gap(percent))
-            & ((F.col("early") & (larger <= 1)) | (F.col("other_early") & (larger >= -1))))
-        pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
+            & ((F.col("early") & (larger <= 1)) | (F.col("other_early") & (larger >= -1))) & _within_reach(percent))
+        pairs = pairs.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
         pairs = written(pairs.distinct(), "pairs")
         if not pairs.isEmpty():
-            more = _links(docs, pairs, n, percent)
-            roots = components(roots.union(more))
-        members = members.where(F.col("n") > 2 * leaders).select("gram", "set", "size", "early")
+            roots = components(roots.union(_links(rows, pairs, percent)))
+        members = _unfinished(members.where(F.col("n") > 2 * leaders).drop("n", "root"), roots)
         leaders *= FEW
-        if members.isEmpty():
-            return roots
+    return roots
 
 
 def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:

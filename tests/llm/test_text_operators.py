@@ -63,8 +63,19 @@ def test_repeated_passages(docs):
     assert Counter(map(tuple, got)) == Counter(expected)
 
 
-def test_similar_documents(docs):
+def test_odd_sketches_never_differ_in_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900, 5000):
+        x = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        y = np.concatenate([x[size // 5 :], rng.integers(0, 1 << 63, size // 7, dtype=np.uint64)])
+        a, b = (ngram_join._odd_sketch(s).view(np.uint64) for s in (x, y))
+        apart = int(np.bitwise_count(a ^ b).sum())
+        assert apart <= len(set(x.tolist()) ^ set(y.tolist())) and (size == 1 or apart > 0)
+
+
+def test_similar_documents(docs, monkeypatch):
     rows, df = docs
+    monkeypatch.setattr(ngram_join, "FEW", 2)  # several rounds of leaders
     sets = []
     for _, text, _ in rows:
         w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words(text)]
