@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.jobs.common import ingested, table
 from pulsegrid.plans import episodes as E
+from pulsegrid.plans import outcomes
+from pulsegrid.plans.outcomes import DAY
 from pulsegrid.plans.patients import attribute_episodes
 
 
@@ -59,3 +61,7 @@ def patient_fever_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     episodes = E.fever_alert(_readings(spark, data_dir))
     return attribute_episodes(episodes, table(spark, data_dir, "sensor_assignments"))
 
+
+def fever_outcomes(spark: SparkSession, data_dir: str, horizon: dt.timedelta = DAY) -> DataFrame:
+    """Charted septic shock during, within ``horizon`` after and outside sustained fevers."""
+    return outcomes.fever_outcomes(fever_alert(spark, data_dir), table(spark, data_dir, "outcome_labels"), horizon)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.jobs.common import ingested, packets, table
 from pulsegrid.plans import monitoring as MO
+from pulsegrid.plans import revision
 from pulsegrid.plans import training as TR
 
 
@@ -145,3 +146,12 @@ def ward_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and day, how late samples arrive after they were taken."""
     return MO.arrival_lateness(ingested(spark, data_dir).samples())
+
+
+def range_revision(spark: SparkSession, data_dir: str, ranges: revision.Ranges = revision.WARD_RANGES) -> DataFrame:
+    """Write the readings as re-flagged under the wards' revised ranges; list those whose code changed."""
+    wh = ingested(spark, data_dir)
+    readings, sensors = wh.readings(), table(spark, data_dir, "sensors")
+    revised = revision.revised_readings(readings, sensors, ranges).hint("rebalance", "smp_date")
+    revised.write.mode("overwrite").partitionBy("smp_date").parquet(wh.path("revised_readings"))
+    return revision.changed_codes(readings, sensors, ranges)

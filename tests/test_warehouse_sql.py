@@ -10,6 +10,7 @@ import pytest
 from pulsegrid.jobs.common import fresh_warehouse
 from pulsegrid.plans import episodes as E
 from pulsegrid.plans import monitoring as MO
+from pulsegrid.plans import outcomes, revision
 from pulsegrid.plans import training as TR
 from pulsegrid.plans.ingest import ingest_load
 from pulsegrid.sources.packets import read_packets
@@ -138,3 +139,33 @@ def test_arrival_lateness_counts(setup):
         r = got[(sid, day)]
         assert (r.n_samples, r.n_out_of_order, r.n_clock_ahead) == (n, ooo, ahead)
         assert r.max_lateness_s == pytest.approx(mx)
+
+
+def test_fever_outcomes(setup):
+    spark, folder, wh, con = setup
+    con.execute(f"CREATE OR REPLACE TEMP VIEW alerts AS SELECT * FROM ({E.FEVER_ALERT_SQL.strip().rstrip(';')})")
+    labels = read_table(spark, folder, "outcome_labels")
+    got = outcomes.fever_outcomes(E.fever_alert(wh.readings()), labels, rows_per_chunk=16)
+    _same(got, con, outcomes.FEVER_OUTCOMES_SQL)
+    assert got.agg({"n_labels": "sum"}).first()[0] == labels.where("sceptic_shock_label is not null").count()
+
+
+def test_range_revision(setup):
+    spark, folder, wh, con = setup
+    readings, sensors = wh.readings(), read_table(spark, folder, "sensors")
+    _same(revision.changed_codes(readings, sensors), con, revision.RANGE_REVISION_SQL)
+    revised = revision.revised_readings(readings, sensors)
+    assert revision.changed_codes(revised, sensors).isEmpty()
+    restored = revision.revised_readings(revised, sensors, {})
+    assert restored.exceptAll(readings).isEmpty() and readings.exceptAll(restored).isEmpty()
+
+
+def test_special_ranges_count_only_in_their_ward(spark):
+    """Made-up readings: a cold patient, one without a ward, a missing value and a bad clock."""
+    readings = spark.sql("""
+        SELECT * FROM VALUES (1L, 'a', 'temp', 20D, 1L), (2L, 'b', 'temp', 20D, 1L), (3L, 'c', 'temp', 20D, 1L),
+            (4L, 'a', 'temp', NULL, 2L), (5L, 'a', 'temp', 20D, 4L), (6L, 'a', 'temp', 14.9D, 1L), (7L, 'a', 'temp', 15D, 1L)
+        AS t(seq, sensor_id, modality, value, flag_type_code)""").selectExpr("*", "timestamp'2027-04-19' AS ts_smp")
+    sensors = spark.sql("SELECT * FROM VALUES ('a', 'cool'), ('b', NULL) AS t(sensor_id, ward)")
+    changed = revision.changed_codes(readings, sensors, {("cool", "temp"): (15.0, 45.0)})
+    assert sorted((r.seq, r.ward, r.old_code, r.new_code) for r in changed.collect()) == [(1, "cool", 1, 0), (7, "cool", 1, 0)]
