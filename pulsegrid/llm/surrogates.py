@@ -35,9 +35,15 @@ from pulsegrid.llm.tables import written
 _ENTITY = ("kind", "original", "surrogate")
 ENTITIES = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in _ENTITY]))
 
+#: What stands before a secret value: a name in any case, its closing quote if it has one, and a sign.
+_SECRET_NAME = r"(?i:passw(?:or)?d|secret(?:[_-]?access)?(?:[_-]?key)?|token|api[_-]?key)(?:\\?[\"'])?\s{0,3}[=:]\s{0,3}"
+#: A quoted value ends at its closing quote, another at white space, a quote or the next ``name=``.
+_SECRET_VALUE = (r"(?:(?P<quote>\\?[\"'])(?:(?!(?P=quote))(?:\\.|[^\\\n]))+(?=(?P=quote))"
+                 r"|(?:\\?[\"'])?(?:(?![&;,]\s?[\w-]+=)[^\s\"'<>])+(?<![.,;:)\]}\\]))")
+
 _KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
-    "secret": r"\b(?:password|passwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{6,200}",
+    "secret": _SECRET_NAME + _SECRET_VALUE,
     "key": r"\bA[KS]IA[A-Z0-9]{16}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
@@ -45,22 +51,18 @@ _KINDS = {
     "name": r"\b(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Господин|Госпожа)\b\.? [^\W\d_a-zа-яß-ÿ][^\W\d_]{1,30}(?: [^\W\d_a-zа-яß-ÿ][^\W\d_]{1,30})?",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
-_SECRET_HEAD = re.compile(r"\w+\s*[=:]\s*[\"']?")
+_SECRET_HEAD = re.compile(_SECRET_NAME + r"(?:\\?[\"'])?")
 
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
             "аеиоу", "бвгджзклмнпрст", "АЕИОУ", "БВГДЖЗКЛМНПРСТ"]
 _HEX = ["0123456789", "abcdef", "ABCDEF"]
+_SIGNS = "!#$%?@^~"
 
 
 def _shift(symbols: list[int], sizes: list[int], by: list[int], key: bytes, turn: int) -> list[int]:
     """Add a keyed hash of ``by`` to the number that ``symbols`` write."""
-    digest = hashlib.blake2b(repr((turn, sizes, by)).encode(), key=key, digest_size=64).digest()
-    add = int.from_bytes(digest, "big")
-    out = []
-    for symbol, size in zip(symbols, sizes):
-        add, own = divmod(add, size)
-        out.append((symbol + own) % size)
-    return out
+    digest = hashlib.shake_256(key + repr((turn, sizes, by)).encode()).digest(4 * len(symbols))
+    return [(symbol + int.from_bytes(digest[4 * k : 4 * k + 4], "big")) % size for k, (symbol, size) in enumerate(zip(symbols, sizes))]
 
 
 def permute(symbols: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -117,7 +119,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "secret":
         head = _SECRET_HEAD.match(value)[0]
         rest = value[len(head):]
-        return head + _letters(rest, key, _HEX if re.fullmatch("[0-9a-fA-F]+", rest) else _CLASSES)
+        return head + _letters(rest, key, _HEX if re.fullmatch("[0-9a-fA-F]+", rest) else [*_CLASSES, _SIGNS])
     title, *names = value.split(" ")
     return " ".join([title, *(_letters(n[:-1], key) + n[-1] for n in names)])
 

@@ -175,3 +175,16 @@ def test_surrogates_keep_form_identity_and_difference(spark):
     assert card != "4111111111111111" and surrogates._check_digit(card[:-1]) == int(card[-1])
     assert "10.2.3.4" not in out[3].text and "abc123def456" not in out[3].text and "Keller" not in out[4].text
     assert [out[k].text for k in (5, 6, 7)] == [None, "", "version 2.0"]
+
+
+def test_whole_secrets_are_replaced_under_any_name():
+    # Made-up secrets.
+    long = "eyJ" + ".".join("".join(rng.choices("abcXYZ0189_-", k=400)) for _ in range(3))
+    cases = [('TOKEN = "', "9233A8ECF7C5", '" end'), ("Password: ", "x", ", then"), ("DB_PASSWORD=", "x", "\n"), ('{"password": "', "pa ss", '", "user": "ann"}'),
+             ('{\\"api_key\\": \\"', "k3y", '\\"}'), ("token=", long, " end"), ("?token=", "abc", "&page=2"), ("secret: ", "p@ss!w0rd#", " end")]
+    for before, value, after in cases:
+        text, found = surrogates.replace_text(before + value + after, b"key")
+        new = text[len(before) : len(text) - len(after)]
+        assert text == before + new + after and len(new) == len(value) and new != value and len(found) == 1
+    text, _ = surrogates.replace_text(f"token={long}", b"key")
+    assert not any(long[k : k + 20] in text for k in range(len(long) - 19))
