@@ -1,7 +1,8 @@
 """Replace personal data and secrets by surrogates of the same kind and form.
 
 Found are e-mail and IPv4 addresses, telephone and card numbers, access keys,
-values of passwords and tokens, and names after a form of address.
+values of passwords and tokens, and names after a form of address. A name found
+once is also replaced wherever else the same text mentions it.
 
 A surrogate is a keyed permutation of all values of one form: each character
 stays in its class (digit, vowel, consonant, case, script), and the two halves
@@ -41,6 +42,9 @@ _SECRET_NAME = r"(?i:passw(?:or)?d|secret(?:[_-]?access)?(?:[_-]?key)?|token|api
 _SECRET_VALUE = (r"(?:(?P<quote>\\?[\"'])(?:(?!(?P=quote))(?:\\.|[^\\\n]))+(?=(?P=quote))"
                  r"|(?:\\?[\"'])?(?:(?![&;,]\s?[\w-]+=)[^\s\"'<>])+(?<![.,;:)\]}\\]))")
 
+_TITLE = r"(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Господин|Госпожа)\b\.?"
+_NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]{1,30}"
+
 _KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     "secret": _SECRET_NAME + _SECRET_VALUE,
@@ -48,7 +52,7 @@ _KINDS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "name": r"\b(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Господин|Госпожа)\b\.? [^\W\d_a-zа-яß-ÿ][^\W\d_]{1,30}(?: [^\W\d_a-zа-яß-ÿ][^\W\d_]{1,30})?",
+    "name": rf"\b(?:{_TITLE} )+{_NAME}(?: (?!{_TITLE} ){_NAME})?",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
 _SECRET_HEAD = re.compile(_SECRET_NAME + r"(?:\\?[\"'])?")
@@ -120,20 +124,39 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         head = _SECRET_HEAD.match(value)[0]
         rest = value[len(head):]
         return head + _letters(rest, key, _HEX if re.fullmatch("[0-9a-fA-F]+", rest) else [*_CLASSES, _SIGNS])
-    title, *names = value.split(" ")
-    return " ".join([title, *(_letters(n[:-1], key) + n[-1] for n in names)])
+    return " ".join(w if re.fullmatch(_TITLE, w) else _letters(w[:-1], key) + w[-1] for w in value.split(" "))
+
+
+def _mentions(names: set[str]) -> re.Pattern:
+    """Finds the names without a form of address, also in capitals and with a genitive s."""
+    cased = {x for n in names if n[0].lower() != n[0] for x in (n, n.upper())}
+    # Scripts without capitals may write words without spaces.
+    parts = [(r"\b(?:", cased, r")(?=[sS]?\b)"), ("(?:", {n for n in names if n[0].lower() == n[0]}, ")")]
+    return re.compile("|".join(a + "|".join(sorted(own, key=lambda n: (-len(n), n))) + b for a, own, b in parts if own))
 
 
 def replace_text(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     """The text with its surrogates, and what was replaced."""
     found: list[dict] = []
+    if not text:
+        return text, found
 
-    def swap(match: re.Match) -> str:
-        new = surrogate(match.lastgroup, match[0], key)
-        found.append({"kind": match.lastgroup, "original": match[0], "surrogate": new})
+    def swap(kind: str, value: str) -> str:
+        new = surrogate(kind, value, key)
+        found.append({"kind": kind, "original": value, "surrogate": new})
         return new
 
-    return (text and _FIND.sub(swap, text)), found
+    matches = list(_FIND.finditer(text))
+    names = {w for m in matches if m.lastgroup == "name" for w in m[0].split(" ") if not re.fullmatch(_TITLE, w)}
+    mentions = _mentions(names) if names else None
+    out, at = [], 0
+    for match in [*matches, None]:
+        between = text[at : match.start() if match else len(text)]
+        out.append(mentions.sub(lambda m: swap("name", m[0]), between) if mentions else between)
+        if match:
+            out.append(swap(match.lastgroup, match[0]))
+            at = match.end()
+    return "".join(out), found
 
 
 def _canonical(kind: str, column: str) -> F.Column:

@@ -188,3 +188,12 @@ def test_whole_secrets_are_replaced_under_any_name():
         assert text == before + new + after and len(new) == len(value) and new != value and len(found) == 1
     text, _ = surrogates.replace_text(f"token={long}", b"key")
     assert not any(long[k : k + 20] in text for k in range(len(long) - 19))
+
+
+def test_later_mentions_of_a_name_get_its_surrogate():
+    # Made-up people.
+    text, found = surrogates.replace_text("Anna rang. Frau Dr. Anna Keller came. Keller said: KELLER! Kellers Hut, Kellerei, keller. Mr Ota Mrs Lindt", b"key")
+    first, last = re.search(r"Frau Dr\. (\w+) (\w+) came", text).groups()
+    assert first != "Anna" and last != "Keller" and "Lindt" not in text
+    assert text.startswith(f"{first} rang. Frau Dr. {first} {last} came. {last} said: {last.upper()}! {last}s Hut, Kellerei, keller. Mr ")
+    assert [e["original"] for e in found] == ["Anna", "Frau Dr. Anna Keller", "Keller", "KELLER", "Keller", "Mr Ota", "Mrs Lindt"]
