@@ -50,7 +50,8 @@ _KINDS = {
     "secret": _SECRET_NAME + _SECRET_VALUE,
     "key": r"\bA[KS]IA[A-Z0-9]{16}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+              r"|\+\d{1,3}(?:[ \u00a0\u202f()./-]{0,3}\d){7,14}(?!\w))"),
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "name": rf"\b(?:{_TITLE} )+{_NAME}(?: (?!{_TITLE} ){_NAME})?",
 }
@@ -61,6 +62,8 @@ _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLM
             "аеиоу", "бвгджзклмнпрст", "АЕИОУ", "БВГДЖЗКЛМНПРСТ"]
 _HEX = ["0123456789", "abcdef", "ABCDEF"]
 _SIGNS = "!#$%?@^~"
+#: A country code: the digits written apart, or else the code that the number starts with.
+_COUNTRY = r"^\+(?:\d{1,3}(?!\d)|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _shift(symbols: list[int], sizes: list[int], by: list[int], key: bytes, turn: int) -> list[int]:
@@ -110,7 +113,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "ip":
         return ".".join(map(str, permute([int(x) for x in value.split(".")], [256] * 4, key)))
     if kind == "phone":
-        return _digits_into(value, digits[:-10] + _letters(digits[-10:], key))
+        country = re.match(_COUNTRY, value)
+        own = len(country[0]) - 1 if country else 0
+        return _digits_into(value, digits[:own] + _letters(digits[own:], key))
     if kind == "card":
         body = _letters(digits[:-1], key)
         last = (_check_digit(body) + int(digits[-1]) - _check_digit(digits[:-1])) % 10
@@ -160,9 +165,9 @@ def replace_text(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
 
 
 def _canonical(kind: str, column: str) -> F.Column:
-    """A value without what its writer chose: separators of numbers, case of addresses."""
-    digits = F.regexp_replace(column, r"\D", "")
-    return (F.when(F.col(kind) == "phone", F.substring(digits, -10, 10)).when(F.col(kind) == "card", digits)
+    """A value without what its writer chose: country codes and separators of numbers, case of addresses."""
+    own = F.when(F.col(kind) == "phone", F.regexp_replace(column, _COUNTRY, "")).otherwise(F.col(column))
+    return (F.when(F.col(kind).isin("phone", "card"), F.regexp_replace(own, r"\D", ""))
             .otherwise(F.lower(column)))
 
 

@@ -197,3 +197,13 @@ def test_later_mentions_of_a_name_get_its_surrogate():
     assert first != "Anna" and last != "Keller" and "Lindt" not in text
     assert text.startswith(f"{first} rang. Frau Dr. {first} {last} came. {last} said: {last.upper()}! {last}s Hut, Kellerei, keller. Mr ")
     assert [e["original"] for e in found] == ["Anna", "Frau Dr. Anna Keller", "Keller", "KELLER", "Keller", "Mr Ota", "Mrs Lindt"]
+
+
+def test_international_numbers_in_any_grouping():
+    # Made-up telephone numbers.
+    for number, country in [("+49 30 12345678", "+49 "), ("+44 20 7946 0958", "+44 "), ("+33 1 23 45 67 89", "+33 "), ("+493012345678", "+49"), ("+44 (0)20 7946 0958", "+44 (")]:
+        text, found = surrogates.replace_text(f"call {number}, or write", b"key")
+        assert [e["original"] for e in found] == [number] and number not in text
+        assert text.startswith(f"call {country}") and re.sub(r"\d", "9", text) == re.sub(r"\d", "9", f"call {number}, or write")
+    forms = [surrogates.surrogate("phone", n, b"key") for n in ("+49 30 12345678", "+493012345678", "+49 (30) 1234-5678")]
+    assert len({re.sub(r"\D", "", f) for f in forms}) == 1
