@@ -6,7 +6,8 @@ once is also replaced wherever else the same text mentions it.
 
 A surrogate is a keyed permutation of all values of one form: each character
 stays in its class (digit, vowel, consonant, case, script), and the two halves
-of a value are shifted in turn by keyed hashes of each other. So
+of a value are shifted in turn by keyed hashes of each other. No value is its
+own surrogate. So
 
 * the same value has the same surrogate in every document, also where it is
   written with other separators (a telephone number's digits count);
@@ -22,8 +23,12 @@ Null texts stay null. Other columns pass through; ``entities`` is replaced.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -58,33 +63,74 @@ _KINDS = {
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
 _SECRET_HEAD = re.compile(_SECRET_NAME + r"(?:\\?[\"'])?")
 
-_CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-            "аеиоу", "бвгджзклмнпрст", "АЕИОУ", "БВГДЖЗКЛМНПРСТ"]
+_LOWER = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+_CLASSES = ["0123456789", *_LOWER, *map(str.upper, _LOWER)]
 _HEX = ["0123456789", "abcdef", "ABCDEF"]
 _SIGNS = "!#$%?@^~"
 #: A country code: the digits written apart, or else the code that the number starts with.
 _COUNTRY = r"^\+(?:\d{1,3}(?!\d)|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
-def _shift(symbols: list[int], sizes: list[int], by: list[int], key: bytes, turn: int) -> list[int]:
-    """Add a keyed hash of ``by`` to the number that ``symbols`` write."""
+@functools.cache
+def _other_classes() -> dict[str, str]:
+    """The class of each letter and digit outside ``_CLASSES``: its neighbours of the same script and kind.
+
+    Small letters and their capitals have classes in the same order, so a name in capitals has its surrogate in capitals.
+    """
+    known = set("".join(_CLASSES))
+    pairs, single = defaultdict(list), defaultdict(list)
+    for c in map(chr, range(128, sys.maxunicode + 1)):
+        if not c.isalnum() or c in known:
+            continue
+        script = (unicodedata.name(c, "").split(" ")[0], ord(c) >> 8)
+        if len(c.upper()) == 1 and c.upper() != c == c.upper().lower() and c.upper() not in known:
+            pairs[*script, unicodedata.normalize("NFD", c)[0] in "aeiouаеиоуыэюяαεηιουω"].append(c)
+        elif not (len(c.lower()) == 1 and c.lower() != c == c.lower().upper() and c.lower() not in known):
+            single[*script, unicodedata.category(c)].append(c)
+    classes = []
+    for groups in (pairs, single):
+        # Letters that are alone in their group form one class.
+        own = [g for g in groups.values() if len(g) > 1] + [[c for g in groups.values() if len(g) == 1 for c in g]]
+        classes += ["".join(g) for g in own] + ["".join(g).upper() for g in own if groups is pairs]
+    return {c: own for own in classes for c in own}
+
+
+def _class(c: str, classes: list[str]) -> str:
+    """The characters that may stand for ``c``; none if it stays."""
+    return next((own for own in classes if c in own), "") or ("" if c.isascii() else _other_classes().get(c, ""))
+
+
+def _shift(symbols: list[int], sizes: list[int], by: list[int], key: bytes, turn: int, sign: int) -> list[int]:
+    """Add a keyed hash of ``by`` to each of ``symbols``, or take it away."""
     digest = hashlib.shake_256(key + repr((turn, sizes, by)).encode()).digest(4 * len(symbols))
-    return [(symbol + int.from_bytes(digest[4 * k : 4 * k + 4], "big")) % size for k, (symbol, size) in enumerate(zip(symbols, sizes))]
+    return [(symbol + sign * int.from_bytes(digest[4 * k : 4 * k + 4], "big")) % size for k, (symbol, size) in enumerate(zip(symbols, sizes))]
 
 
-def permute(symbols: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """A keyed one-to-one mapping of the sequences whose k-th symbol is below ``sizes[k]``."""
+def _mix(symbols: list[int], sizes: list[int], key: bytes, sign: int) -> list[int]:
+    """Shift the halves by each other in six turns; ``sign`` -1 undoes what 1 does."""
     half = len(symbols) // 2
     a, b, sa, sb = symbols[:half], symbols[half:], sizes[:half], sizes[half:]
-    for turn in range(0, 6, 2):
-        b = _shift(b, sb, a, key, turn)
-        a = _shift(a, sa, b, key, turn + 1)
+    for turn in range(6)[::sign]:
+        if turn % 2:
+            a = _shift(a, sa, b, key, turn, sign)
+        else:
+            b = _shift(b, sb, a, key, turn, sign)
     return a + b
 
 
+def permute(symbols: list[int], sizes: list[int], key: bytes) -> list[int]:
+    """A keyed one-to-one mapping of the sequences whose k-th symbol is below ``sizes[k]`` that leaves none as it is."""
+    if not symbols:
+        return []
+    # A step that moves every sequence still does so between a mapping and its inverse.
+    mixed = _mix(symbols, sizes, key, 1)
+    mixed[0] = (mixed[0] + 1 + int.from_bytes(key[:8], "big") % (sizes[0] - 1)) % sizes[0]
+    return _mix(mixed, sizes, key, -1)
+
+
 def _letters(text: str, key: bytes, classes: list[str] = _CLASSES) -> str:
     """Permute the characters that belong to a class; others stay."""
-    own = [(k, next((c for c in classes if x in c), "")) for k, x in enumerate(text)]
+    own = [(k, _class(x, classes)) for k, x in enumerate(text)]
     own = [(k, c) for k, c in own if c]
     out = list(text)
     for (k, c), s in zip(own, permute([c.index(text[k]) for k, c in own], [len(c) for _, c in own], key)):

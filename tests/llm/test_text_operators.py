@@ -1,7 +1,9 @@
 """Text operators against plain recomputation. All texts are made up for the tests."""
 
+import itertools
 import random
 import re
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -207,3 +209,20 @@ def test_international_numbers_in_any_grouping():
         assert text.startswith(f"call {country}") and re.sub(r"\d", "9", text) == re.sub(r"\d", "9", f"call {number}, or write")
     forms = [surrogates.surrogate("phone", n, b"key") for n in ("+49 30 12345678", "+493012345678", "+49 (30) 1234-5678")]
     assert len({re.sub(r"\D", "", f) for f in forms}) == 1
+
+
+def test_no_surrogate_equals_its_original():
+    # Made-up names, one for each letter that can begin a name, and short values that leave little choice.
+    names = [f"Dr {c}{c}" for c in map(chr, range(sys.maxunicode + 1)) if re.fullmatch(surrogates._NAME, c + c)]
+    names += ["Dr Σοφία", "Mr 王小明", "Госпожа Фёдорова", "Mme Élodie", "Mr Li"]
+    assert len(names) > 100_000
+    for name in names:
+        new = surrogates.surrogate("name", name, b"key")
+        assert new != name and len(new) == len(name) and new[-1] == name[-1]
+    for key in (b"a", b"b", b"c"):
+        for sizes in ([2], [5, 21], [3, 2, 4]):
+            every = list(itertools.product(*map(range, sizes)))
+            got = [tuple(surrogates.permute(list(x), sizes, key)) for x in every]
+            assert sorted(got) == every and all(x != y for x, y in zip(every, got))
+    upper, lower = (surrogates.surrogate("name", n, b"key") for n in ("Mme ÉLODIE", "Mme élodie"))
+    assert upper[4:].lower() == lower[4:]
