@@ -35,3 +35,16 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert row.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHello<|im_end|>\n"
                         "<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=ann\n<|im_end|>\n")
     assert [row.text[t.start : t.start + t.length] for t in row.trained] == ["Hi<|im_end|>\n"]
+
+
+def test_no_part_grows_with_the_rows_that_share_a_turn(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_ROWS", 10)
+    monkeypatch.setattr(chat, "RANGE_ROWS", 40)
+    turns = [(None, k % 3, "ann" if k % 2 else "bob", "same" if k % 5 else f"text {k}") for k in range(300)] + [(1, 0, "ann", "Hello")]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert max(r.text.count(chat.START) for r in rows) <= 10
+    for speaker in ("ann", "bob"):
+        own = sorted((r for r in rows if r.conv_id is None and r.speaker == speaker), key=lambda r: (r.part, r.piece))
+        expected = "".join(f"{chat.START}{'assistant' if role == speaker else 'user name=' + role}\n{text}{chat.END}" for _, _, role, text in sorted(turns[:-1], key=lambda t: t[1:]))
+        assert "".join(r.text for r in own) == expected
+    assert [(r.speaker, r.part, r.piece) for r in rows if r.conv_id == 1] == [("ann", 0, 0)]
