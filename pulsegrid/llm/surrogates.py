@@ -221,15 +221,16 @@ def replace(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text`` and ``entities`` (kind, digest of the original, surrogate) added."""
     rows = docs.drop("entities")
     rows = rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("row"), "text")
-    schema = T.StructType([rows.schema["row"]]).add("new_text", "string").add("entities", ENTITIES)
+    schema = T.StructType([rows.schema["row"]]).add("entities", ENTITIES)
 
     def under(own: bytes) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kind = pa.list_(pa.struct([(n, pa.string()) for n in _ENTITY]))
             for batch in batches:
                 done = [replace_text(t.as_py(), own) for t in batch["text"]]
-                yield pa.record_batch([batch["row"], pa.array([d[0] for d in done], pa.string()), pa.array([d[1] for d in done], kind)],
-                                      ["row", "new_text", "entities"])
+                fields = list(batch["row"].type)
+                columns = [pa.array([d[0] for d in done], f.type) if f.name.lower() == "text" else c for f, c in zip(fields, batch["row"].flatten())]
+                yield pa.record_batch([pa.StructArray.from_arrays(columns, fields=fields), pa.array([d[1] for d in done], kind)], ["row", "entities"])
 
         return written(rows.mapInArrow(run, schema), "surrogates")
 
@@ -243,4 +244,4 @@ def replace(docs: DataFrame, key: bytes) -> DataFrame:
             break
         draw += 1
     digest = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), F.sha2(e["original"], 256).alias("original_sha256"), e["surrogate"].alias("surrogate")))
-    return done.select(F.col("row").withField("text", F.col("new_text")).alias("row"), digest.alias("entities")).select("row.*", "entities")
+    return done.select("row.*", digest.alias("entities"))
