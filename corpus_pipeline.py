@@ -29,11 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
+    """Keep one document of each group of near copies: the one with the smallest id, if any has one."""
     groups = written(ngram_join.similar_documents(docs), "near-copies")
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy"), F.col("text_hash").alias("copy_hash")).distinct()
+    copies = groups.where("is_copy").select(F.col("doc_id").alias("copy"), F.col("text_hash").alias("copy_hash")).distinct()
     rows = docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash"))
-    kept = rows.join(copies, (F.col("doc_id") == F.col("copy")) & (F.col("text_hash") == F.col("copy_hash")), "left_anti")
+    kept = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("copy")) & (F.col("text_hash") == F.col("copy_hash")), "left_anti")
     repeated = groups.where("n_shingles > 0").groupBy("doc_id", "text_hash").count().where("count > 1")
     if not repeated.isEmpty():
         kept = kept.dropDuplicates(["doc_id", "text_hash"])

@@ -306,14 +306,16 @@ def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERC
 
 
 def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id, text_hash): the smallest doc_id that each document reaches by links.
+    """(doc_id, n_shingles, component_id, text_hash, is_copy): the smallest doc_id that each document reaches by links.
 
-    ``text_hash`` tells rows of one id apart.
+    ``text_hash`` tells rows of one id apart. ``is_copy`` is false for one text of each group: the first by id and hash, null ids last.
     """
     texts = docs.select("doc_id", "text")
     sets = written(document_sets(texts, n), "document-sets")
     roots = similar_sets(texts, n, percent)
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-    least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "text_hash")
+    least = placed.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("least"))
+    first = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_hash") == F.col("least.text_hash"))
+    return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), "text_hash",
+                                                     (F.col("root").isNotNull() & ~first).alias("is_copy"))

@@ -20,7 +20,7 @@ def tokenizer_file(name: str) -> Path:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their five-word sequences."""
-    return ngram_join.similar_documents(read(spark, data_dir, "documents")).drop("text_hash")
+    return ngram_join.similar_documents(read(spark, data_dir, "documents")).drop("text_hash", "is_copy")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

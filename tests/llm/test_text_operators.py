@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pulsegrid.llm import components, ngram_join, packing, pieces, queries, substring_dedup, surrogates, token_files, toxicity
 
 rng = random.Random(5)
@@ -226,3 +227,11 @@ def test_no_surrogate_equals_its_original():
             assert sorted(got) == every and all(x != y for x, y in zip(every, got))
     upper, lower = (surrogates.surrogate("name", n, b"key") for n in ("Mme ÉLODIE", "Mme élodie"))
     assert upper[4:].lower() == lower[4:]
+
+
+def test_one_near_copy_stays_without_or_with_equal_ids(spark):
+    a, b, c = prose(120), prose(120), prose(120)
+    rows = [(None, a), (None, a + " more"), (5, a), (7, b), (7, b + " more"), (None, c), (None, c + " more"), (None, c), (8, prose(50))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, [a, b, c, rows[-1][1]].index(r.text.removesuffix(" more"))) for r in kept) == [(0, 2), (5, 0), (7, 1), (8, 3)]
