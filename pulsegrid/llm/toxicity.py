@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters of other scripts to
-Latin ones, digits and signs that stand for letters to those letters. An
+Latin ones, digits and signs that stand for letters to those letters, other
+signs to spaces. An
 Aho-Corasick automaton then finds every lexicon entry in one pass. Entries are
 word beginnings or whole words; a match inside an exception phrase does not
 count. The summed weights, with the text's length, give a probability.
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 import functools
 import json
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -41,7 +44,8 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "circus clown")
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used as letters.
 LOOKALIKES = "авекмнорстухіјѕԁαβεικνορτυχ" + "013457@$"
 LATIN = "abekmhopctyxijsdabeikvoptux" + "oieastas"
-_FOLD = str.maketrans(LOOKALIKES + "\n\t\r\x0b\x0c", LATIN + " " * 5)
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] in "PS" and c not in LOOKALIKES)
+_FOLD = str.maketrans(LOOKALIKES + "\n\t\r\x0b\x0c" + _SIGNS, LATIN + " " * (5 + len(_SIGNS)))
 
 
 def fold(text: str | None) -> str:
@@ -51,7 +55,6 @@ def fold(text: str | None) -> str:
 
 def _entries(word: str) -> Iterator[str]:
     """Lexicon entries that a word would match: its beginnings and, with a final space, itself."""
-    word = word.strip(".,;:!?\"'()|")
     for n in STEMS:
         if len(word) > n:
             yield word[:n]
@@ -79,7 +82,7 @@ def lexicon_sum(text: str | None, lexicon: str) -> tuple[float, int]:
     for a, b, weight in matches:
         if weight is not None and not any(x <= a < y for x, y in excused):
             best[a] = max(best.get(a, weight), weight)
-    return sum(best.values()), folded.count(" ")
+    return sum(best.values()), len(folded.split())
 
 
 def _features(total: np.ndarray, length: np.ndarray) -> np.ndarray:

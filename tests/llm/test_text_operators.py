@@ -235,3 +235,10 @@ def test_one_near_copy_stays_without_or_with_equal_ids(spark):
     docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, [a, b, c, rows[-1][1]].index(r.text.removesuffix(" more"))) for r in kept) == [(0, 2), (5, 0), (7, 1), (8, 3)]
+
+
+def test_insults_beside_punctuation_count():
+    lexicon = '{"oaf ": 3.0, "dunder": 2.0}'  # made-up insults
+    for text in ("you oaf.", "(oaf)", "\u201eOaf!\u201c", "an 0@f, he said"):
+        assert toxicity.lexicon_sum(text, lexicon)[0] == 3.0
+    assert toxicity.lexicon_sum('"Dunderhead" - loafer', lexicon) == (2.0, 2)
