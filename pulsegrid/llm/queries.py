@@ -78,8 +78,10 @@ def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as SentencePiece ids."""
-    return pieces.encode(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model").read_bytes())
+    """All documents as SentencePiece ids, and a digest of the text that these decode to."""
+    model = tokenizer_file("piece_bpe_32k.model").read_bytes()
+    decoded = pieces.decode(pieces.encode(read(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256"))
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Text operators against plain recomputation. All texts are made up for the tests."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -242,3 +243,10 @@ def test_insults_beside_punctuation_count():
     for text in ("you oaf.", "(oaf)", "\u201eOaf!\u201c", "an 0@f, he said"):
         assert toxicity.lexicon_sum(text, lexicon)[0] == 3.0
     assert toxicity.lexicon_sum('"Dunderhead" - loafer', lexicon) == (2.0, 2)
+
+
+def test_piece_ids_decode_to_the_documents(docs, spark, tmp_path):
+    rows, df = docs
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.piece_ids(spark, str(tmp_path)).select("doc_id", "text_sha256").collect()
+    assert Counter(map(tuple, got)) == Counter((d, hashlib.sha256((t or "").encode()).hexdigest()) for d, t, _ in rows)
