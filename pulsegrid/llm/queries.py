@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import ball_tree, chat, ngram_join, packing, pieces, substring_dedup, surrogates, token_files, toxicity, vector_dedup
+from pulsegrid.llm import ball_tree, chat, fill_in_middle, interleaving, ngram_join, packing, pieces, substring_dedup, surrogates, token_files, toxicity, vector_dedup
 from pulsegrid.llm.tables import read
 from pulsegrid.session import new_folder
 
@@ -87,3 +87,18 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation, rendered once for each participant as the assistant."""
     return chat.perspectives(read(spark, data_dir, "conversations"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt into 24 shards of equal counts and one mixture of sources, with their sizes and checksums."""
+    dealt = interleaving.deal(read(spark, data_dir, "documents"), 24)
+    text = F.coalesce("text", F.lit(""))
+    size, none = F.octet_length(text).cast("long") + 8, F.lit(None).cast("int")
+    return dealt.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", none.alias("grown_shard"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for filling in a middle: digests of the results and of the texts restored from them."""
+    texts = fill_in_middle.restored(fill_in_middle.transform(read(spark, data_dir, "documents")))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
