@@ -38,8 +38,9 @@ from pulsegrid.llm.word_arrays import U64, Words, powers, word_blocks
 MIN_PERIODS, MIN_WORDS = 4, 6
 #: Words on either side of a tile's boundary, in units of the octave's smallest period.
 REACH = 5
-#: Pairs of words compared at a time.
-PAIRS = 1 << 20
+#: Text in one block, and pairs of words compared at a time.
+BLOCK_BYTES = 1 << 18
+PAIRS = 1 << 17
 
 RUNS = "array<struct<start:long,length:long,period:long>>"
 TILES = "array<struct<octave:long,start:long,boundary:long,words:array<long>>>"
@@ -107,7 +108,7 @@ def boundaries(words: Words) -> Iterator[tuple[int, np.ndarray]]:
 def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) with the number of words, the words joined by spaces, and the tiles that may hold a run."""
     for batch in batches:
-        for row, words in word_blocks(batch["text"]):
+        for row, words in word_blocks(batch["text"], BLOCK_BYTES):
             hashes = words.hashes().view(np.int64)
             tiles: list[list[dict]] = [[] for _ in range(len(words))]
             for octave, found in boundaries(words):
