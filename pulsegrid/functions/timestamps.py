@@ -3,7 +3,8 @@
 Accepted: ``YYYY-MM-DD``, optionally followed by ``T`` or one space and
 ``hh:mm``, optional ``:ss``, optional fraction of 1 to 6 digits, then
 optionally ``Z``, ``+hh:mm`` or ``-hh:mm``; it must name a real date and
-time in the years 1 to 9999 UTC. No offset means UTC and a bare date means midnight UTC. Anything else,
+time in the years 1 to 9999 UTC. Without an offset it is wall-clock time in
+the source's zone, UTC unless given; a bare date means midnight there. Anything else,
 including numbers, becomes the epoch placeholder.
 """
 
@@ -20,23 +21,29 @@ ISO_PATTERN = (
 )
 # hh:mm without seconds: Spark's cast wants the seconds written out.
 _NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"
+_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})\z"
 
 
-def iso_instant(text: Column) -> Column:
+def iso_instant(text: Column, source_zone: str = "UTC") -> Column:
     """The instant named by ``text``, or NULL when it is not accepted ISO-8601.
 
     The pattern decides which forms are accepted; Spark's own cast then
     reads them, rejecting dates and times that do not exist. A time without
-    an offset is read in the session time zone, which jobs pin to UTC.
+    an offset is read in the session time zone, which jobs pin to UTC, and
+    then moved from ``source_zone``. A wall-clock time that a change of the
+    clocks skips takes the offset from before it; one that it repeats means
+    the first occurrence.
     """
     with_seconds = F.regexp_replace(text, _NO_SECONDS, "$1:00$2")
     instant = F.when(text.rlike(ISO_PATTERN), with_seconds.try_cast("timestamp"))
+    if source_zone != "UTC":
+        instant = F.when(text.rlike(_OFFSET), instant).otherwise(F.to_utc_timestamp(instant, source_zone))
     return F.when(F.year(instant).between(1, 9999), instant)
 
 
-def sample_time(text: Column, kind: Column) -> Column:
+def sample_time(text: Column, kind: Column, source_zone: str = "UTC") -> Column:
     """UTC sample time of a packet; the epoch for anything not an accepted string."""
-    parsed = F.when(kind == F.lit("string"), iso_instant(text))
+    parsed = F.when(kind == F.lit("string"), iso_instant(text, source_zone))
     return F.coalesce(parsed, epoch())
 
 

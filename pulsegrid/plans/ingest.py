@@ -1,23 +1,30 @@
-"""Batch ingest: packets → quarantine, samples, health log, readings, hot vitals.
+"""Batch ingest: packets → quarantine, samples, readings, health log, hot vitals.
 
 One load is three Spark stages of real work: a map-only parse written to a
 staging folder (so the Python step runs once), the order check (one shuffle
-by sensor, chunked for hot sensors), and the sink appends. A resumed load
-seeds each sensor's order check with the newest time stored in hot_vitals.
+by sensor, chunked for hot sensors), and the appends.
+
+``samples`` is the ledger: a delivery's flags are decided once, when it is
+stored there, and every other table is appended from the stored samples. So a
+load that failed halfway, or that comes again, whole or in part, completes
+the tables and changes nothing else.
+
+A load's cost follows its own size. It looks up stored deliveries only in the
+ingestion dates it touches, and takes each sensor's latest accepted time from
+a small table of snapshots.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.plans.storage import Warehouse, health_rows, hot_rows, long_readings
+from pulsegrid.plans.storage import QUARANTINE_COLUMNS, Warehouse, health_rows, hot_rows, long_readings
+from pulsegrid.plans.validate import DEFAULT_ROWS_PER_CHUNK, accepted_time, flagged_samples, parse_packets, read_fields
 from pulsegrid.sources.packets import spread
-from pulsegrid.plans.validate import (
-    DEFAULT_ROWS_PER_CHUNK, parse_packets, quarantined, validated_samples,
-)
 
 
 def last_seen(hot_versions: DataFrame) -> DataFrame:
@@ -25,20 +32,54 @@ def last_seen(hot_versions: DataFrame) -> DataFrame:
     return hot_versions.groupBy("sensor_id").agg(F.max("ts_smp").alias("last_ts_smp"))
 
 
-def already_loaded(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Drop deliveries whose seq a previous load stored (as a sample or quarantined).
+def latest_accepted(samples: DataFrame) -> DataFrame:
+    """Latest accepted sample time per sensor, to the microsecond."""
+    latest = samples.groupBy("sensor_id").agg(F.max(accepted_time()).alias("last_ts_smp"))
+    return latest.where(F.col("last_ts_smp").isNotNull())
+
 
-    Looked up only in the ingestion-date partitions the load touches.
+def accepted_before(warehouse: Warehouse, date: dt.date) -> DataFrame | None:
+    """Latest accepted time per sensor over all deliveries ingested before ``date``.
+
+    The newest older snapshot, with the samples stored since: none when loads come day by day.
     """
-    # The dates one load touches: a short list, bounded by days of data.
-    dates = [r[0] for r in parsed.select(F.to_date("ts_ing")).distinct().collect()]
-    for name in ("samples", "quarantine"):
-        stored = warehouse.stored_seqs(name, dates)
-        if stored is not None:
-            parsed = parsed.withColumn("ing_date", F.to_date("ts_ing")).join(
-                stored, ["ing_date", "seq"], "left_anti"
-            ).drop("ing_date")
-    return parsed
+    month = days(date - dt.timedelta(days=31), date - dt.timedelta(days=1))
+    snapshots = warehouse.dates("last_accepted", month) or [d for d in warehouse.dates("last_accepted") if d < date]
+    if snapshots:
+        since = warehouse.partitions("samples", days(snapshots[-1] + dt.timedelta(days=1), date - dt.timedelta(days=1)))
+        latest = warehouse.partitions("last_accepted", snapshots[-1:]).select("sensor_id", "last_ts_smp")
+        if since is not None:
+            latest = latest.union(latest_accepted(since))
+    elif warehouse.exists("samples"):
+        latest = latest_accepted(warehouse.read("samples").where(F.col("ing_date") < date))
+    else:
+        return None
+    return latest.groupBy("sensor_id").agg(F.max("last_ts_smp").alias("last_ts_smp"))
+
+
+def days(first: dt.date, last: dt.date) -> list[dt.date]:
+    """All dates from first to last."""
+    return [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+
+
+def note_accepted(warehouse: Warehouse, samples: DataFrame, first: dt.date, opens: dt.date | None = None, seed: DataFrame | None = None) -> None:
+    """Keep the snapshots of accepted times true after samples ingested from ``first`` on were stored.
+
+    A snapshot holds the deliveries up to its date, in one or more rows per
+    sensor, of which the latest time counts. So new samples are added to each
+    snapshot from their date on. ``opens`` is the date of a new snapshot, which begins with ``seed``.
+    """
+    stored = [d for d in warehouse.dates("last_accepted") if d >= first]
+    new = opens is not None and opens not in stored
+    if not stored and not new:
+        return
+    snapshots = F.lit(stored + [opens] * new)
+    latest = samples.groupBy("sensor_id", "ing_date").agg(F.max(accepted_time()).alias("last_ts_smp")).where("last_ts_smp is not null")
+    rows = latest.select("sensor_id", "last_ts_smp", F.explode(F.filter(snapshots, lambda d: d >= F.col("ing_date"))).alias("ing_date"))
+    if new and seed is not None:
+        rows = rows.union(seed.select("sensor_id", "last_ts_smp", F.lit(opens).alias("ing_date")))
+    rows = rows.groupBy("sensor_id", "ing_date").agg(F.max("last_ts_smp").alias("last_ts_smp"))
+    rows.write.mode("append").partitionBy("ing_date").parquet(warehouse.path("last_accepted"))
 
 
 def ingest_load(
@@ -47,34 +88,42 @@ def ingest_load(
     *,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     resume: bool = True,
+    source_zone: str = "UTC",
 ) -> None:
     """Validate one load of packet deliveries and append it to every table.
 
-    Deliveries already loaded are skipped before validation, so a replay
-    cannot be re-flagged. A resumed load is seeded from hot rows older than
-    the load itself, so re-running a load after a failure flags it the same
-    way; ``samples`` is written last and marks the load as committed.
+    With ``resume``, order checks go on from the stored deliveries. Sample
+    times without an offset are wall-clock times in ``source_zone``.
     """
     spark = warehouse.spark
+    fields = read_fields(parse_packets(spread(packets)), source_zone, keep=("reason", "raw"))
+    fields = fields.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
     staging = f"{warehouse.root}/_staging/{uuid.uuid4().hex}"
-    parsed = parse_packets(spread(packets))
-    parsed.write.parquet(f"{staging}/parsed")
-    parsed = already_loaded(spark.read.schema(parsed.schema).parquet(f"{staging}/parsed"), warehouse)
-
-    warehouse.append_new("quarantine", quarantined(parsed))
-
-    seed = None
-    if resume and warehouse.exists("hot_vitals"):
-        first_seq = parsed.agg(F.min("seq")).first()[0]
-        hot = warehouse.read("hot_vitals")
-        if first_seq is not None:
-            hot = hot.where(F.col("seq") < first_seq)
-        seed = last_seen(hot)
-    checked = validated_samples(parsed, seed=seed, rows_per_chunk=rows_per_chunk)
-    checked.write.parquet(f"{staging}/samples")
-    samples = spark.read.schema(checked.schema).parquet(f"{staging}/samples")
-
-    warehouse.append_new("health_events", health_rows(samples))
+    fields.write.parquet(staging)
+    load = spark.read.schema(fields.schema).parquet(staging)
+    # The dates one load touches: a short list, bounded by days of data.
+    dates = sorted(r[0] for r in load.select(F.to_date("ts_ing")).distinct().collect())
+    if not dates:
+        return
+
+    bad = load.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).dropDuplicates(["seq"])
+    warehouse.append_new("quarantine", bad, dates)
+
+    good = load.where(F.col("reason").isNull()).drop("reason", "raw")
+    stored = warehouse.partitions("samples", days(dates[0], dates[-1]))
+    new = good if stored is None else good.join(stored.select("seq"), "seq", "left_anti")
+    seed = accepted_before(warehouse, dates[0]) if resume else None
+    warehouse.append("samples", flagged_samples(new, seed=seed, stored=stored if resume else None, rows_per_chunk=rows_per_chunk), dates)
+
+    period = warehouse.partitions("samples", days(dates[0], dates[-1]))
+    samples = period if stored is None else period.join(good.select("seq"), "seq", "left_semi")
+    derive_tables(warehouse, samples, dates)
+    note_accepted(warehouse, period, dates[0], opens=dates[-1] if resume else None, seed=seed)
+
+
+def derive_tables(warehouse: Warehouse, samples: DataFrame, dates: list[dt.date]) -> None:
+    """Append what stored samples of these ingestion dates add to the tables derived from them."""
+    samples = samples.drop("ing_date")
+    warehouse.append_new("health_events", health_rows(samples), dates)
     warehouse.append_new("readings", long_readings(samples))
-    warehouse.append_new("hot_vitals", hot_rows(samples))
-    warehouse.append_new("samples", samples)
+    warehouse.append_new("hot_vitals", hot_rows(samples), dates)

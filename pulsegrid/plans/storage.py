@@ -9,6 +9,9 @@ Tables (Parquet, one folder each under the warehouse root):
   ``smp_date`` so date-bounded queries prune files.
 * ``hot_vitals``: row versions of the recent-vitals table; readers keep the
   largest ``seq`` per (sensor, millisecond), so merging a load is an append.
+* ``last_accepted``: snapshots of each sensor's latest accepted sample time.
+* ``expiry``: the moments up to which the live tables (``hot_vitals``,
+  ``health_events``) have lost their rows.
 
 Every append is idempotent: rows whose ``seq`` is already stored (looked up
 only in the date partitions the new rows touch) are skipped, so a replayed
@@ -18,6 +21,7 @@ load or micro-batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,7 +130,10 @@ class Warehouse:
         "health_events": "ing_date",
         "hot_vitals": "ing_date",
         "readings": "smp_date",
+        "last_accepted": "ing_date",
     }
+    # Tables that lose old rows when they expire.
+    LIVE = ("hot_vitals", "health_events")
     # Within a partition, rows are clustered so Parquet row-group statistics
     # let modality, code and sensor filters skip most of the file.
     CLUSTER = {
@@ -142,22 +149,85 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        return self._found(name) is not None
+
+    def _found(self, name: str, folders: str = "") -> DataFrame | None:
+        """A table, or those of its folders that match a pattern; None if nothing has been written there yet."""
+        reader = self.spark.read.option("basePath", self.path(name))
+        if name in table_schemas():
+            reader = reader.schema(table_schemas()[name])
         try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+            return reader.parquet(self.path(name) + folders)
+        except AnalysisException as error:
+            if not table_missing(error):
+                raise
+            return None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The whole table; of a live table, the rows that have not expired."""
+        rows = self.spark.read.parquet(self.path(name))
+        kept_after = self.kept_after() if name in self.LIVE else None
+        if kept_after is None:
+            return rows
+        return rows.where((F.col("ing_date") >= F.to_date(F.lit(kept_after))) & (F.col("ts_ing") > F.lit(kept_after)))
+
+    def expire(self, until: dt.datetime) -> None:
+        """Let the live tables lose all rows ingested up to ``until``, for every reader at once.
+
+        Only this moment is stored: readers skip the older date partitions,
+        whose files can be deleted at any later time. An earlier moment than
+        the last one changes nothing.
+        """
+        moment = self.spark.range(1).select(F.lit(until).cast("timestamp").alias("until"))
+        moment.coalesce(1).write.mode("append").parquet(self.path("expiry"))
+
+    def kept_after(self) -> dt.datetime | None:
+        """The moment up to which the live tables have lost their rows."""
+        found = self._found("expiry")
+        if found is None:
+            return None
+        micros = found.agg(F.max(F.unix_micros("until"))).first()[0]
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+    def dates(self, name: str, among: list[dt.date] | None = None) -> list[dt.date]:
+        """The dates that a table has partitions for, from the names of its files."""
+        found = self._found(name) if among is None else self.partitions(name, among)
+        named = re.compile(rf"/{self.PARTITION[name]}=(\d{{4}}-\d\d-\d\d)/")
+        names = {m[1] for file in (found.inputFiles() if found is not None else []) if (m := named.search(file))}
+        return sorted(dt.date.fromisoformat(n) for n in names)
+
+    def partitions(self, name: str, dates: list[dt.date]) -> DataFrame | None:
+        """The rows of some date partitions, or None if there are none.
+
+        Only those partition folders are listed (a glob over their names), so
+        the lookup's cost follows the load, not the table's history.
+        """
+        values = sorted({str(d) for d in dates if d is not None})
+        return self._found(name, f"/{self.PARTITION[name]}={{{','.join(values)}}}") if values else None
 
     # A load touching more dates than this is rebalanced by date before it is
     # written, so each task writes few files instead of one per date.
     DATES_PER_TASK = 4
 
-    def append_new(self, name: str, rows: DataFrame) -> None:
+    def append_new(self, name: str, rows: DataFrame, dates: list[dt.date] | None = None) -> None:
         """Append rows that the table does not hold yet, also after a write that was cut short.
 
+        ``dates`` are the partitions that the rows may belong to, found from the rows unless given.
+        """
+        part = self.PARTITION[name]
+        if part not in rows.columns:
+            rows = rows.withColumn(part, ing_date())
+        if dates is None:
+            # The dates one load touches: a short list, bounded by days of data.
+            dates = [r[0] for r in rows.select(part).distinct().collect()]
+        stored = self.partitions(name, dates)
+        if stored is not None:
+            rows = rows.join(stored.select(part, *self._key(name)).distinct(), [part, *self._key(name)], "left_anti")
+        self.append(name, rows, dates)
+
+    def append(self, name: str, rows: DataFrame, dates: list[dt.date]) -> None:
+        """Append rows of these date partitions.
+
         Rows usually arrive clustered by sensor, so every task may hold every
         date of the load. A daily load touches a date or two and is written
         as it is; a backfill over many dates is first rebalanced by the
@@ -166,35 +236,12 @@ class Warehouse:
         part = self.PARTITION[name]
         if part not in rows.columns:
             rows = rows.withColumn(part, ing_date())
-        dates = _distinct_dates(rows, part)
-        stored = self.stored_seqs(name, dates)
-        if stored is not None:
-            rows = rows.join(stored, [part, *self._key(name)], "left_anti")
         if len(dates) > self.DATES_PER_TASK:
             rows = rows.hint("rebalance", part)
         if name in self.CLUSTER:
             rows = rows.sortWithinPartitions(part, *self.CLUSTER[name])
         rows.write.mode("append").partitionBy(part).parquet(self.path(name))
 
-    def stored_seqs(self, name: str, dates: list) -> DataFrame | None:
-        """(partition date, seq) stored in the given date partitions, or None if there are none.
-
-        Only those partition folders are listed (a glob over their names), so
-        the lookup's cost follows the load, not the table's history.
-        """
-        part = self.PARTITION[name]
-        values = sorted({str(d) for d in dates if d is not None})
-        if not values:
-            return None
-        glob = f"{self.path(name)}/{part}={{{','.join(values)}}}"
-        try:
-            stored = self.spark.read.option("basePath", self.path(name)).parquet(glob)
-        except AnalysisException as error:
-            if not table_missing(error):
-                raise
-            return None
-        return stored.select(F.col(part).cast("date").alias(part), *self._key(name)).distinct()
-
     @staticmethod
     def _key(name: str) -> list[str]:
         """What a load writes once: a delivery has one row, but a reading per modality."""
@@ -240,6 +287,26 @@ class Warehouse:
         return self.read("samples").select(*SAMPLE_COLUMNS)
 
 
+def delivery_counts(warehouse: Warehouse) -> DataFrame:
+    """How many rows each delivery has in the stored tables, and the codes of its readings.
+
+    A check of a store: a validated delivery has four readings and no
+    quarantined row, any other has one quarantined row only.
+    """
+    tables = {"hot": warehouse.hot_vitals(), "health": warehouse.read("health_events"),
+              "readings": warehouse.readings(), "quarantine": warehouse.read("quarantine")}
+    rows = None
+    for name, table in tables.items():
+        coded = ["modality", "flag_type_code"] if name == "readings" else []
+        part = table.select("seq", F.lit(name).alias("_table"), *coded)
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    counts = [F.count_if(F.col("_table") == name).alias(f"n_{name}") for name in tables]
+    codes = F.array(*[F.max(F.when(F.col("modality") == m, F.col("flag_type_code"))) for m in VALUE_COLUMNS])
+    return rows.groupBy("seq").agg(*counts, codes.alias("codes")).withColumn(
+        "codes", F.when(F.col("n_readings") > 0, F.col("codes"))
+    )
+
+
 def table_schemas():
     """Explicit schemas of the warehouse tables, partition column last."""
     from pyspark.sql import types as T
@@ -260,13 +327,10 @@ def table_schemas():
         "hot_vitals": T.StructType([T.StructField("sensor_id", s_), T.StructField("ts_smp", ts),
                                     T.StructField("ts_ing", ts), T.StructField("seq", l), *values,
                                     T.StructField("ing_date", d)]),
+        "last_accepted": T.StructType([T.StructField("sensor_id", s_), T.StructField("last_ts_smp", ts),
+                                       T.StructField("ing_date", d)]),
         "readings": T.StructType([T.StructField("seq", l), T.StructField("sensor_id", s_),
                                   T.StructField("ts_smp", ts), T.StructField("ts_ing", ts, False),
                                   T.StructField("modality", s_, False), T.StructField("value", dbl),
                                   T.StructField("flag_type_code", l, False), T.StructField("smp_date", d)]),
     }
-
-
-def _distinct_dates(rows: DataFrame, part: str) -> list[dt.date]:
-    # The dates one load touches: a short list, bounded by days of data.
-    return [r[0] for r in rows.select(part).distinct().collect()]

@@ -52,20 +52,23 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_fields(parsed: DataFrame) -> DataFrame:
+def read_fields(parsed: DataFrame, source_zone: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
     """Sample time and the four measurements of the well-formed deliveries.
 
     Adds ``ts_smp``, ``ts_invalid`` and per modality its value and
-    ``<modality>_status``. Copies of one delivery are still present.
+    ``<modality>_status``. Copies of one delivery are still present. With
+    columns to ``keep``, malformed deliveries stay too.
     """
-    ts = sample_time(F.col("event_timestamp"), F.col("event_timestamp_kind"))
+    ts = sample_time(F.col("event_timestamp"), F.col("event_timestamp_kind"), source_zone)
     cols: list[Column] = [
         F.col("seq"), F.col("sensor_id"), F.col("ts_ing"),
         ts.alias("ts_smp"),
     ]
     for m in MODALITIES:
         cols.append(measurement_value(F.col(m.field), F.col(f"{m.field}_kind")).alias(m.name))
-    out = parsed.where(F.col("reason").isNull()).select(*cols)
+    if not keep:
+        parsed = parsed.where(F.col("reason").isNull())
+    out = parsed.select(*cols, *keep)
     out = out.withColumn("ts_invalid", F.col("ts_smp") == epoch())
     for m in MODALITIES:
         out = out.withColumn(f"{m.name}_status", measurement_status(F.col(m.name), m))
@@ -157,10 +160,39 @@ def validated_samples(
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """One validated, flagged sample per well-formed delivery with a sensor."""
-    checked = check_order(read_fields(parsed), seed=seed, rows_per_chunk=rows_per_chunk)
+    return flagged_samples(read_fields(parsed), seed=seed, rows_per_chunk=rows_per_chunk)
+
+
+def flagged_samples(
+    fields: DataFrame,
+    *,
+    seed: DataFrame | None = None,
+    stored: DataFrame | None = None,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Samples with their flags from the fields of well-formed deliveries.
+
+    ``stored`` samples take part in the order check at their own ``seq``, so
+    a delivery is checked against all earlier ones, whichever load they came in.
+    """
+    if stored is not None:
+        accepted = stored.where(accepted_time().isNotNull())
+        accepted = accepted.select("seq", "sensor_id", "ts_smp", "ts_ing", F.lit(False).alias("ts_invalid"), F.lit(True).alias("_stored"))
+        fields = fields.withColumn("_stored", F.lit(False)).unionByName(accepted, allowMissingColumns=True)
+    checked = check_order(fields, seed=seed, rows_per_chunk=rows_per_chunk)
+    if stored is not None:
+        checked = checked.where(~F.col("_stored"))
     return flag_list(checked).select(*SAMPLE_COLUMNS)
 
 
+def accepted_time() -> Column:
+    """The sample time that a stored sample sets for its sensor's later ones, or NULL.
+
+    A time that was itself out of order lies below an accepted one, so it can stay.
+    """
+    return F.when(~has_flag(TS_INV) & (F.col("ts_smp") <= F.col("ts_ing")), F.col("ts_smp"))
+
+
 def has_flag(name: str) -> Column:
     return F.array_contains(F.col("flags"), F.lit(name))
 

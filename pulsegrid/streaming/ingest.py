@@ -5,11 +5,13 @@ The packet stream is parsed (stateless), then the order check runs as
 accepted sample time, never expired, checkpointed with the query. Within a
 micro-batch a sensor's rows are gathered and sorted by ``seq``. A delivery
 that reaches the stream after later ones is kept and checked against the
-times accepted by then. A repeated delivery leaves the state as it is, and
-the tables skip it because they hold its ``seq``. Sensor-less and malformed deliveries bypass the
+times accepted by then. A repeated delivery leaves the state as it is and
+keeps the flags it was first stored with. Sensor-less and malformed deliveries bypass the
 state (they would form one hot key) and go to the quarantine by a second,
-stateless query. Every sink append is idempotent by ``seq``, so a
-micro-batch delivered again overwrites nothing and adds nothing.
+stateless query. Samples are stored first, once per ``seq``; the other tables
+are appended from the stored samples. So a micro-batch that failed halfway is
+completed when it comes again, and one that was complete adds nothing,
+however late it comes.
 
 No watermark is used: late samples are flagged TS_IMP and kept.
 """
@@ -29,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsegrid.plans import validate as V
-from pulsegrid.plans.storage import Warehouse, health_rows, hot_rows, long_readings
+from pulsegrid.plans.ingest import derive_tables, note_accepted
+from pulsegrid.plans.storage import Warehouse
 from pulsegrid.sources.packets import PACKET_SCHEMA
 from pulsegrid.spec import MODALITIES, TS_IMP, TS_INV
 
@@ -97,15 +100,18 @@ def checked_stream(parsed: DataFrame) -> DataFrame:
 
 
 def write_samples_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Append one micro-batch of checked rows to samples, health, readings and hot."""
-    samples = V.flag_list(batch).select(*V.SAMPLE_COLUMNS).persist()
+    """Append one micro-batch of checked rows to samples, and from there to health, readings and hot."""
+    checked = V.flag_list(batch).select(*V.SAMPLE_COLUMNS).persist()
     try:
-        warehouse.append_new("health_events", health_rows(samples))
-        warehouse.append_new("readings", long_readings(samples))
-        warehouse.append_new("hot_vitals", hot_rows(samples))
-        warehouse.append_new("samples", samples)
+        dates = sorted(r[0] for r in checked.select(F.to_date("ts_ing")).distinct().collect())
+        if not dates:
+            return
+        warehouse.append_new("samples", checked, dates)
+        samples = warehouse.partitions("samples", dates).join(checked.select("seq"), "seq", "left_semi")
+        derive_tables(warehouse, samples, dates)
+        note_accepted(warehouse, samples, dates[0])
     finally:
-        samples.unpersist()
+        checked.unpersist()
 
 
 def start_ingest(

@@ -74,7 +74,7 @@ def test_text_packets_with_line_breaks_keep_their_order(spark, tmp_path):
         return [r.raw for r in sorted(rows, key=lambda r: r.seq)], sorted(r.seq for r in rows)
 
     assert read() == (files[0] + files[1], [1, 2, 3, 4, 5])
-    assert read(newest_first=True)[0] == files[1] + files[0]
+    assert read(newest_first=True)[0] == files[0][::-1] + files[1][::-1]
 
 
 def test_stream_keeps_a_delivery_that_arrives_late(spark, tmp_path):
