@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.jobs.common import ingested, packets, table
 from pulsegrid.plans import monitoring as MO
-from pulsegrid.plans import revision
+from pulsegrid.plans import overview, revision
 from pulsegrid.plans import training as TR
 
 
@@ -55,6 +55,14 @@ def patient_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patient_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All patients attached during the last day: vitals, data lost and time without signal."""
+    samples, assignments = ingested(spark, data_dir).read("samples"), table(spark, data_dir, "sensor_assignments")
+    as_of = _as_of(spark, data_dir)
+    recent = samples.where(F.col("ing_date") >= F.to_date(F.lit(as_of - dt.timedelta(days=1))))
+    return overview.patient_overview(recent, assignments, as_of)
+
+
 def patient_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.patient_vitals_summary(patient_readings(spark, data_dir))
 

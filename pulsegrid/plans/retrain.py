@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsegrid.plans import models as M
+from pulsegrid.plans.monitoring import PSI_DRIFT, drift_report
 from pulsegrid.plans.training import (
     DATASET_COLUMNS, TEST_NEW, TEST_OLD, TRAIN, build_dataset, deployed, split_bounds,
 )
@@ -121,7 +122,8 @@ def retrain(
     spark = readings.sparkSession
     prev = deployed(registry.read())
     _, dataset, _ = build_dataset(readings, labels, prev)
-    dataset = export_training_set(dataset, f"{work_dir}/training_set_csv")
+    dataset = dataset.checkpoint()
+    export_training_set(dataset, f"{work_dir}/training_set_csv")
 
     counts = {r["split"]: r["n"] for r in dataset.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     train = dataset.where(F.col("split") == TRAIN)
@@ -130,7 +132,9 @@ def retrain(
     scored = model.transform(dataset.where(F.col("split").isin(TEST_OLD, TEST_NEW)))
     auprc, legacy = M.metrics_from(M.test_split_precision(scored))
     prev_auprc = prev.auprc if prev is not None else None
-    promoted = M.promotion_decision(auprc, legacy, prev_auprc, prev is not None, tolerance)
+    if TRAIN not in counts:
+        mean_label = auprc = legacy = None
+    promoted = TRAIN in counts and M.promotion_decision(auprc, legacy, prev_auprc, prev is not None, tolerance)
 
     new_version = None
     if promoted:
@@ -158,6 +162,41 @@ def retrain(
     )
 
 
+def checks(readings: DataFrame, every: dt.timedelta = dt.timedelta(days=7)) -> list[dt.datetime]:
+    """Midnights, one period apart from the first reading's date, up to the first later than all readings."""
+    first, last = readings.agg(F.min(F.unix_micros("ts_ing")), F.max(F.unix_micros("ts_ing"))).first()
+    if first is None:
+        return []
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    first, last = (start + dt.timedelta(microseconds=t) for t in (first, last))
+    first = first.replace(hour=0, minute=0, second=0, microsecond=0)
+    return [first + k * every for k in range(1, (last - first) // every + 2)]
+
+
+def drift_retrain_loop(readings: DataFrame, labels: DataFrame, registry: Registry, work_dir: str, times: list[dt.datetime]) -> DataFrame:
+    """Check for drift at each of ``times``, and retrain where it shows or where no model is deployed.
+
+    A check sees what was known then: readings ingested, labels charted and
+    models registered before it. So later data never change an earlier row.
+    """
+    spark, rows = readings.sparkSession, []
+    for time in times:
+        now = F.lit(time).cast("timestamp")
+        known, charted = readings.where(F.col("ts_ing") < now), labels.where(F.col("charted_at") < now)
+        prev, psi, drifted = deployed(registry.read()), None, None
+        if prev is not None:
+            bounds = [F.timestamp_micros(F.lit(t)) for t in (prev.train_start, prev.train_end, prev.test_end)]
+            psi = drift_report(known, *bounds).agg(F.max("psi")).first()[0]
+            drifted = psi > PSI_DRIFT
+        if drifted or prev is None:
+            result = retrain(known, charted, registry, f"{work_dir}/{time:%Y-%m-%d}", now=time)
+        else:
+            result = RetrainResult(prev.version, *[None] * 9)
+        values = [getattr(result, f.name) for f in fields(RetrainResult) if f.name != "registration"]
+        rows.append((time, values[0], psi, drifted, *values[1:]))
+    return spark.createDataFrame(rows, "check_ts timestamp, " + RESULT_SCHEMA.replace("long, n_train", "long, max_psi double, drifted boolean, n_train"))
+
+
 def result_frame(spark: SparkSession, results: list[RetrainResult], with_run: bool = False) -> DataFrame:
     names = [f.name for f in fields(RetrainResult) if f.name != "registration"]
     rows = [tuple(getattr(r, n) for n in names) for r in results]
