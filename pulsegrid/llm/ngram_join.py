@@ -21,7 +21,7 @@ Only the part of it that can reach the threshold is computed:
 * Each set has an odd sketch: a bit per bucket, set if the bucket holds an odd
   number of its n-grams. What two sets share cancels out, so they differ in at
   least as many n-grams as their sketches differ in bits. Pairs that differ in
-  more than their sizes allow are discarded inside the join.
+  more than their sizes allow are discarded by sketch; only rows of the others are fetched whole.
 
 For the surviving pairs the overlap is summed over their whole rows, with 40
 bits of each n-gram's hash.
@@ -106,19 +106,20 @@ def _required(size: int, percent: int) -> int:
 
 
 def document_sets(docs: DataFrame, n: int = WORDS) -> DataFrame:
-    """(doc_id, text_hash, set_id, n_shingles) per document; an empty set has no id."""
+    """(doc_id, text_hash, set_id, n_shingles, odd) per document; an empty set has no id and no odd sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes = [], []
+            ids, sizes, odd = [], [], []
             for _, words in word_blocks(batch["text"]):
                 for grams in ngram_sets(words, n):
                     ids.append(_set_id(grams) if len(grams) else None)
                     sizes.append(len(grams))
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())],
-                                  ["doc_id", "text_hash", "set_id", "n_shingles"])
+                    odd.append(_odd_sketch(grams) if len(grams) else None)
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(odd, pa.list_(pa.int64()))],
+                                  ["doc_id", "text_hash", "set_id", "n_shingles", "odd"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(run, "doc_id long, text_hash long, set_id long, n_shingles long")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, set_id long, n_shingles long, odd array<long>")
 
 
 def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -217,7 +218,7 @@ def _odd_sketch(grams: np.ndarray) -> np.ndarray:
 
 
 def _whole_rows(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """(set_id, grams, n_grams, odd) of the sets in ``ids``; a fixed-size sketch of the ids keeps most others out."""
+    """(set_id, grams) of the sets in ``ids``; a fixed-size sketch of the ids keeps most others out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,17 +235,16 @@ def _whole_rows(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
                 for k in np.flatnonzero(sketch.estimate(codes.value, own.view(U64))):
                     found[int(own[k])] = sets[k]
             yield pa.record_batch(
-                [pa.array(found.keys(), pa.int64()), pa.array([_five_bytes(g) for g in found.values()], pa.binary()),
-                 pa.array([len(g) for g in found.values()], pa.int64()),
-                 pa.array([_odd_sketch(g) for g in found.values()], pa.list_(pa.int64()))],
-                ["set_id", "grams", "n_grams", "odd"])
+                [pa.array(found.keys(), pa.int64()), pa.array([_five_bytes(g) for g in found.values()], pa.binary())], ["set_id", "grams"])
 
-    rows = written(docs.select("text").mapInArrow(run, "set_id long, grams binary, n_grams long, odd array<long>"), "whole-rows")
+    rows = written(docs.select("text").mapInArrow(run, "set_id long, grams binary"), "whole-rows")
     return rows.dropDuplicates(["set_id"])
 
 
-def _links(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap, summed over their whole ``rows``, reaches the threshold."""
+def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose overlap, summed over their whole rows, reaches the threshold."""
+    rows = _whole_rows(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), n)
+
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -273,19 +273,20 @@ def _within_reach(percent: int) -> F.Column:
     return apart * (100 + percent) <= (F.col("n_grams") + F.col("other_n_grams")) * (100 - percent)
 
 
-def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """(node, root): every set that is linked to a set of smaller id, with the smallest it reaches."""
+def similar_sets(docs: DataFrame, sketches: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """(node, root): every set that is linked to a set of smaller id, with the smallest it reaches.
+
+    ``sketches`` holds (set, n_grams, odd) of every set.
+    """
     found = _shared_columns(docs, n, percent)
-    pairs = written(found.where(f"kind = {PAIR}").select("a", "b").distinct(), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    roots = components(_links(_whole_rows(docs, compared, n), pairs, percent))
+    pairs = found.where(f"kind = {PAIR}").select("a", "b").distinct().join(sketches.withColumnRenamed("set", "a"), "a")
+    pairs = pairs.join(sketches.select(F.col("set").alias("b"), F.col("n_grams").alias("other_n_grams"), F.col("odd").alias("other_odd")), "b")
+    roots = components(_links(docs, written(pairs.where(_within_reach(percent)).select("a", "b"), "pairs"), n, percent))
     members = _unfinished(found.where(f"kind = {MEMBER}").select(
         F.col("a").alias("gram"), F.col("b").alias("set"), (F.col("size") % EARLY).alias("size"), (F.col("size") >= EARLY).alias("early")), roots)
     if members.isEmpty():
         return roots
-    # Unfinished columns only get fewer, so these rows serve all rounds.
-    rows = _whole_rows(docs, members.select("set").distinct(), n)
-    members = written(members.join(rows.select(F.col("set_id").alias("set"), "n_grams", "odd"), "set"), "members")
+    members = written(members.join(sketches, "set"), "members")
     leaders = FEW
     while not members.isEmpty():
         # One order of the sets for all columns: the same sets lead wherever they are.
@@ -299,7 +300,7 @@ def similar_sets(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERC
         pairs = pairs.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
         pairs = written(pairs.distinct(), "pairs")
         if not pairs.isEmpty():
-            roots = components(roots.union(_links(rows, pairs, percent)))
+            roots = components(roots.union(_links(docs, pairs, n, percent)))
         members = _unfinished(members.where(F.col("n") > 2 * leaders).drop("n", "root"), roots)
         leaders *= FEW
     return roots
@@ -312,7 +313,8 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY
     """
     texts = docs.select("doc_id", "text")
     sets = written(document_sets(texts, n), "document-sets")
-    roots = similar_sets(texts, n, percent)
+    sketches = sets.where("set_id is not null").select(F.col("set_id").alias("set"), F.col("n_shingles").alias("n_grams"), "odd")
+    roots = similar_sets(texts, sketches.dropDuplicates(["set"]), n, percent)
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     least = placed.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("least"))
