@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data and secrets replaced, and what was replaced."""
-    return surrogates.replace(read(spark, data_dir, "documents"), key=b"documents")
+    return surrogates.replace(read(spark, data_dir, "documents"))
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

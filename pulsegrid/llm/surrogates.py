@@ -1,8 +1,9 @@
 """Replace personal data and secrets by surrogates of the same kind and form.
 
-Found are e-mail and IPv4 addresses, telephone and card numbers, access keys,
-values of passwords and tokens, and names after a form of address. A name found
-once is also replaced wherever else the same text mentions it.
+Found are e-mail, IPv4 and IPv6 addresses, telephone, card, bank account (IBAN)
+and social security numbers, access keys, values of passwords and tokens, and
+names after a form of address. A name found once is also replaced wherever
+else the same text mentions it; names that no text introduces so are not found.
 
 A surrogate is a keyed permutation of all values of one form: each character
 stays in its class (digit, vowel, consonant, case, script), and the two halves
@@ -18,6 +19,10 @@ own surrogate. So
 ``replace`` still checks the replacements of the whole corpus against each
 other and draws again under another key if two values ever met.
 
+Who has the key can turn surrogates back. Unless the caller gives one, it is
+drawn for one run and kept nowhere. Originals are never written: tables hold
+digests of them under the same key.
+
 Null texts stay null. Other columns pass through; ``entities`` is replaced.
 """
 
@@ -26,10 +31,11 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import secrets
 import sys
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +44,7 @@ from pyspark.sql import types as T
 
 from pulsegrid.llm.tables import written
 
-_ENTITY = ("kind", "original", "surrogate")
+_ENTITY = ("kind", "original_digest", "surrogate", "plain")
 ENTITIES = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in _ENTITY]))
 
 #: What stands before a secret value: a name in any case, its closing quote if it has one, and a sign.
@@ -53,7 +59,11 @@ _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]{1,30}"
 _KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     "secret": _SECRET_NAME + _SECRET_VALUE,
-    "key": r"\bA[KS]IA[A-Z0-9]{16}\b",
+    "bearer": r"\b[Bb]earer\s{1,3}(?=[^\s\d]*\d)[\w.~+/=-]{16,}",
+    "key": r"\b(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36,255})\b",
+    "ipv6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}|(?=[0-9A-Fa-f:]{4,39}(?![\w:]))(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){0,5}:)[0-9A-Fa-f]{1,4}(?![\w:])",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b",
+    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "phone": (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
               r"|\+\d{1,3}(?:[ \u00a0\u202f()./-]{0,3}\d){7,14}(?!\w))"),
@@ -169,8 +179,16 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "email":
         head, _, top = value.rpartition(".")
         return f"{_letters(head.lower(), key)}.{top}"
-    if kind == "key":
-        return value[:4] + _letters(value[4:], key)
+    if kind in ("key", "iban"):
+        kept = 2 if kind == "iban" else 4
+        return value[:kept] + _letters(value[kept:], key)
+    if kind == "ssn":
+        return _letters(value, key)
+    if kind == "ipv6":
+        return _letters(value, key, _HEX)
+    if kind == "bearer":
+        head = re.match(r"\w+\s+", value)[0]
+        return head + _letters(value[len(head):], key)
     if kind == "secret":
         head = _SECRET_HEAD.match(value)[0]
         rest = value[len(head):]
@@ -178,12 +196,27 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return " ".join(w if re.fullmatch(_TITLE, w) else _letters(w[:-1], key) + w[-1] for w in value.split(" "))
 
 
-def _mentions(names: set[str]) -> re.Pattern:
-    """Finds the names without a form of address, also in capitals and with a genitive s."""
+def _mentions(names: set[str], swap: Callable[[str], str]) -> Callable[[str], str]:
+    """Replaces the names without a form of address, also in capitals and with a genitive s."""
     cased = {x for n in names if n[0].lower() != n[0] for x in (n, n.upper())}
     # Scripts without capitals may write words without spaces.
-    parts = [(r"\b(?:", cased, r")(?=[sS]?\b)"), ("(?:", {n for n in names if n[0].lower() == n[0]}, ")")]
-    return re.compile("|".join(a + "|".join(sorted(own, key=lambda n: (-len(n), n))) + b for a, own, b in parts if own))
+    others = {n for n in names if n[0].lower() == n[0]}
+    lengths = sorted({len(n) for n in others}, reverse=True)
+
+    def word(match: re.Match) -> str:
+        own = match[0]
+        if own in cased:
+            return swap(own)
+        if own[-1] in "sS" and own[:-1] in cased:
+            return swap(own[:-1]) + own[-1]
+        out, at = [], 0
+        while lengths and at < len(own):
+            size = next((n for n in lengths if own[at : at + n] in others), 0)
+            out.append(swap(own[at : at + size]) if size else own[at])
+            at += size or 1
+        return "".join(out) or own
+
+    return lambda text: re.sub(r"\w+", word, text)
 
 
 def replace_text(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
@@ -199,26 +232,36 @@ def replace_text(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
 
     matches = list(_FIND.finditer(text))
     names = {w for m in matches if m.lastgroup == "name" for w in m[0].split(" ") if not re.fullmatch(_TITLE, w)}
-    mentions = _mentions(names) if names else None
+    mentions = _mentions(names, lambda name: swap("name", name)) if names else None
     out, at = [], 0
     for match in [*matches, None]:
         between = text[at : match.start() if match else len(text)]
-        out.append(mentions.sub(lambda m: swap("name", m[0]), between) if mentions else between)
+        out.append(mentions(between) if mentions else between)
         if match:
             out.append(swap(match.lastgroup, match[0]))
             at = match.end()
     return "".join(out), found
 
 
-def _canonical(kind: str, column: str) -> F.Column:
+def _plain(kind: str, value: str) -> str:
     """A value without what its writer chose: country codes and separators of numbers, case of addresses."""
-    own = F.when(F.col(kind) == "phone", F.regexp_replace(column, _COUNTRY, "")).otherwise(F.col(column))
-    return (F.when(F.col(kind).isin("phone", "card"), F.regexp_replace(own, r"\D", ""))
-            .otherwise(F.lower(column)))
+    if kind == "phone":
+        value = re.sub(_COUNTRY, "", value)
+    return re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower()
 
 
-def replace(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with surrogates in ``text`` and ``entities`` (kind, digest of the original, surrogate) added."""
+def _entity(kind: str, original: str, surrogate: str, key: bytes) -> dict[str, str]:
+    """What is kept of a replacement; ``plain`` is the surrogate to compare with others."""
+    digest = hashlib.blake2b(f"{kind}:{_plain(kind, original)}".encode(), key=key, digest_size=32).hexdigest()
+    return dict(zip(_ENTITY, (kind, digest, surrogate, _plain(kind, surrogate))))
+
+
+def replace(docs: DataFrame, key: bytes | None = None) -> DataFrame:
+    """``docs`` with surrogates in ``text`` and ``entities`` (kind, keyed digest of the original, surrogate) added.
+
+    The same key gives the same surrogates and digests in another run.
+    """
+    key = key or secrets.token_bytes(32)
     rows = docs.drop("entities")
     rows = rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("row"), "text")
     schema = T.StructType([rows.schema["row"]]).add("entities", ENTITIES)
@@ -230,18 +273,18 @@ def replace(docs: DataFrame, key: bytes) -> DataFrame:
                 done = [replace_text(t.as_py(), own) for t in batch["text"]]
                 fields = list(batch["row"].type)
                 columns = [pa.array([d[0] for d in done], f.type) if f.name.lower() == "text" else c for f, c in zip(fields, batch["row"].flatten())]
-                yield pa.record_batch([pa.StructArray.from_arrays(columns, fields=fields), pa.array([d[1] for d in done], kind)], ["row", "entities"])
+                entities = pa.array([[_entity(**e, key=own) for e in d[1]] for d in done], kind)
+                yield pa.record_batch([pa.StructArray.from_arrays(columns, fields=fields), entities], ["row", "entities"])
 
         return written(rows.mapInArrow(run, schema), "surrogates")
 
     draw = 0
     while True:
         done = under(hashlib.blake2b(draw.to_bytes(4, "big"), key=key, digest_size=32).digest())
-        pairs = done.select(F.explode("entities").alias("e")).select("e.*").distinct()
-        pairs = pairs.select("kind", _canonical("kind", "original").alias("old"), _canonical("kind", "surrogate").alias("new")).distinct()
-        met = pairs.groupBy("kind", "new").count().where("count > 1")
+        pairs = done.select(F.explode("entities").alias("e")).select("e.kind", "e.original_digest", "e.plain").distinct()
+        met = pairs.groupBy("kind", "plain").count().where("count > 1")
         if met.isEmpty():
             break
         draw += 1
-    digest = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), F.sha2(e["original"], 256).alias("original_sha256"), e["surrogate"].alias("surrogate")))
-    return done.select("row.*", digest.alias("entities"))
+    entities = F.transform("entities", lambda e: F.struct(e["kind"], e["original_digest"], e["surrogate"]))
+    return done.select("row.*", entities.alias("entities"))

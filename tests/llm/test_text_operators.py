@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 import sys
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pulsegrid.llm import components, ngram_join, packing, pieces, queries, substring_dedup, surrogates, token_files, toxicity
+from pulsegrid.llm.tables import written
 
 rng = random.Random(5)
 VOCABULARY = ["".join(rng.choices("abcdeéü", k=rng.randint(1, 8))) for _ in range(300)]
@@ -194,6 +196,30 @@ def test_whole_secrets_are_replaced_under_any_name():
     assert not any(long[k : k + 20] in text for k in range(len(long) - 19))
 
 
+def test_originals_are_written_nowhere_and_keys_differ(spark, monkeypatch):
+    # Made-up people, numbers and secrets.
+    values = ["743-555-3824", "078-05-1120", "DE89370400440532013000", "2001:db8:0:1::8a2e", "ghp_" + "a1B2" * 9, "ann.12@mail.example.com", "hunter2x"]
+    text = "Frau Keller: {}, {}, {}, {}, {}, {}, password={}; Authorization: Bearer abc.DEF-123456789xyz".format(*values)
+    tables = []
+    monkeypatch.setattr(surrogates, "written", lambda df, purpose: tables.append(written(df, purpose)) or tables[-1])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    runs = [surrogates.replace(docs).first() for _ in range(2)]
+    stored = " ".join(str(row) for table in tables for row in table.collect()) + str(runs)
+    for value in [*values, "Keller", "abc.DEF"]:
+        assert value not in stored and hashlib.sha256(value.encode()).hexdigest() not in stored
+    assert len(tables) == 2 and runs[0].text != runs[1].text
+    assert {e.original_digest for e in runs[0].entities}.isdisjoint(e.original_digest for e in runs[1].entities)
+    again = [surrogates.replace(docs, key=b"my own").first() for _ in range(2)]
+    assert again[0] == again[1]
+
+
+def test_many_names_in_one_text_take_seconds():
+    names = ["".join(rng.choices("abcdefgh", k=9)).capitalize() for _ in range(50_000)]  # made up
+    start = time.perf_counter()
+    text, found = surrogates.replace_text(" ".join(f"Mr {n} met {n}." for n in names), b"key")
+    assert len(found) == 100_000 and time.perf_counter() - start < 60
+
+
 def test_later_mentions_of_a_name_get_its_surrogate():
     # Made-up people.
     text, found = surrogates.replace_text("Anna rang. Frau Dr. Anna Keller came. Keller said: KELLER! Kellers Hut, Kellerei, keller. Mr Ota Mrs Lindt", b"key")
