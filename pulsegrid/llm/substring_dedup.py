@@ -207,8 +207,21 @@ def _cover(masks: list[dict] | None, n_words: int, size: int) -> np.ndarray:
     return np.cumsum(change)[:n_words] > 0
 
 
-def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Add ``n_words``, ``n_removed`` and ``kept_text`` (the kept words, joined by one space) to ``docs``."""
+def _cut(text: bytes, starts: list[int], gone: np.ndarray) -> bytes:
+    """The text without the words that are gone and the white space after them."""
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
+    places, out, at = [*starts, len(text)], [], 0
+    for first, end in zip(edges[::2], edges[1::2]):
+        out.append(text[at : places[first]])
+        at = places[end]
+    return b"".join([*out, text[at:]])
+
+
+def remove_repeats(docs: DataFrame, size: int = WINDOW, keep_spacing: bool = False) -> DataFrame:
+    """Add ``n_words``, ``n_removed`` and ``kept_text`` to ``docs``.
+
+    The kept words are joined by one space, or keep their own white space and line breaks with ``keep_spacing``.
+    """
     rows = docs.drop("n_words", "n_removed", "kept_text")
     rows = rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("row"))
     keyed = rows.select("row", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-1)).alias("id"),
@@ -228,7 +241,12 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                     gone = _cover(masks[row + d], len(own), size) if masks[row + d] else None
                     n_words.append(len(own))
                     n_removed.append(0 if gone is None else int(gone.sum()))
-                    kept.append(b" ".join(own if gone is None else [w for w, g in zip(own, gone.tolist()) if not g]))
+                    if keep_spacing:
+                        text, first = data[words.offsets[d] : words.offsets[d + 1]], words.offsets[d]
+                        starts = words.starts[words.bounds[d] : words.bounds[d + 1]] - first
+                        kept.append(text if gone is None else _cut(text, starts.tolist(), gone))
+                    else:
+                        kept.append(b" ".join(own if gone is None else [w for w, g in zip(own, gone.tolist()) if not g]))
             kept = pa.array(kept, pa.binary()).cast(pa.string())
             yield pa.record_batch([batch["row"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), kept],
                                   ["row", "n_words", "n_removed", "kept_text"])

@@ -69,6 +69,19 @@ def test_repeated_passages(docs):
     assert Counter(map(tuple, got)) == Counter(expected)
 
 
+def test_pipeline_stages_cut_and_replace_in_place(spark):
+    """Made-up texts: a passage of 40 words stands in two documents, between line breaks that must stay."""
+    passage = prose(40)
+    texts = [f"one  two\n\n{passage}\n\tthree\n", f"{passage}", None, "", "call 743-555-3824\nnow", "  as\tit is\n"]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    cut = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert [r.text for r in cut.orderBy("doc_id").collect()] == ["one  two\n\nthree\n", "", None, "", *texts[4:]]
+    safe = corpus_pipeline.replace_personal_data(spark, cut, "").orderBy("doc_id").collect()
+    assert [r.text for r in safe][:4] == ["one  two\n\nthree\n", "", None, ""] and safe[5].text == texts[5]
+    assert re.fullmatch(r"call \d{3}-\d{3}-\d{4}\nnow", safe[4].text) and safe[4].text != texts[4]
+    assert [r.n_chars for r in safe] == [None if r.text is None else len(r.text) for r in safe]
+
+
 def test_odd_sketches_never_differ_in_more_than_the_sets():
     rng = np.random.default_rng(3)
     for size in (1, 40, 900, 5000):
