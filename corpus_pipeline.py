@@ -23,7 +23,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject the documents that the lexicon finds toxic."""
+    """Reject the documents that the lexicon finds toxic. Null texts count as empty and stay."""
     scored = toxicity.score(docs.select(*COLUMNS), queries.toxicity_model(spark, data_dir))
     return scored.where("predicted = 0").select(*COLUMNS)
 
@@ -41,18 +41,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that repeat anywhere; documents without one keep their text as it is."""
-    found = substring_dedup.remove_repeats(docs.select(*COLUMNS))
+    """Cut passages that repeat anywhere; what is left keeps its white space and line breaks. Null texts stay null."""
+    found = substring_dedup.remove_repeats(docs.select(*COLUMNS), keep_spacing=True)
     return _documents(found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data and secrets."""
-    return _documents(surrogates.replace(docs.select(*COLUMNS), key=b"documents"))
+    """Put surrogates in the place of personal data and secrets, under a key that is drawn for this run and not kept. Null texts stay null."""
+    return _documents(surrogates.replace(docs.select(*COLUMNS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; null texts count as empty."""
     return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json").read_text(), end_id=1)
 
 
