@@ -253,13 +253,13 @@ def ward_data_quality(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_sensors(samples: DataFrame, sensors: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sensors (HyperLogLog++) and exact packets per ward and day."""
+def approx_active_sensors(samples: DataFrame, sensors: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Approximate distinct sensors (HyperLogLog, which lists small sets exactly) and exact packets per ward and day."""
     return (
         _with_ward(samples, sensors)
         .groupBy("ward", F.to_date("ts_ing").alias("ing_date"))
         .agg(
-            F.approx_count_distinct("sensor_id", rsd).alias("approx_sensors"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", F.lit(log_registers))).alias("approx_sensors"),
             F.count(F.lit(1)).alias("n_packets"),
         )
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pulsegrid.plans.monitoring import approx_active_sensors
 from pulsegrid.plans.overview import patient_overview
 from pulsegrid.plans.retrain import Registry, checks, drift_retrain_loop
 from pulsegrid.plans.training import empty_registry
@@ -74,3 +75,11 @@ def test_a_check_knows_only_what_came_before(spark, tmp_path):
     assert whole[0][4] == int(0.7 * sum(row[4] < times[0] for row in labels)) and whole[0][11:] == (True, 1)
     assert whole[1][4:] == (None,) * 9 and whole[2][4] > 0
     assert play(readings.where(readings.ts_ing < times[1]), "early") == whole[:2]
+
+
+def test_few_active_sensors_are_counted_exactly(spark):
+    """2000 wards with 19 sensors each, every sensor sending twice."""
+    sensors = spark.range(38_000).selectExpr("concat('bed-', id) as sensor_id", "concat('ward-', id % 2000) as ward")
+    samples = sensors.crossJoin(spark.range(2)).selectExpr("sensor_id", "timestamp'2027-06-01 10:00:00' as ts_ing")
+    got = approx_active_sensors(samples, sensors).groupBy("approx_sensors", "n_packets").count().collect()
+    assert [tuple(r) for r in got] == [(19, 38, 2000)]
