@@ -153,19 +153,23 @@ class Warehouse:
 
     def _found(self, name: str, folders: str = "") -> DataFrame | None:
         """A table, or those of its folders that match a pattern; None if nothing has been written there yet."""
-        reader = self.spark.read.option("basePath", self.path(name))
-        if name in table_schemas():
-            reader = reader.schema(table_schemas()[name])
         try:
-            return reader.parquet(self.path(name) + folders)
+            return self._stored(name, folders)
         except AnalysisException as error:
             if not table_missing(error):
                 raise
             return None
 
+    def _stored(self, name: str, folders: str = "") -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path(name))
+        if name in table_schemas():
+            # Also a table without rows, and so without files, can be read.
+            reader = reader.schema(table_schemas()[name])
+        return reader.parquet(self.path(name) + folders)
+
     def read(self, name: str) -> DataFrame:
         """The whole table; of a live table, the rows that have not expired."""
-        rows = self.spark.read.parquet(self.path(name))
+        rows = self._stored(name)
         kept_after = self.kept_after() if name in self.LIVE else None
         if kept_after is None:
             return rows

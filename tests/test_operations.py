@@ -101,3 +101,12 @@ def test_counts_of_stored_deliveries(spark):
     ingest_load(packets_df(spark, [packet(hr=999), "no packet", packet(ts="2027-04-19T15:41:08Z")]), wh)
     got = [tuple(r) for r in delivery_counts(wh).orderBy("seq").collect()]
     assert got == [(1, 1, 1, 4, 0, [1, 0, 0, 0]), (2, 0, 0, 0, 1, None), (3, 1, 0, 4, 0, [0, 0, 0, 0])]
+
+
+def test_a_load_fills_created_tables(spark):
+    wh = fresh_warehouse(spark, "test-created")
+    wh.create_tables()
+    assert {r.table_name: r.n_rows for r in wh.catalog().collect()}["readings"] == 0
+    ingest_load(packets_df(spark, [packet(), packet(hr=999), "no packet"]), wh)
+    assert {r.table_name: r.n_rows for r in wh.catalog().collect()} == {
+        "samples": 2, "quarantine": 1, "health_events": 1, "hot_vitals": 2, "last_accepted": 1, "readings": 8}
