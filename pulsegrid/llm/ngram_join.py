@@ -22,9 +22,12 @@ Only the part of it that can reach the threshold is computed:
   number of its n-grams. What two sets share cancels out, so they differ in at
   least as many n-grams as their sketches differ in bits. Pairs that differ in
   more than their sizes allow are discarded by sketch; only rows of the others are fetched whole.
+  Sets too large for a sketch of ``ODD_BITS`` have a second one that grows with them.
 
 For the surviving pairs the overlap is summed over their whole rows, with 40
-bits of each n-gram's hash.
+bits of each n-gram's hash. Where sets have many such pairs, each set is first
+compared with the one nearest by sketch; only pairs that this leaves in different
+components follow, so rows of large groups are sent about once, not once per pair.
 
 Null and blank texts have an empty set and are linked with nothing. Texts with
 fewer than ``n`` words have one n-gram, the whole text. Rows with equal or null
@@ -42,7 +45,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import sketch
-from pulsegrid.llm.components import components
+from pulsegrid.llm.components import SCHEMA, components
 from pulsegrid.llm.tables import written
 from pulsegrid.llm.word_arrays import U64, Words, mix, windows, word_blocks
 
@@ -52,6 +55,8 @@ SKETCH_BITS = 23
 PIECES_PER_PARTITION = 4
 FEW = 16
 ODD_BITS = 1024
+#: With more pairs per set than this, each set is compared with its nearest one first.
+PAIRS_AT_ONCE = 8
 
 _ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8"), ("size", "<u2")])
 _FOUND = pa.schema([("kind", pa.int8()), ("a", pa.int64()), ("b", pa.int64()), ("size", pa.int32())])
@@ -106,20 +111,22 @@ def _required(size: int, percent: int) -> int:
 
 
 def document_sets(docs: DataFrame, n: int = WORDS) -> DataFrame:
-    """(doc_id, text_hash, set_id, n_shingles, odd) per document; an empty set has no id and no odd sketch."""
+    """(doc_id, text_hash, set_id, n_shingles, odd, fine) per document; an empty set has no id and no odd sketch, only a large one has a fine sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, odd = [], [], []
+            ids, sizes, odd, fine = [], [], [], []
             for _, words in word_blocks(batch["text"]):
                 for grams in ngram_sets(words, n):
                     ids.append(_set_id(grams) if len(grams) else None)
                     sizes.append(len(grams))
                     odd.append(_odd_sketch(grams) if len(grams) else None)
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(odd, pa.list_(pa.int64()))],
-                                  ["doc_id", "text_hash", "set_id", "n_shingles", "odd"])
+                    fine.append(_odd_sketch(grams, 1 << (len(grams) - 1).bit_length()) if len(grams) > ODD_BITS else None)
+            sketches = [pa.array(x, pa.list_(pa.int64())) for x in (odd, fine)]
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *sketches],
+                                  ["doc_id", "text_hash", "set_id", "n_shingles", "odd", "fine"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(run, "doc_id long, text_hash long, set_id long, n_shingles long, odd array<long>")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, set_id long, n_shingles long, odd array<long>, fine array<long>")
 
 
 def _shared_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -211,39 +218,51 @@ def _from_five_bytes(blob: pa.Buffer) -> np.ndarray:
     return out.view(U64).ravel()
 
 
-def _odd_sketch(grams: np.ndarray) -> np.ndarray:
-    """One bit per bucket: whether it holds an odd number of ``grams``."""
-    buckets = (mix(grams, 13) % U64(ODD_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(buckets, minlength=ODD_BITS) & 1 == 1).view(np.int64)
+def _odd_sketch(grams: np.ndarray, bits: int = ODD_BITS) -> np.ndarray:
+    """One bit per bucket: whether it holds an odd number of ``grams``. ``bits`` is a power of two."""
+    buckets = (mix(grams, 13) % U64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=bits) & 1 == 1).view(np.int64)
+
+
+def _holder(sets: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """One hash for a set and the document to read it from."""
+    return mix(sets.view(U64) ^ mix(docs.view(U64), 14), 15)
 
 
 def _whole_rows(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """(set_id, grams) of the sets in ``ids``; a fixed-size sketch of the ids keeps most others out."""
+    """(set_id, grams) of the sets in ``ids`` (set, doc), each read from document ``doc`` alone.
+
+    A fixed-size sketch of ``ids`` keeps most others out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield sketch.partial_sketch(batch[0].to_numpy().view(U64), SKETCH_BITS)
+            yield sketch.partial_sketch(_holder(batch[0].to_numpy(), batch[1].to_numpy()), SKETCH_BITS)
 
     codes = docs.sparkSession.sparkContext.broadcast(sketch.merge(ids.mapInArrow(count, sketch.SCHEMA), SKETCH_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, np.ndarray] = {}
-            for _, words in word_blocks(batch["text"]):
-                sets = [g for g in ngram_sets(words, n) if len(g)]
-                own = np.array([_set_id(g) for g in sets], np.int64)
-                for k in np.flatnonzero(sketch.estimate(codes.value, own.view(U64))):
-                    found[int(own[k])] = sets[k]
+            holders = batch["doc"].to_numpy()
+            for first, words in word_blocks(batch["text"]):
+                sets = ngram_sets(words, n)
+                own = np.array([_set_id(g) if len(g) else 0 for g in sets], np.int64)
+                for k in np.flatnonzero(sketch.estimate(codes.value, _holder(own, holders[first : first + len(own)]))):
+                    if len(sets[k]):
+                        found[int(own[k])] = sets[k]
             yield pa.record_batch(
                 [pa.array(found.keys(), pa.int64()), pa.array([_five_bytes(g) for g in found.values()], pa.binary())], ["set_id", "grams"])
 
-    rows = written(docs.select("text").mapInArrow(run, "set_id long, grams binary"), "whole-rows")
+    rows = written(docs.select(_doc("doc_id"), "text").mapInArrow(run, "set_id long, grams binary"), "whole-rows")
     return rows.dropDuplicates(["set_id"])
 
 
 def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose overlap, summed over their whole rows, reaches the threshold."""
-    rows = _whole_rows(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), n)
+    ends = F.array(F.struct(F.col("a").alias("set"), F.col("doc_a").alias("doc")), F.struct(F.col("b").alias("set"), F.col("doc_b").alias("doc")))
+    rows = _whole_rows(docs, pairs.select(F.inline(ends)).distinct(), n)
+    pairs = pairs.select("a", "b")
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,6 +279,51 @@ def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame
     return pairs.join(left, "a").join(right, "b").mapInArrow(overlap, "a long, b long")
 
 
+def _doc(column: str) -> F.Column:
+    """The document's id, 0 if it has none."""
+    return F.coalesce(F.col(column).cast("long"), F.lit(0).cast("long")).alias("doc")
+
+
+def _fine_apart(a: F.Column, b: F.Column) -> F.Column:
+    """In how many bits two fine sketches differ; the longer one is folded to the length of the other."""
+    def fold(x: F.Column, words: F.Column) -> F.Column:
+        halves = F.zip_with(F.slice(x, 1, words), F.slice(x, words + 1, words), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > words, halves).otherwise(x)
+
+    words = F.least(F.size(a), F.size(b))
+    differ = F.zip_with(fold(a, words), fold(b, words), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(differ, F.lit(0), lambda total, k: total + k)
+
+
+def _near_by_fine_sketch(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of large sets whose fine sketches are too far apart; written."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    fine = sets.where("fine is not null").select("set_id", "n_shingles", "fine").join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
+    both = pairs
+    for end in ("a", "b"):
+        both = both.join(fine.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("fine").alias(f"fine_{end}")), end, "left")
+    # Sizes of similar sets differ by less than half, so one sketch is at most twice as long.
+    both = both.withColumn("fine_apart", F.when(F.col("fine_a").isNotNull() & F.col("fine_b").isNotNull(), _fine_apart(F.col("fine_a"), F.col("fine_b"))))
+    near = F.col("fine_apart").isNull() | (F.col("fine_apart") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    return written(both.where(near).select("a", "doc_a", "b", "doc_b", F.coalesce("fine_apart", "apart").alias("apart")), "near-pairs")
+
+
+def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, roots: DataFrame, n: int, percent: int) -> DataFrame:
+    """``roots`` after linking the similar ones of ``pairs`` (a, doc_a, b, doc_b, apart), a written table."""
+    pairs = _near_by_fine_sketch(pairs, sets, percent)
+    count, sets = pairs.agg(F.count("*"), F.approx_count_distinct("a")).first()
+    if count > PAIRS_AT_ONCE * sets:
+        nearest = pairs.groupBy("a").agg(F.min(F.struct("apart", "b", "doc_a", "doc_b")).alias("nearest")).select("a", "nearest.*")
+        nearest = written(nearest, "nearest-pairs")
+        roots = components(roots.union(_links(docs, nearest, n, percent)))
+        rest = pairs.join(nearest.select("a", "b"), ["a", "b"], "left_anti")
+        for end in ("a", "b"):
+            rest = rest.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+        pairs = written(rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select(*pairs.columns), "pairs")
+        count = pairs.count()
+    return components(roots.union(_links(docs, pairs, n, percent))) if count else roots
+
+
 def _unfinished(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of columns that lie in several components, with their roots and the column's size ``n``."""
     placed = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
@@ -267,21 +331,35 @@ def _unfinished(members: DataFrame, roots: DataFrame) -> DataFrame:
     return written(placed.join(columns.where("low != high").select("gram", "n"), "gram"), "members")
 
 
+def _apart() -> F.Column:
+    """In how many bits the odd sketches of two sets differ."""
+    return sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(ODD_BITS // 64)), F.lit(0))
+
+
 def _within_reach(percent: int) -> F.Column:
     """Whether the odd sketches of a member and a leader allow the similarity."""
-    apart = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(ODD_BITS // 64)), F.lit(0))
-    return apart * (100 + percent) <= (F.col("n_grams") + F.col("other_n_grams")) * (100 - percent)
+    return _apart() * (100 + percent) <= (F.col("n_grams") + F.col("other_n_grams")) * (100 - percent)
+
+
+def _rank(column: str) -> F.Column:
+    """One order of the sets for all columns: the same sets lead wherever they are."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 30))
 
 
-def similar_sets(docs: DataFrame, sketches: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def similar_sets(docs: DataFrame, sets: DataFrame, n: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(node, root): every set that is linked to a set of smaller id, with the smallest it reaches.
 
-    ``sketches`` holds (set, n_grams, odd) of every set.
+    ``sets`` is the written table of ``document_sets``.
     """
+    # ``doc`` is one document that has the set.
+    sketches = sets.where("set_id is not null").groupBy(F.col("set_id").alias("set")).agg(
+        F.first("n_shingles").alias("n_grams"), F.first("odd").alias("odd"), F.min(_doc("doc_id")).alias("doc"))
     found = _shared_columns(docs, n, percent)
-    pairs = found.where(f"kind = {PAIR}").select("a", "b").distinct().join(sketches.withColumnRenamed("set", "a"), "a")
-    pairs = pairs.join(sketches.select(F.col("set").alias("b"), F.col("n_grams").alias("other_n_grams"), F.col("odd").alias("other_odd")), "b")
-    roots = components(_links(docs, written(pairs.where(_within_reach(percent)).select("a", "b"), "pairs"), n, percent))
+    pairs = found.where(f"kind = {PAIR}").select("a", "b").distinct().join(sketches.withColumnsRenamed({"set": "a", "doc": "doc_a"}), "a")
+    other = sketches.select(F.col("set").alias("b"), F.col("doc").alias("doc_b"), F.col("n_grams").alias("other_n_grams"), F.col("odd").alias("other_odd"))
+    pairs = pairs.join(other, "b").where(_within_reach(percent)).select("a", "doc_a", "b", "doc_b", _apart().alias("apart"))
+    none = docs.sparkSession.createDataFrame([], SCHEMA)
+    roots = _linked(docs, sets, written(pairs, "pairs"), none, n, percent)
     members = _unfinished(found.where(f"kind = {MEMBER}").select(
         F.col("a").alias("gram"), F.col("b").alias("set"), (F.col("size") % EARLY).alias("size"), (F.col("size") >= EARLY).alias("early")), roots)
     if members.isEmpty():
@@ -289,18 +367,17 @@ def similar_sets(docs: DataFrame, sketches: DataFrame, n: int = WORDS, percent:
     members = written(members.join(sketches, "set"), "members")
     leaders = FEW
     while not members.isEmpty():
-        # One order of the sets for all columns: the same sets lead wherever they are.
-        rank = F.pmod(F.xxhash64("set"), F.lit(1 << 30)) / float(1 << 30)
-        lead = members.where(rank * F.col("n") <= 2 * leaders).select(
-            "gram", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "early", "root", "n_grams", "odd")))
+        lead = members.where(_rank("set") / float(1 << 30) * F.col("n") <= 2 * leaders).select(
+            "gram", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "early", "root", "n_grams", "odd", "doc")))
         larger = F.col("size") - F.col("other_size")
         pairs = members.join(lead, "gram").where(
             (F.col("root") != F.col("other_root")) & (F.abs(larger) <= _size_gap(percent))
             & ((F.col("early") & (larger <= 1)) | (F.col("other_early") & (larger >= -1))) & _within_reach(percent))
-        pairs = pairs.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
-        pairs = written(pairs.distinct(), "pairs")
-        if not pairs.isEmpty():
-            roots = components(roots.union(_links(docs, pairs, n, percent)))
+        # ``b`` is the one that leads, so that the sets of a group choose among few.
+        ends = [F.struct(_rank(f"{o}set").alias("rank"), F.col(f"{o}set").alias("set"), F.col(f"{o}doc").alias("doc")) for o in ("", "other_")]
+        pairs = pairs.select(F.greatest(*ends).alias("x"), F.least(*ends).alias("y"), _apart().alias("apart"))
+        pairs = pairs.select(F.col("x.set").alias("a"), F.col("x.doc").alias("doc_a"), F.col("y.set").alias("b"), F.col("y.doc").alias("doc_b"), "apart")
+        roots = _linked(docs, sets, written(pairs.distinct(), "pairs"), roots, n, percent)
         members = _unfinished(members.where(F.col("n") > 2 * leaders).drop("n", "root"), roots)
         leaders *= FEW
     return roots
@@ -313,8 +390,7 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = SIMILARITY
     """
     texts = docs.select("doc_id", "text")
     sets = written(document_sets(texts, n), "document-sets")
-    sketches = sets.where("set_id is not null").select(F.col("set_id").alias("set"), F.col("n_shingles").alias("n_grams"), "odd")
-    roots = similar_sets(texts, sketches.dropDuplicates(["set"]), n, percent)
+    roots = similar_sets(texts, sets, n, percent)
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     least = placed.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("least"))

@@ -92,6 +92,28 @@ def test_odd_sketches_never_differ_in_more_than_the_sets():
         assert apart <= len(set(x.tolist()) ^ set(y.tolist())) and (size == 1 or apart > 0)
 
 
+def test_large_sets_are_told_apart_by_sketches_of_any_length(spark):
+    grams = np.random.default_rng(3).integers(0, 1 << 62, 9000).astype(np.uint64)
+    # Made-up sets of 1,500 to 4,000 members, whose sketches have 2,048 or 4,096 bits.
+    pairs = [(grams[:2000], grams[100:2200]), (grams[:1500], grams[2000:4000]), (grams[:4000], grams[4000:8000]), (grams[:4000], grams[:4000])]
+    rows = [[ngram_join._odd_sketch(x, 1 << (len(x) - 1).bit_length()).tolist() for x in pair] for pair in pairs]
+    df = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "k int, a array<long>, b array<long>")
+    apart = [r.apart for r in df.select("k", ngram_join._fine_apart(df.a, df.b).alias("apart")).orderBy("k").collect()]
+    for (a, b), bits in zip(pairs, apart):
+        assert bits <= len(np.setxor1d(a, b))
+    assert 200 < apart[0] and min(apart[1:3]) * 180 > 8000 * 20 and apart[3] == 0
+
+
+def test_many_pairs_per_document_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PAIRS_AT_ONCE", 0)  # nearest first, then the rest
+    base = prose(1500).split(" ")
+    # Links run along a chain: each text is like its neighbours, the ends are unlike each other.
+    texts = [" ".join(base[60 * k : 60 * k + 1200]) for k in range(6)] + [prose(1500), None, ""]
+    rows = [(k, t) for k, t in enumerate(texts)] * 2
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: 0 if k < 6 else k for k in range(9)}
+
+
 def test_similar_documents(docs, monkeypatch):
     rows, df = docs
     monkeypatch.setattr(ngram_join, "FEW", 2)  # several rounds of leaders
