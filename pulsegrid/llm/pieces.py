@@ -18,6 +18,7 @@ without a piece are written as bytes. Null texts have no ids.
 from __future__ import annotations
 
 import functools
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -66,20 +67,30 @@ def split_words(text: str | None) -> list[str]:
 
 def merge_word(word: str, v: Vocabulary) -> list[int]:
     """Merge the best-scored neighbours, the leftmost first, until no two form a piece."""
-    parts = list(word)
     pieces = v.pieces
-    pairs = [pieces.get(a + b) for a, b in zip(parts, parts[1:])]
-    while True:
-        best = max((k for k, p in enumerate(pairs) if p), key=lambda k: (pairs[k][1], -k), default=None)
-        if best is None:
-            break
-        parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        del pairs[best]
-        for k in (best - 1, best):
-            if 0 <= k < len(pairs):
-                pairs[k] = pieces.get(parts[k] + parts[k + 1])
+    parts = list(word)
+    before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+    pairs: list[tuple[float, int, int, int]] = []
+
+    def offer(a: int, b: int) -> None:
+        if a >= 0 and b < len(parts) and (piece := pieces.get(parts[a] + parts[b])):
+            heapq.heappush(pairs, (-piece[1], a, b, len(parts[a]) + len(parts[b])))
+
+    for k in range(len(parts) - 1):
+        offer(k, k + 1)
+    while pairs:
+        _, a, b, size = heapq.heappop(pairs)
+        # A part that was merged since is longer, or empty.
+        if not parts[a] or not parts[b] or len(parts[a]) + len(parts[b]) != size:
+            continue
+        parts[a], parts[b] = parts[a] + parts[b], ""
+        after[a] = after[b]
+        if after[a] < len(parts):
+            before[after[a]] = a
+        offer(before[a], a)
+        offer(a, after[a])
     ids: list[int] = []
-    for part in parts:
+    for part in filter(None, parts):
         ids += [pieces[part][0]] if part in pieces else [v.bytes_from + b for b in part.encode()]
     return ids
 
