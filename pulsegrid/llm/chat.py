@@ -9,6 +9,9 @@ more than ``PART_ROWS`` rows in pieces of at most that many, so a dialogue of
 any length is spread over tasks, also where many rows share their turn numbers.
 The texts in a row, by part and piece, are the whole.
 
+A marker of turns that a text or role contains gets a backslash after its
+``<``, or one more, so no text can open or end a turn; removing one restores it.
+
 Turns are ordered by number, then role and text. A turn without role is left
 out of the participants and speaks as user ``unknown``; null texts are empty.
 Turns without a number come first. Rows without ``conv_id`` form one dialogue.
@@ -30,10 +33,15 @@ RANGE_ROWS = 500_000
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
+def _escaped(text: Column) -> Column:
+    """``text`` without anything that reads as the start or end of a turn."""
+    return F.regexp_replace(text, r"<(\\*)\|im_(start|end)\|>", r"<\\$1|im_$2|>")
+
+
 def _span(turn: Column, speaker: Column) -> Column:
     """A turn as head, body and whether the body is trained on."""
     own = turn["role"] == speaker
-    user = F.concat(F.lit("user name="), F.regexp_replace(turn["role"], r"\s+", "_"))
+    user = F.concat(F.lit("user name="), F.regexp_replace(_escaped(turn["role"]), r"\s+", "_"))
     head = F.when(own, F.lit("assistant")).when(turn["role"] == "system", F.lit("system")).otherwise(user)
     return F.struct(F.concat(F.lit(START), head, F.lit("\n")).alias("head"), F.concat(turn["text"], F.lit(END)).alias("body"), own.alias("own"))
 
@@ -73,6 +81,7 @@ def perspectives(turns: DataFrame) -> DataFrame:
     speakers = turns.where("role not in ('system', 'unknown')").select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
     part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)).alias("part")
     parts = _pieces(turns.select("*", part)).groupBy("conv_id", "part", "piece").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    parts = parts.withColumn("turns", F.transform("turns", lambda t: t.withField("text", _escaped(t["text"]))))
     both = parts.join(speakers, parts["conv_id"].eqNullSafe(speakers["of"]))
     both = both.withColumn("spans", F.transform("turns", lambda t: _span(t, F.col("speaker"))))
     text = F.array_join(F.transform("spans", lambda s: F.concat(s["head"], s["body"])), "")
