@@ -61,7 +61,7 @@ def held_out() -> F.Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> tuple[str, list[float]]:
     """The lexicon and weights learned from the labelled documents that are not held out."""
-    labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    labels = read(spark, data_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     return toxicity.fit(read(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 

@@ -1,6 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters of other scripts to
+Texts are folded first: lower case, letters without accents and in their plain
+width, nothing invisible between them, look-alike letters of other scripts to
 Latin ones, digits and signs that stand for letters to those letters, other
 signs to spaces. An
 Aho-Corasick automaton then finds every lexicon entry in one pass. Entries are
@@ -9,8 +10,7 @@ count. The summed weights, with the text's length, give a probability.
 
 The lexicon and the weights are learned from labelled documents: entries whose
 presence speaks for the toxic label in a fair share of the toxic documents (so
-that a few copies of one text do not make a lexicon), at most ``LEXICON_ENTRIES`` of them, from
-at most about ``FIT_ROWS`` documents.
+that a few copies of one text do not make a lexicon), from at most about ``FIT_ROWS`` documents.
 
 Null and empty texts hold no entry and score low. Whole texts are scored.
 """
@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIT_ROWS = 20_000
-LEXICON_ENTRIES = 5_000
 LEAST_DOCS = 5
 LEAST_SHARE = 0.01
 LEAST_WEIGHT = 2.5
@@ -45,12 +44,14 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "circus clown")
 LOOKALIKES = "авекмнорстухіјѕԁαβεικνορτυχ" + "013457@$"
 LATIN = "abekmhopctyxijsdabeikvoptux" + "oieastas"
 _SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] in "PS" and c not in LOOKALIKES)
-_FOLD = str.maketrans(LOOKALIKES + "\n\t\r\x0b\x0c" + _SIGNS, LATIN + " " * (5 + len(_SIGNS)))
+_UNSEEN = dict.fromkeys(k for k in range(sys.maxunicode + 1) if unicodedata.category(chr(k)) in ("Mn", "Cf"))
+_FOLD = str.maketrans(LOOKALIKES + "\n\t\r\x0b\x0c" + _SIGNS, LATIN + " " * (5 + len(_SIGNS))) | _UNSEEN
 
 
 def fold(text: str | None) -> str:
     """The text as the lexicon sees it, with a space at either end."""
-    return f" {(text or '').lower().translate(_FOLD)} "
+    text = text or ""
+    return f" {(text if text.isascii() else unicodedata.normalize('NFKD', text)).lower().translate(_FOLD)} "
 
 
 def _entries(word: str) -> Iterator[str]:
@@ -106,8 +107,8 @@ def learn_lexicon(labelled: DataFrame) -> str:
     counts = labelled.mapInArrow(count, "entry string, toxic long, clean long")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     weight = F.log((F.col("toxic") + 0.5) / yes) - F.log((F.col("clean") + 0.5) / no)
-    rows = (counts.where(F.col("toxic") >= max(LEAST_DOCS, LEAST_SHARE * yes)).select("entry", "toxic", weight.alias("weight"))
-            .where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "entry").limit(LEXICON_ENTRIES).collect())
+    rows = (counts.where(F.col("toxic") >= max(LEAST_DOCS, LEAST_SHARE * yes)).select("entry", weight.alias("weight"))
+            .where(F.col("weight") >= LEAST_WEIGHT).collect())
     return json.dumps({r["entry"]: round(r["weight"], 3) for r in sorted(rows)})
 
 

@@ -311,3 +311,19 @@ def test_piece_ids_decode_to_the_documents(docs, spark, tmp_path):
     df.write.parquet(str(tmp_path / "documents.parquet"))
     got = queries.piece_ids(spark, str(tmp_path)).select("doc_id", "text_sha256").collect()
     assert Counter(map(tuple, got)) == Counter((d, hashlib.sha256((t or "").encode()).hexdigest()) for d, t, _ in rows)
+
+
+def test_words_of_any_length_take_seconds():
+    path = queries.tokenizer_file("piece_bpe_32k.model")
+    v, library = pieces.vocabulary(path.read_bytes()), SentencePieceProcessor(model_file=str(path))
+    text = "".join(rng.choices("etaoinshrdlu", k=300_000))  # made up, without spaces
+    began = time.time()
+    ids = [i for w in pieces.split_words(text) for i in pieces.merge_word(w, v)]
+    assert time.time() - began < 20
+    assert ids == library.encode(text)
+
+
+def test_disguised_insults_count():
+    lexicon = '{"dunderhead ": 3.0}'
+    for text in ("d\u00fanderh\u00e9ad", "dunder\u200bhead", "\uff44\uff55\uff4e\uff44\uff45\uff52\uff48\uff45\uff41\uff44", "DUND3RHE4D"):
+        assert toxicity.lexicon_sum(f"you {text} there", lexicon) == (3.0, 3)
