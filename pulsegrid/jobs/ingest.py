@@ -11,7 +11,8 @@ from pulsegrid.plans.ingest import ingest_load
 from pulsegrid.plans.storage import (
     HEALTH_COLUMNS, HOT_COLUMNS, QUARANTINE_COLUMNS, latest_per_key,
 )
-from pulsegrid.sources.packets import distinct_deliveries
+from pulsegrid.session import new_folder
+from pulsegrid.sources.packets import distinct_deliveries, spread
 from pulsegrid.spec import PACKET_FIELDS, all_flag_names
 
 
@@ -59,8 +60,11 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impossible_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """TS_INV / TS_IMP / NULL per validated delivery, by sensor in seq order."""
-    fields = V.read_fields(V.parse_packets(packets(spark, data_dir)))
-    return V.check_order(fields).select("seq", "sensor_id", "ts_smp", "ts_ing", "ts_flag")
+    fields = V.read_fields(V.parse_packets(spread(packets(spark, data_dir)))).select("seq", "sensor_id", "ts_ing", "ts_smp", "ts_invalid")
+    # The order check reads its input several times where sensors are busy, so packets are parsed into a table first.
+    parsed = new_folder(spark, "parsed")
+    fields.write.parquet(parsed)
+    return V.check_order(spark.read.schema(fields.schema).parquet(parsed)).select("seq", "sensor_id", "ts_smp", "ts_ing", "ts_flag")
 
 
 def validate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
