@@ -174,14 +174,12 @@ def start_fever_alert(warehouse: Warehouse, checkpoint: str, *, available_now: b
     """Sustained-fever alerts kept current as readings arrive."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            if not df.isEmpty():
-                update_alerts(warehouse, df, batch_id)
-        finally:
-            df.unpersist()
-
-    return _start(readings_stream(warehouse), sink, checkpoint, "append", available_now)
+        if not df.isEmpty():
+            update_alerts(warehouse, df, batch_id)
+
+    # Other readings can't change an alert, and their files are skipped.
+    temperatures = readings_stream(warehouse).where(F.col("modality") == "temp")
+    return _start(temperatures, sink, checkpoint, "append", available_now)
 
 
 def scorable(samples: DataFrame) -> DataFrame:
