@@ -37,12 +37,18 @@ def load_archive(
     return wh.samples().select(line_no, *SAMPLE_COLUMNS[1:])
 
 
+def ingested_on(feed: DataFrame, date: dt.date) -> DataFrame:
+    """The deliveries of one UTC date, as a range of times, so that the scan skips the parts of the feed that hold other days."""
+    start, end = (F.lit(d).cast("timestamp") for d in (date, date + dt.timedelta(days=1)))
+    return feed.where((F.col("ts_ing") >= start) & (F.col("ts_ing") < end))
+
+
 def load_day(feed: DataFrame, warehouse: Warehouse, date: dt.date, retention: dt.timedelta = RETENTION) -> tuple:
     """Load the deliveries ingested on one UTC date, expire old live rows, and count what the load brought and left.
 
     Loading the latest day again changes nothing.
     """
-    load = feed.where(F.to_date("ts_ing") == F.lit(date))
+    load = ingested_on(feed, date)
     ingest_load(load, warehouse)
     newest = load.agg(F.max(F.unix_micros("ts_ing"))).first()[0]
     warehouse.expire(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest) - retention)
