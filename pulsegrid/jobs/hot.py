@@ -11,7 +11,7 @@ from pulsegrid.jobs.common import fresh_warehouse, ingested, packets
 from pulsegrid.jobs.monitoring import _as_of
 from pulsegrid.operators.rank import RANK, global_rank
 from pulsegrid.plans import validate as V
-from pulsegrid.plans.ingest import ingest_load, last_seen
+from pulsegrid.plans.ingest import ingest_load, last_seen, parsed_once
 from pulsegrid.plans.monitoring import hot_retention as retain
 from pulsegrid.plans.storage import HOT_COLUMNS, hot_rows
 
@@ -49,7 +49,8 @@ def resume_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
     ingest_load(first, wh)
     seed = last_seen(wh.read("hot_vitals"))
-    checked = V.check_order(V.read_fields(V.parse_packets(second)), seed=seed)
+    later = parsed_once(second, wh).where(F.col("reason").isNull()).drop("reason", "raw")
+    checked = V.check_order(later, seed=seed)
     return checked.select("seq", "sensor_id", "ts_smp", "ts_flag")
 
 
