@@ -33,7 +33,8 @@ def _numbered(records: DataFrame, blocks: list[Column], upwards: bool) -> DataFr
     earlier = Window.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
     counted = counted.select("_path", "_block", "_first", "_last", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     position = F.col("_last") - F.col("_row") if upwards else F.col("_row") - F.col("_first")
-    return records.join(counted, ["_path", "_block"]).withColumn("seq", F.col("_before") + position + 1)
+    # One row per block of a file: broadcast, so that records are neither moved nor gathered by their file.
+    return records.join(F.broadcast(counted), ["_path", "_block"]).withColumn("seq", F.col("_before") + position + 1)
 
 
 def read_text_packets(
