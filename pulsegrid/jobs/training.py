@@ -9,7 +9,7 @@ from pulsegrid.jobs.common import ingested, table
 from pulsegrid.plans import models as M
 from pulsegrid.plans import training as TR
 from pulsegrid.plans.retrain import Registry, export_training_set, result_frame, retrain as run_retrain
-from pulsegrid.session import new_folder
+from pulsegrid.session import kept, new_folder
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -40,10 +40,7 @@ def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cases(spark: SparkSession, data_dir: str):
     _, readings, labels, prev = _inputs(spark, data_dir)
-    cases = TR.complete_cases(
-        TR.label_join(TR.feature_pivot(TR.valid_readings(readings, prev)), labels)
-    ).checkpoint()
-    return cases, prev
+    return TR.labelled_cases(readings, labels, prev), prev
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +60,7 @@ def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     _, readings, labels, prev = _inputs(spark, data_dir)
-    return TR.build_dataset(readings, labels, prev)[1].checkpoint()
+    return kept(TR.build_dataset(readings, labels, prev)[1], "training-set")
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.timestamps import truncate_ms
 from pulsegrid.operators.rank import RANK, global_rank
+from pulsegrid.session import kept
 from pulsegrid.spec import CODE_VALID, FEATURES
 from pulsegrid.sources.tables import MODEL_REGISTRY
 
@@ -76,13 +77,20 @@ def valid_readings(readings: DataFrame, prev: DeployedModel | None) -> DataFrame
     return out.select("seq", "sensor_id", "ts_smp", "ts_ing", "modality", "value")
 
 
+def _by_sample(valid: DataFrame) -> DataFrame:
+    return valid.select("sensor_id", "ts_smp", "ts_ing", "modality", "value").repartition("sensor_id", "ts_smp")
+
+
 def feature_pivot(valid: DataFrame) -> DataFrame:
     """One row per (sensor_id, ts_smp, ts_ing): the largest value per feature.
 
     Conditional aggregates, one exchange; ``pivot()`` would add a second.
+    Each file of readings holds one modality, so there is nothing to combine
+    before the exchange: the readings are moved first, by the columns that
+    labels are joined on, and then aggregated and joined where they are.
     """
     feats = [F.max(F.when(F.col("modality") == f, F.col("value"))).alias(f) for f in FEATURES]
-    return valid.groupBy("sensor_id", "ts_smp", "ts_ing").agg(*feats)
+    return _by_sample(valid).groupBy("sensor_id", "ts_smp", "ts_ing").agg(*feats)
 
 
 def label_join(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -99,6 +107,12 @@ def complete_cases(labelled: DataFrame) -> DataFrame:
     return labelled.na.drop(subset=[*FEATURES, "label"])
 
 
+def labelled_cases(readings: DataFrame, labels: DataFrame, prev: DeployedModel | None) -> DataFrame:
+    """The complete cases of all readings, kept in a table. Only readings of features can add to one."""
+    features = valid_readings(readings, prev).where(F.col("modality").isin(*FEATURES))
+    return kept(complete_cases(label_join(feature_pivot(features), labels)), "cases")
+
+
 def _ranked(df: DataFrame, rows_per_range: int) -> tuple[DataFrame, int]:
     return global_rank(df, SPLIT_ORDER, F.unix_micros("ts_ing"), rows_per_range=rows_per_range)
 
@@ -167,9 +181,8 @@ def build_dataset(
     readings: DataFrame, labels: DataFrame, prev: DeployedModel | None,
     *, drop_oldest: bool = False, rows_per_range: int = 2_000_000,
 ) -> tuple[DataFrame, DataFrame, int]:
-    """(complete cases, training set, k). Complete cases are checkpointed once."""
-    cases = complete_cases(label_join(feature_pivot(valid_readings(readings, prev)), labels))
-    cases = cases.checkpoint()
+    """(complete cases, training set, k)."""
+    cases = labelled_cases(readings, labels, prev)
     new, k = chronological_split(cases, prev, rows_per_range=rows_per_range)
     old = replay_history(cases, prev, k, drop_oldest=drop_oldest, rows_per_range=rows_per_range)
     return cases, training_set(new, old), k

@@ -10,12 +10,13 @@ from pulsegrid.jobs.hot import resume_validation
 from pulsegrid.jobs.operations import ingested_on
 from pulsegrid.plans.ingest import ingest_load
 from pulsegrid.plans.storage import Warehouse
+from pulsegrid.plans.training import feature_pivot, label_join, valid_readings
 from pulsegrid.sources.packets import read_packets
 from pulsegrid.sources.text_files import _numbered, _records
 from pulsegrid.streaming.ingest import write_batch
 from pyspark.sql import functions as F
 
-from helpers import packet, packets_df
+from helpers import NOW, packet, packets_df
 
 
 def plan(df):
@@ -68,3 +69,15 @@ def test_a_day_is_read_without_the_others(spark, tmp_path):
     day = ingested_on(read_packets(spark, str(tmp_path / "packets")), dt.date(2027, 4, 20))
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(ts_ing", plan(day))
     assert [r.seq for r in day.collect()] == [2]
+
+
+def test_readings_are_moved_once_to_become_labelled_features(spark):
+    values = {"hr": 71.0, "temp": 36.9, "SpO2": 96.0, "battery": 80.0}
+    readings = spark.createDataFrame(
+        [(1, "bed-12", NOW, NOW, m, v, 0) for m, v in values.items()],
+        "seq long, sensor_id string, ts_smp timestamp, ts_ing timestamp, modality string, value double, flag_type_code long",
+    )
+    labels = spark.createDataFrame([("bed-12", NOW, 1)], "sensor_id string, ts_smp timestamp, sceptic_shock_label long")
+    joined = label_join(feature_pivot(valid_readings(readings, None)), labels)
+    assert plan(joined).count("Exchange hashpartitioning") == 2  # the readings and the labels
+    assert [tuple(r)[3:] for r in joined.collect()] == [(71.0, 36.9, 96.0, 1)]
