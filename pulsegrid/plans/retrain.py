@@ -21,7 +21,7 @@ from pulsegrid.plans.monitoring import PSI_DRIFT, drift_report
 from pulsegrid.plans.training import (
     DATASET_COLUMNS, TEST_NEW, TEST_OLD, TRAIN, build_dataset, deployed, split_bounds,
 )
-from pulsegrid.session import table_missing
+from pulsegrid.session import kept, table_missing
 from pulsegrid.sources.tables import MODEL_REGISTRY
 
 DEFAULT_DISPLAY_NAME = "septic-shock-risk"
@@ -122,7 +122,7 @@ def retrain(
     spark = readings.sparkSession
     prev = deployed(registry.read())
     _, dataset, _ = build_dataset(readings, labels, prev)
-    dataset = dataset.checkpoint()
+    dataset = kept(dataset, "training-set")
     export_training_set(dataset, f"{work_dir}/training_set_csv")
 
     counts = {r["split"]: r["n"] for r in dataset.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
