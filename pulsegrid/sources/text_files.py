@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.session import kept
+
 
 def _records(spark: SparkSession, path: str, separator: str | None) -> DataFrame:
     """Records with their file, its modification time, their block and a row id that rises within it."""
@@ -50,7 +52,7 @@ def read_text_packets(
     blocks = [F.asc("ts_ing"), F.asc("_path"), F.desc("_block") if newest_first else F.asc("_block")]
     numbered = _numbered(_records(spark, landing_dir, separator), blocks, upwards=newest_first)
     # Row ids follow from how the files are split, so they are fixed before others use them.
-    return numbered.select("seq", "ts_ing", "raw").checkpoint()
+    return kept(numbered.select("seq", "ts_ing", "raw"), "records")
 
 
 def read_archive(spark: SparkSession, path: str, loaded_at: dt.datetime, *, separator: str | None = None) -> DataFrame:
@@ -60,4 +62,4 @@ def read_archive(spark: SparkSession, path: str, loaded_at: dt.datetime, *, sepa
     The last record arrived first; all are ingested at ``loaded_at``.
     """
     numbered = _numbered(_records(spark, path, separator), [F.desc("_path"), F.desc("_block")], upwards=True)
-    return numbered.select("seq", F.lit(loaded_at).cast("timestamp").alias("ts_ing"), "raw").checkpoint()
+    return kept(numbered.select("seq", F.lit(loaded_at).cast("timestamp").alias("ts_ing"), "raw"), "records")

@@ -12,7 +12,7 @@ from pulsegrid.plans.ingest import ingest_load
 from pulsegrid.plans.storage import Warehouse
 from pulsegrid.plans.training import feature_pivot, label_join, valid_readings
 from pulsegrid.sources.packets import read_packets
-from pulsegrid.sources.text_files import _numbered, _records
+from pulsegrid.sources.text_files import _numbered, _records, read_text_packets
 from pulsegrid.streaming.ingest import write_batch
 from pyspark.sql import functions as F
 
@@ -81,3 +81,10 @@ def test_readings_are_moved_once_to_become_labelled_features(spark):
     joined = label_join(feature_pivot(valid_readings(readings, None)), labels)
     assert plan(joined).count("Exchange hashpartitioning") == 2  # the readings and the labels
     assert [tuple(r)[3:] for r in joined.collect()] == [(71.0, 36.9, 96.0, 1)]
+
+
+def test_numbered_records_are_kept_in_a_compressed_table(spark, tmp_path):
+    (tmp_path / "log.txt").write_text("a\nb\n")
+    records = read_text_packets(spark, str(tmp_path))
+    assert records.inputFiles() and all(f.endswith("parquet") for f in records.inputFiles())
+    assert {r.raw: r.seq for r in records.collect()} == {"a": 1, "b": 2}
