@@ -48,3 +48,16 @@ def test_quarantine_reasons(spark):
     parsed = V.parse_packets(packets_df(spark, raws))
     got = {r.seq: r.reason for r in parsed.collect()}
     assert got == {1: "malformed", 2: "no_sensor", 3: "no_sensor", 4: "no_sensor", 5: None, 6: "malformed"}
+
+
+def test_fields_read_in_one_step_equal_those_read_from_texts(spark):
+    # Odd and broken packets, made up for the test.
+    values = ["70", "7e1", "-0", "1" * 400, "NaN", "-Infinity", "true", "false", "null", '" +71.5 "', '"7x"', '"NaN"', "[1]", '{"a": 2}', "[" * 2000 + "]" * 2000]
+    raws = ['{"sensor_id": "s", "event_timestamp": "2027-04-19T15:41Z", "heart_rate": %s}' % v for v in values]
+    raws += ["", "5", "{}", '{"sensor_id": 5}', '{"sensor_id": ""}', '{"sensor_id": "\\ud800"}', ' {"sensor_id": "s", "event_timestamp": 5} ',
+             '{"sensor_id": "s"} x', '{"sensor_id": "a", "sensor_id": "b", "spO2": 1, "spO2": "2"}']
+    packets = packets_df(spark, raws)
+    texts = V.read_fields(V.parse_packets(packets), keep=("reason",)).orderBy("seq").collect()
+    direct = V.packet_fields(packets, keep=("reason",)).orderBy("seq").collect()
+    assert [r.reason for r in direct] == [r.reason for r in texts]
+    assert [r for r in direct if r.reason is None] == [r for r in texts if r.reason is None]
