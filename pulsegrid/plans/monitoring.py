@@ -71,6 +71,22 @@ def vitals_summary(readings: DataFrame, period: dt.timedelta = DAY) -> DataFrame
     )
 
 
+SUMMARY_KEYS = ["sensor_id", "modality", "smp_date"]
+
+
+def summary_parts(readings: DataFrame) -> DataFrame:
+    """Each valid reading as a daily summary of its own: count, total and maximum."""
+    return readings.where(F.col("flag_type_code") == CODE_VALID).select(
+        "sensor_id", "modality", _period_start(F.col("ts_smp"), DAY).alias("smp_date"),
+        F.lit(1).cast("long").alias("n_readings"), F.col("value").alias("total"), F.col("value").alias("max_value"),
+    )
+
+
+def summary_of_parts(totals: DataFrame) -> DataFrame:
+    """The rows of :func:`vitals_summary` from summed up parts."""
+    return totals.select(*SUMMARY_KEYS, "n_readings", (F.col("total") / F.col("n_readings")).alias("mean_value"), "max_value")
+
+
 def rolling_vitals(readings: DataFrame, period: dt.timedelta = HOUR) -> DataFrame:
     """Per valid feature reading: count, mean, max over [ts_smp - period, ts_smp].
 
@@ -134,6 +150,19 @@ def data_completeness(readings: DataFrame) -> DataFrame:
     )
 
 
+def completeness_parts(readings: DataFrame) -> DataFrame:
+    """Each reading as counts of its own, for its sensor and day of ingestion."""
+    codes = {"n_valid": CODE_VALID, "n_out_of_range": CODE_OUT_OF_RANGE, "n_missing": CODE_MISSING,
+             "n_bad_ts": CODE_BAD_TS, "n_impossible_ts": CODE_IMPOSSIBLE_TS}
+    counts = [F.when(F.col("flag_type_code") == code, 1).otherwise(0).cast("long").alias(name) for name, code in codes.items()]
+    return readings.select("sensor_id", F.to_date("ts_ing").alias("ing_date"), F.lit(1).cast("long").alias("n_readings"), *counts)
+
+
+def completeness_of_parts(totals: DataFrame) -> DataFrame:
+    """The rows of :func:`data_completeness` from summed up parts."""
+    return totals.select(*COMPLETENESS_COLUMNS[:-1], _lost_share())
+
+
 def sensor_downtime(
     samples: DataFrame, expected_gap_s: float = 300.0, rows_per_chunk: int = 2_000_000
 ) -> DataFrame:

@@ -63,28 +63,56 @@ def _start(frame: DataFrame, sink, checkpoint: str, mode: str, available_now: bo
     return writer.start()
 
 
-def _snapshot_sink(path: str):
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+def _keep_totals(warehouse: Warehouse, name: str, rows: DataFrame, keys: list[str], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep the totals of a stream's rows per key: the maximum of ``max_`` columns, the sum of all others.
+
+    A micro-batch adds its rows to the totals that the one before it left, so
+    a repeated one changes nothing. The last two versions of the table are
+    kept; no machine holds all keys in memory, as a state store would.
+    """
+
+    def version(batch_id: int) -> str:
+        return f"{warehouse.path(name)}/slot={batch_id % 2}"
+
+    def sink(new: DataFrame, batch_id: int) -> None:
+        spark = warehouse.spark
+        before = spark.read.schema(new.schema).parquet(version(batch_id - 1)) if batch_id else spark.createDataFrame([], new.schema)
+        totals = [(F.max(c) if c.startswith("max_") else F.sum(c)).alias(c) for c in new.columns if c not in keys]
+        after = before.unionByName(new).groupBy(*keys).agg(*totals).withColumn("v", F.lit(batch_id).cast("long"))
+        after.write.mode("overwrite").parquet(version(batch_id))
+
+    return _start(rows, sink, checkpoint, "append", available_now)
 
-    return sink
+
+def _newest_totals(warehouse: Warehouse, name: str) -> DataFrame:
+    versions = warehouse.read(name)
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.where(F.col("v") == F.lit(newest)).drop("v", "slot")
 
 
 def start_vitals_summary(warehouse: Warehouse, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
-    """Daily per-sensor vital summaries, as a streaming aggregate (complete snapshots).
+    """Daily per-sensor vital summaries, kept current as readings arrive.
 
     No watermark: a late reading updates the day of its sample time.
     """
-    summary = MO.vitals_summary(readings_stream(warehouse))
-    return _start(summary, _snapshot_sink(warehouse.path("vitals_summary_live")), checkpoint,
-                  "complete", available_now)
+    rows = MO.summary_parts(readings_stream(warehouse))
+    return _keep_totals(warehouse, "vitals_summary_live", rows, MO.SUMMARY_KEYS, checkpoint, available_now)
+
+
+def read_live_summary(warehouse: Warehouse) -> DataFrame:
+    """The daily summaries of all readings streamed so far, as ``vitals_summary`` gives them."""
+    return MO.summary_of_parts(_newest_totals(warehouse, "vitals_summary_live"))
 
 
 def start_data_completeness(warehouse: Warehouse, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
-    """Per-sensor daily data-loss counts, as a streaming aggregate."""
-    counts = MO.data_completeness(readings_stream(warehouse))
-    return _start(counts, _snapshot_sink(warehouse.path("completeness_live")), checkpoint,
-                  "complete", available_now)
+    """Per-sensor daily data-loss counts, kept current as readings arrive."""
+    rows = MO.completeness_parts(readings_stream(warehouse))
+    return _keep_totals(warehouse, "completeness_live", rows, MO.COMPLETENESS_COLUMNS[:2], checkpoint, available_now)
+
+
+def read_live_completeness(warehouse: Warehouse) -> DataFrame:
+    """The data-loss counts of all readings streamed so far, as ``data_completeness`` gives them."""
+    return MO.completeness_of_parts(_newest_totals(warehouse, "completeness_live"))
 
 
 def _alert_versions(warehouse: Warehouse) -> str:

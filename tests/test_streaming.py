@@ -5,8 +5,10 @@ import time
 
 from pyspark.sql import functions as F
 
+from helpers import packet, packets_df
 from pulsegrid.jobs.common import fresh_warehouse
 from pulsegrid.plans.ingest import ingest_load
+from pulsegrid.plans.monitoring import data_completeness, vitals_summary
 from pulsegrid.session import new_folder
 from pulsegrid.sources.packets import read_packets
 from pulsegrid.streaming import ingest as SI
@@ -67,3 +69,19 @@ def test_stream_equals_batch(spark, data_root, tmp_path):
     live_alerts = sorted(tuple(r) for r in ST.read_live_alerts(wh).collect())
     batch_alerts = sorted(tuple(r) for r in E.fever_alert(batch.readings()).collect())
     assert live_alerts == batch_alerts
+
+
+def test_live_totals_equal_those_of_all_readings(spark):
+    wh, ckpt = fresh_warehouse(spark, "test-totals"), new_folder(spark, "test-totals-ckpt")
+    days = ("2027-04-18T10:00:00Z", "2027-04-19T11:00:00Z", "2027-04-19T12:00:00Z")
+    packets = packets_df(spark, [packet(ts=t, hr=h) for t, h in zip(days * 3, (60, 61, 999, None, 64, 65, 66, "x", 68))])
+    for load in ("seq <= 4", "seq > 4", "seq > 9"):  # the last one brings nothing new
+        ingest_load(packets.where(load), wh)
+        for name, start in (("summary", ST.start_vitals_summary), ("completeness", ST.start_data_completeness)):
+            query = start(wh, f"{ckpt}/{name}", available_now=True)
+            query.awaitTermination()
+            # The state is the table itself, so its size sets the number of tasks.
+            assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    for live, whole in ((ST.read_live_summary(wh), vitals_summary(wh.readings())), (ST.read_live_completeness(wh), data_completeness(wh.readings()))):
+        assert live.columns == whole.columns
+        assert sorted(map(tuple, live.collect())) == sorted(map(tuple, whole.collect()))
